@@ -51,10 +51,17 @@ class ReportBuild:
     """
 
     def __init__(self, sources: SourceTables, windows: Iterable[ReportWindow] | None,
-                 rules: ReportRules = DEFAULT_RULES):
+                 rules: ReportRules = DEFAULT_RULES, order_set: DataFrame | None = None,
+                 stock: DataFrame | None = None):
         self.sources = sources
         self.windows = None if windows is None else tuple(windows)
         self.rules = rules
+        # A caller that already holds the counted order set (a stream) or the
+        # stock position (computed once) passes them in; they are built otherwise.
+        if order_set is not None:
+            self.__dict__["order_set"] = order_set
+        if stock is not None:
+            self.__dict__["stock"] = stock
 
     @cached_property
     def order_set(self) -> DataFrame:

@@ -27,8 +27,8 @@ eligible AS (
 ),
 booking AS (
     SELECT e.feed, h.order_no, d.l3_item_code,
-           SUM(CASE WHEN d.stock_type IN ('CONFIRMED_STOCK', 'STOCK_IN_TRANSIT', 'PRE_ORDER_STOCK')
-                    THEN d.booking_quantity ELSE 0 END) AS item_quantity
+           CAST(SUM(CASE WHEN d.stock_type IN ('CONFIRMED_STOCK', 'STOCK_IN_TRANSIT', 'PRE_ORDER_STOCK')
+                         THEN d.booking_quantity ELSE 0 END) AS BIGINT) AS item_quantity
     FROM oms_booking_header h
     JOIN oms_booking_detail d ON h.booking_header_id = d.booking_header_id
     JOIN (SELECT feed, order_no FROM eligible) e ON h.order_no = e.order_no
@@ -36,9 +36,13 @@ booking AS (
     GROUP BY e.feed, h.order_no, d.l3_item_code
 ),
 details AS (
-    SELECT 'UQ' AS feed, * FROM oms_core_order_detail
+    SELECT 'UQ' AS feed, order_no, order_detail_no, g_department_code, l1_item_code, display_color_code,
+           display_size_code, display_pattern_length_code, item_name, applied_detail_retail_price_tax_excluded
+    FROM oms_core_order_detail
     UNION ALL
-    SELECT 'GU' AS feed, * FROM oms_core_order_detail_gu
+    SELECT 'GU' AS feed, order_no, order_detail_no, g_department_code, l1_item_code, display_color_code,
+           display_size_code, display_pattern_length_code, item_name, applied_detail_retail_price_tax_excluded
+    FROM oms_core_order_detail_gu
 ),
 inventory AS (
     SELECT 'UQ' AS feed, order_no, order_detail_no, l3_item_code FROM oms_core_inventory_booking
@@ -48,12 +52,10 @@ inventory AS (
 order_info AS (
     SELECT o.feed, o.order_no, d.order_detail_no,
            upper(o.region_code) AS region_code, upper(o.brand_code) AS brand_code, d.g_department_code,
-           CASE WHEN strftime(o.order_confirmed_datetime, '%H:%M:%S') >= '15:00:00'
-                 AND strftime(o.order_confirmed_datetime, '%H:%M:%S') <= '17:59:59'
+           CASE WHEN strftime(o.order_confirmed_datetime, '%H:%M:%S') >= '15:00:00' AND strftime(o.order_confirmed_datetime, '%H:%M:%S') <= '17:59:59'
                 THEN CAST(o.order_confirmed_datetime + INTERVAL 9 HOUR - INTERVAL 1 DAY AS DATE)
                 ELSE CAST(o.order_confirmed_datetime + INTERVAL 9 HOUR AS DATE) END AS business_date,
-           d.l1_item_code || '-' || d.display_color_code || '-' || d.display_size_code || '-'
-               || d.display_pattern_length_code AS item_code,
+           d.l1_item_code || '-' || d.display_color_code || '-' || d.display_size_code || '-' || d.display_pattern_length_code AS item_code,
            i.l3_item_code, d.item_name, d.applied_detail_retail_price_tax_excluded AS price
     FROM eligible o
     JOIN details d ON d.feed = o.feed AND o.order_no = d.order_no
@@ -71,17 +73,17 @@ sales AS (
 ),
 stock AS (
     SELECT h.l3_item_code,
-           COALESCE(SUM(CASE WHEN d.stock_status IN ('LAYAWAY_STOCK', 'AVAILABLE_STOCK') AND h.stock_type = 'CONFIRMED_STOCK'
-                             THEN d.quantity ELSE 0 END), 0) AS real_stock_qty,
-           COALESCE(SUM(CASE WHEN d.stock_status = 'AVAILABLE_STOCK' AND h.stock_type IN ('STOCK_IN_TRANSIT', 'PRE_ORDER_STOCK')
-                             THEN d.quantity ELSE 0 END), 0) AS backordered_stock_qty
+           CAST(COALESCE(SUM(CASE WHEN d.stock_status IN ('LAYAWAY_STOCK', 'AVAILABLE_STOCK') AND h.stock_type = 'CONFIRMED_STOCK'
+                                  THEN d.quantity ELSE 0 END), 0) AS BIGINT) AS real_stock_qty,
+           CAST(COALESCE(SUM(CASE WHEN d.stock_status = 'AVAILABLE_STOCK' AND h.stock_type IN ('STOCK_IN_TRANSIT', 'PRE_ORDER_STOCK')
+                                  THEN d.quantity ELSE 0 END), 0) AS BIGINT) AS backordered_stock_qty
     FROM oms_stock_header h JOIN oms_stock_detail d ON h.stock_id = d.stock_id
     GROUP BY h.l3_item_code
 )
 SELECT s.business_date, s.region_code, s.brand_code, s.g_department_code, s.item_code, s.l3_item_code, s.item_name,
        s.item_price, s.item_quantity,
        CAST(st.real_stock_qty + st.backordered_stock_qty - s.item_quantity AS BIGINT) AS stock_quantity,
-       (SELECT as_of FROM run) AS updated_datetime
+       CAST((SELECT as_of FROM run) AS TIMESTAMP) AS updated_datetime
 FROM sales s LEFT JOIN stock st ON s.l3_item_code = st.l3_item_code
 ORDER BY s.business_date ASC NULLS LAST, s.region_code ASC NULLS LAST, s.brand_code ASC NULLS LAST,
          s.item_price DESC, s.g_department_code ASC NULLS LAST, s.l3_item_code ASC NULLS LAST
