@@ -11,12 +11,14 @@ table in one commit. The last refresh therefore equals the batch report.
 
 The stock position does not change while the stream runs; it is computed once
 per start and written under the checkpoint folder, so micro-batches read it
-back instead of re-aggregating the stock tables.
+back instead of re-aggregating the stock tables. Each micro-batch also writes
+its counted order set there before building the report from it.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -59,11 +61,18 @@ def start_report_stream(spark: SparkSession, sources: SourceTables, orders: Data
     ReportBuild(sources, [window], rules).stock.write.parquet(stock_path)
     stock = spark.read.parquet(stock_path)
 
-    def refresh(order_set: DataFrame, epoch_id: int) -> None:
-        order_set = measured(order_set)
+    def refresh(batch: DataFrame, epoch_id: int) -> None:
+        # The counted set is written to a new folder and read back: the report
+        # then builds on a durable Parquet scan instead of the micro-batch's
+        # in-memory plan, which the optimizer cannot safely reference from
+        # several branches of one query.
+        path = f"{checkpoint}/window_orders/batch-{epoch_id:08d}-{uuid.uuid4().hex[:8]}"
+        batch.write.mode("errorifexists").parquet(path)
+        order_set = measured(spark.read.parquet(path))
         build = ReportBuild(sources, [window], rules, order_set=order_set, stock=stock)
         refresh_report(spark, sort_report(stamp(build.rows, ntz(run_time))), table)
         order_set.unpersist()
+        build.bookings.unpersist()
 
     counted = window_order_set(eligible_orders(orders, [window], rules))
     writer = (counted.writeStream.outputMode("complete").foreachBatch(refresh)

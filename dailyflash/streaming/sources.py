@@ -6,15 +6,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 
-def stream_table(spark: SparkSession, source_dir: str, table: str, schema: T.StructType,
+def stream_files(spark: SparkSession, folder: str, schema: T.StructType, file_glob: str | None = None,
                  files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the files of ``<source_dir>/<table>.parquet`` with the declared schema.
+    """Stream the Parquet files of ``folder`` (only names matching ``file_glob``) with a declared schema.
 
-    New files matching the name are picked up in the order they appear. Files
-    already processed are recorded in the query's checkpoint, so a restart
-    neither reprocesses nor skips any.
+    New files are picked up in the order they appear. Files already processed
+    are recorded in the query's checkpoint, so a restart neither reprocesses
+    nor skips any.
     """
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{table}.parquet")
+    reader = spark.readStream.schema(schema)
+    if file_glob:
+        reader = reader.option("pathGlobFilter", file_glob)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(source_dir)
+    return reader.parquet(folder)
+
+
+def stream_table(spark: SparkSession, source_dir: str, table: str, schema: T.StructType,
+                 files_per_trigger: int | None = None) -> DataFrame:
+    """Stream a source table stored as ``<source_dir>/<table>.parquet``."""
+    return stream_files(spark, source_dir, schema, f"{table}.parquet", files_per_trigger)
