@@ -7,7 +7,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.codes import item_code
+from ..functions.clock import business_date
+from ..functions.codes import item_code, upper_code
+from ..rules import DEFAULT_RULES, ReportRules
 from ..sources.tables import SourceTables
 
 LINE_COLUMNS = (
@@ -39,23 +41,28 @@ def _allocations_of(inventory: DataFrame, orders: DataFrame) -> DataFrame:
     return inventory.join(orders.select("order_no"), "order_no", "left_semi")
 
 
-def order_lines(attributes: DataFrame, sources: SourceTables) -> DataFrame:
+def order_lines(order_set: DataFrame, sources: SourceTables, rules: ReportRules = DEFAULT_RULES) -> DataFrame:
     """Lines of the window's orders per feed, one row per line and allocation, weighted by ``copies``.
 
-    ``attributes`` is the window's order set reduced to the report's order
-    attributes (see :func:`~dailyflash.operators.orders.order_attributes`).
-    Columns: feed, window_date, order_no, order_detail_no, region_code,
-    brand_code, g_department_code, business_date, item_code, l3_item_code,
-    item_name, price and copies.
+    ``order_set`` is the window's counted set of distinct order rows (see
+    :func:`~dailyflash.operators.orders.window_order_set`). Region and brand are
+    upper-cased and the confirmation time becomes the trading day after the
+    joins, row by row. Columns: feed, window_date, order_no, order_detail_no,
+    region_code, brand_code, g_department_code, business_date, item_code,
+    l3_item_code, item_name, price and copies.
     """
     per_feed = []
     for ft in sources.feeds:
-        orders = attributes.where(F.col("feed") == F.lit(ft.feed))
+        orders = order_set.where(F.col("feed") == F.lit(ft.feed)).select(
+            "feed", "window_date", "order_no", "order_confirmed_datetime", "region_code", "brand_code", "copies")
         lines = window_line_pairs(orders, ft.details.select("order_no", *LINE_COLUMNS))
         lines = lines.join(_allocations_of(ft.inventory, orders), ["order_no", "order_detail_no"], "left")
         per_feed.append(lines.select(
-            "feed", "window_date", "order_no", "order_detail_no", "region_code", "brand_code",
-            "g_department_code", "business_date",
+            "feed", "window_date", "order_no", "order_detail_no",
+            upper_code(F.col("region_code")).alias("region_code"),
+            upper_code(F.col("brand_code")).alias("brand_code"),
+            "g_department_code",
+            business_date(F.col("order_confirmed_datetime"), rules).alias("business_date"),
             item_code(F.col("l1_item_code"), F.col("display_color_code"), F.col("display_size_code"),
                       F.col("display_pattern_length_code")).alias("item_code"),
             "l3_item_code", "item_name",

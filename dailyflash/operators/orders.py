@@ -8,8 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.clock import ReportWindow, business_date, ntz, window_date
-from ..functions.codes import upper_code
+from ..functions.clock import ReportWindow, ntz, window_date
 from ..rules import DEFAULT_RULES, ReportRules
 from ..sources.tables import SourceTables
 
@@ -87,21 +86,6 @@ def expand_copies(df: DataFrame, copies: str = "copies") -> DataFrame:
     return df.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col(copies)))).drop("_copy", copies)
 
 
-def order_attributes(order_set: DataFrame, rules: ReportRules = DEFAULT_RULES) -> DataFrame:
-    """Per feed, window and order: the report's order attributes with their number of copies.
-
-    Region and brand are upper-cased and the confirmation time becomes the trading day.
-    """
-    return order_set.groupBy(
-        "feed",
-        "window_date",
-        "order_no",
-        upper_code(F.col("region_code")).alias("region_code"),
-        upper_code(F.col("brand_code")).alias("brand_code"),
-        business_date(F.col("order_confirmed_datetime"), rules).alias("business_date"),
-    ).agg(F.sum("copies").alias("copies"))
-
-
 def order_multiplicity(order_set: DataFrame) -> DataFrame:
     """Per feed, window and order number: how many eligible order rows there are."""
     return order_set.groupBy("feed", "window_date", "order_no").agg(F.sum("copies").alias("copies"))

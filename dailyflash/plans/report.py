@@ -3,7 +3,7 @@
 Plan outline, per build (one or many reporting windows)::
 
     orders of all feeds -> eligible (status, window) -> counted distinct rows [measured]
-      |-> order attributes -> lines of the feed (detail, then allocations)  -.
+      |-> lines of the feed (detail, then allocations)                      -.
       '-> copies per order -> live bookings [measured] -> sold lines -> booked units
                                                      lines + booked units -> item sales per feed
     stock header + stock detail -> stock position per SKU  --left join on SKU--> report rows
@@ -30,7 +30,6 @@ from ..operators.lines import order_lines
 from ..operators.orders import (
     all_orders,
     eligible_orders,
-    order_attributes,
     order_multiplicity,
     window_order_set,
 )
@@ -69,10 +68,6 @@ class ReportBuild:
         eligible = eligible_orders(all_orders(self.sources), self.windows, self.rules)
         return measured(window_order_set(eligible))
 
-    @cached_property
-    def attributes(self) -> DataFrame:
-        return order_attributes(self.order_set, self.rules)
-
     @cached_property
     def multiplicity(self) -> DataFrame:
         return order_multiplicity(self.order_set)
@@ -90,7 +85,7 @@ class ReportBuild:
     @cached_property
     def lines(self) -> DataFrame:
         """Lines of the window's orders, one row per line and allocation, with copies."""
-        return order_lines(self.attributes, self.sources)
+        return order_lines(self.order_set, self.sources, self.rules)
 
     @cached_property
     def lines_booked(self) -> DataFrame:

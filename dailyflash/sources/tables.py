@@ -8,6 +8,7 @@ declared columns, so column pruning reaches the scan.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -124,26 +125,38 @@ def stored_tables(spark: SparkSession, source_dir: str,
                   feeds: tuple[Feed, ...] = DEFAULT_FEEDS) -> dict[str, DataFrame]:
     """The source tables as stored (all their columns), by name, for schema checks."""
     names = source_table_schemas(tuple(f.suffix for f in feeds))
-    return {name: spark.read.parquet(table_path(source_dir, name)) for name in names}
+    with ThreadPoolExecutor(max_workers=len(names)) as pool:
+        futures = {name: pool.submit(spark.read.parquet, table_path(source_dir, name)) for name in names}
+        return {name: future.result() for name, future in futures.items()}
 
 
 def _assemble(read, feeds: tuple[Feed, ...]) -> SourceTables:
+    """Read every table with ``read(name, schema)``.
+
+    The reads only list files and check schemas on the driver; they are issued
+    together so that their latencies overlap instead of adding up.
+    """
+    wanted = {}
+    for f in feeds:
+        wanted["oms_core_order" + f.suffix] = ORDER_SCHEMA
+        wanted["oms_core_order_detail" + f.suffix] = ORDER_DETAIL_SCHEMA
+        wanted["oms_core_inventory_booking" + f.suffix] = INVENTORY_BOOKING_SCHEMA
+    wanted.update({
+        "oms_booking_header": BOOKING_HEADER_SCHEMA,
+        "oms_booking_detail": BOOKING_DETAIL_SCHEMA,
+        "oms_stock_header": STOCK_HEADER_SCHEMA,
+        "oms_stock_detail": STOCK_DETAIL_SCHEMA,
+    })
+    with ThreadPoolExecutor(max_workers=len(wanted)) as pool:
+        futures = {name: pool.submit(read, name, schema) for name, schema in wanted.items()}
+        got = {name: future.result() for name, future in futures.items()}
     feed_tables = tuple(
-        FeedTables(
-            f.name,
-            read("oms_core_order" + f.suffix, ORDER_SCHEMA),
-            read("oms_core_order_detail" + f.suffix, ORDER_DETAIL_SCHEMA),
-            read("oms_core_inventory_booking" + f.suffix, INVENTORY_BOOKING_SCHEMA),
-        )
+        FeedTables(f.name, got["oms_core_order" + f.suffix], got["oms_core_order_detail" + f.suffix],
+                   got["oms_core_inventory_booking" + f.suffix])
         for f in feeds
     )
-    return SourceTables(
-        feed_tables,
-        read("oms_booking_header", BOOKING_HEADER_SCHEMA),
-        read("oms_booking_detail", BOOKING_DETAIL_SCHEMA),
-        read("oms_stock_header", STOCK_HEADER_SCHEMA),
-        read("oms_stock_detail", STOCK_DETAIL_SCHEMA),
-    )
+    return SourceTables(feed_tables, got["oms_booking_header"], got["oms_booking_detail"],
+                        got["oms_stock_header"], got["oms_stock_detail"])
 
 
 def read_sources(spark: SparkSession, source_dir: str,
