@@ -51,14 +51,30 @@ def sf001_sources(spark, sf001_dir):
     return read_sources(spark, sf001_dir)
 
 
-@pytest.fixture(scope="session")
-def duck_sf001(sf001_dir):
+def duck_over(folder):
+    """A DuckDB connection with one view per source table of ``folder``."""
     con = duckdb.connect()
     for t in SOURCE_TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{sf001_dir}/{t}.parquet')")
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
     return con
 
 
+@pytest.fixture(scope="session")
+def duck_sf001(sf001_dir):
+    return duck_over(sf001_dir)
+
+
+@pytest.fixture(scope="session")
+def odd_dir(data_root):
+    """The small tables with NULLs, repeated rows and repeated keys."""
+    return f"{data_root}/odd"
+
+
+@pytest.fixture(scope="session")
+def duck_odd(odd_dir):
+    return duck_over(odd_dir)
+
+
 @pytest.fixture(scope="session")
 def golden(spark):
     return fixtures.golden_sources(spark)

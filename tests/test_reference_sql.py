@@ -1,4 +1,8 @@
-"""Every job at sf0.01 against its reference SQL run by DuckDB over the same files."""
+"""Every job against its reference SQL run by DuckDB over the same files.
+
+Two inputs: the sf0.01 tables, and the small odd tables whose NULLs, repeated
+rows and repeated keys reach every branch of the rules.
+"""
 
 import datetime as dt
 import decimal
@@ -61,8 +65,17 @@ def bag(rows):
 
 @pytest.mark.parametrize("name", sorted(JOBS))
 def test_job_matches_reference_sql(spark, sf001_dir, duck_sf001, name):
-    result = JOBS[name](spark, sf001_dir)
-    cursor = duck_sf001.execute(reference_sql(name, **PARAMS))
+    check_job(spark, sf001_dir, duck_sf001, name)
+
+
+@pytest.mark.parametrize("name", sorted(JOBS))
+def test_job_matches_reference_sql_on_odd_rows(spark, odd_dir, duck_odd, name):
+    check_job(spark, odd_dir, duck_odd, name)
+
+
+def check_job(spark, folder, duck, name):
+    result = JOBS[name](spark, folder)
+    cursor = duck.execute(reference_sql(name, **PARAMS))
     assert result.columns == [c[0] for c in cursor.description]
     want = bag(cursor.fetchall())
     got = bag(tuple(r) for r in result.collect())
