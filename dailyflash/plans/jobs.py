@@ -62,6 +62,34 @@ def convert_timezone(spark: SparkSession, source_dir: str, rules: ReportRules =
     return orders.select("feed", "order_no", ts, clock.to_local_time(ts, rules.local_zone).alias("confirmed_jst"))
 
 
+def anchor_time_of_day(spark: SparkSession, source_dir: str, rules: ReportRules = DEFAULT_RULES) -> DataFrame:
+    """Every order row with the window close time (17:00:00 UTC by default) on its confirmation date.
+
+    The windows open and close at this anchor; the report compares confirmation
+    times against it and against the same anchor a day earlier.
+    """
+    orders = od.all_orders(_sources(spark, source_dir))
+    ts = F.col("order_confirmed_datetime")
+    return orders.select("feed", "order_no", ts,
+                         clock.anchor_time_of_day(ts, rules.window_close_utc).alias("close_on_day"))
+
+
+def shift_days(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every order row's confirmation time one day earlier and one day later, time of day kept."""
+    orders = od.all_orders(_sources(spark, source_dir))
+    ts = F.col("order_confirmed_datetime")
+    return orders.select("feed", "order_no", ts,
+                         clock.shift_days(ts, -1).alias("day_before"), clock.shift_days(ts, 1).alias("day_after"))
+
+
+def timestamp_to_date(spark: SparkSession, source_dir: str, rules: ReportRules = DEFAULT_RULES) -> DataFrame:
+    """Every order row's confirmation date in UTC and in local (Japan) time; the time of day is dropped."""
+    orders = od.all_orders(_sources(spark, source_dir))
+    ts = F.col("order_confirmed_datetime")
+    return orders.select("feed", "order_no", ts, ts.cast("date").alias("confirmed_date"),
+                         clock.to_local_time(ts, rules.local_zone).cast("date").alias("local_date"))
+
+
 def business_date(spark: SparkSession, source_dir: str, rules: ReportRules = DEFAULT_RULES) -> DataFrame:
     """Trading day of every order row of both feeds."""
     orders = od.all_orders(_sources(spark, source_dir))
@@ -227,6 +255,16 @@ def flash_report_item(spark: SparkSession, source_dir: str, as_of: dt.datetime |
     return rp.flash_report_item(_sources(spark, source_dir), as_of, rules)
 
 
+def sort_report(spark: SparkSession, source_dir: str, as_of: dt.datetime | str | None = None,
+                rules: ReportRules = DEFAULT_RULES) -> DataFrame:
+    """The daily flash report for ``as_of`` with ``report_rank``, its place in reading order.
+
+    Rows tied on the six sort keys share a rank; the rank makes the order part of
+    the result, so it survives writing and reading back.
+    """
+    return rp.rank_in_reading_order(rp.flash_report_item(_sources(spark, source_dir), as_of, rules))
+
+
 def flash_report_history(spark: SparkSession, source_dir: str, window_dates: Iterable[dt.date] | None = None,
                          rules: ReportRules = DEFAULT_RULES) -> DataFrame:
     """The report of every window closing on one of ``window_dates`` (all windows when ``None``)."""

@@ -20,7 +20,7 @@ import datetime as dt
 from collections.abc import Iterable
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.clock import ReportWindow, ntz, parse_wall_time, run_time_of_window, window_closing_on, window_for_run
@@ -37,6 +37,7 @@ from ..operators.sales import ITEM_KEYS, item_sales, lines_with_booked
 from ..operators.sizing import measured
 from ..operators.stock import stock_position
 from ..rules import DEFAULT_RULES, ReportRules
+from ..session import checkpoint_root
 from ..sources.schemas import REPORT_COLUMNS
 from ..sources.tables import SourceTables
 
@@ -117,20 +118,48 @@ class ReportBuild:
         )
 
 
-def sort_report(report: DataFrame) -> DataFrame:
-    """Reading order: trading day, region and brand ascending, sales descending, then department and SKU.
-
-    NULLs go last in the ascending keys. Rows tied on these six keys keep no
-    particular order.
-    """
-    return report.orderBy(
+def reading_order() -> list:
+    """Sort keys of the report: trading day, region and brand ascending, sales descending,
+    then department and SKU; NULLs go last in the ascending keys."""
+    return [
         F.col("business_date").asc_nulls_last(),
         F.col("region_code").asc_nulls_last(),
         F.col("brand_code").asc_nulls_last(),
         F.col("item_price").desc(),
         F.col("g_department_code").asc_nulls_last(),
         F.col("l3_item_code").asc_nulls_last(),
-    )
+    ]
+
+
+def sort_report(report: DataFrame) -> DataFrame:
+    """The report in reading order (see :func:`reading_order`).
+
+    Rows tied on the six sort keys keep no particular order.
+    """
+    return report.orderBy(*reading_order())
+
+
+def rank_in_reading_order(report: DataFrame, rank_column: str = "report_rank") -> DataFrame:
+    """``report`` with its rank in reading order: 1 plus the number of rows strictly before it.
+
+    Rows tied on the six sort keys share a rank, so the rank is the same on every
+    run. The rank is computed without moving the report into one task: a range
+    sort splits the rows into ordered partitions (equal keys always land in the
+    same one), each row is ranked inside its partition, and each partition adds
+    the row count of the partitions before it. Only those per-partition counts, at
+    most one row per sort partition, are broadcast. The sorted rows are
+    checkpointed first, so the partition each row was given is fixed even if an
+    executor is lost and work is redone.
+    """
+    checkpoint_root(report.sparkSession)
+    ordered = sort_report(report).withColumn("_part", F.spark_partition_id()).checkpoint(eager=True)
+    local = ordered.withColumn(
+        "_local_rank", F.rank().over(Window.partitionBy("_part").orderBy(*reading_order())))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
+               .select("_part", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset")))
+    return local.join(F.broadcast(offsets), "_part").select(
+        *report.columns, (F.col("_offset") + F.col("_local_rank")).cast("bigint").alias(rank_column))
 
 
 def build_for_run(sources: SourceTables, as_of: dt.datetime | str | None = None,

@@ -25,6 +25,9 @@ JOBS = {
     "format_timestamp": jobs.format_timestamp,
     "convert_timezone": jobs.convert_timezone,
     "business_date": jobs.business_date,
+    "anchor_time_of_day": jobs.anchor_time_of_day,
+    "shift_days": jobs.shift_days,
+    "timestamp_to_date": jobs.timestamp_to_date,
     "scan_table": partial(jobs.scan_table, table="oms_core_order_detail"),
     "check_source_schema": jobs.check_source_schema,
     "filter_in_list": jobs.filter_in_list,
@@ -46,6 +49,7 @@ JOBS = {
     "item_sales": partial(jobs.item_sales, as_of=AS_OF),
     "left_join_stock": partial(jobs.left_join_stock, as_of=AS_OF),
     "flash_report_item": partial(jobs.flash_report_item, as_of=AS_OF),
+    "sort_report": partial(jobs.sort_report, as_of=AS_OF),
     "flash_report_history": partial(jobs.flash_report_history,
                                     window_dates=jobs.dates_between("2026-11-16", "2026-11-30")),
 }
@@ -83,6 +87,28 @@ def check_job(spark, folder, duck, name):
     assert got == want
 
 
+# A run after the 18:00 switch reports the window that closes the next day.
+SWITCHED_AS_OF = "2026-11-24 18:30:00"
+
+
+@pytest.mark.parametrize("name", ["eligible_orders", "flash_report_item"])
+def test_run_after_the_switch_matches_reference_sql(spark, sf001_dir, duck_sf001, name):
+    result = getattr(jobs, name)(spark, sf001_dir, as_of=SWITCHED_AS_OF)
+    cursor = duck_sf001.execute(reference_sql(name, **{**PARAMS, "as_of": SWITCHED_AS_OF}))
+    want = bag(cursor.fetchall())
+    assert sum(want.values()) > 0
+    assert bag(tuple(r) for r in result.collect()) == want
+
+
+def test_rank_follows_the_sorted_report(spark, sf001_dir):
+    ranked = jobs.sort_report(spark, sf001_dir, AS_OF)
+    in_order = [r.report_rank for r in ranked.orderBy("report_rank").collect()]
+    assert in_order[0] == 1
+    # A rank repeats only for ties and then skips ahead by the size of the tie.
+    for prev, cur, i in zip(in_order, in_order[1:], range(2, len(in_order) + 1)):
+        assert cur == prev or cur == i
+
+
 def test_report_keeps_reading_order(spark, sf001_dir, duck_sf001):
     rows = jobs.flash_report_item(spark, sf001_dir, AS_OF).collect()
     keys = [(r.business_date, r.region_code, r.brand_code, -r.item_price, r.g_department_code, r.l3_item_code)
