@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from ..sources.tables import table_path
+
 
 def stream_files(spark: SparkSession, folder: str, schema: T.StructType, file_glob: str | None = None,
                  files_per_trigger: int | None = None) -> DataFrame:
@@ -22,7 +24,22 @@ def stream_files(spark: SparkSession, folder: str, schema: T.StructType, file_gl
     return reader.parquet(folder)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, on whatever file system the cluster's Hadoop settings resolve it."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.getFileStatus(hadoop_path).isDirectory()
+
+
 def stream_table(spark: SparkSession, source_dir: str, table: str, schema: T.StructType,
                  files_per_trigger: int | None = None) -> DataFrame:
-    """Stream a source table stored as ``<source_dir>/<table>.parquet``."""
+    """Stream a source table stored as ``<source_dir>/<table>.parquet``.
+
+    A table stored as a folder streams the files in that folder; a table stored
+    as one file streams that file out of ``source_dir``.
+    """
+    path = table_path(source_dir, table)
+    if is_folder(spark, path):
+        return stream_files(spark, path, schema, None, files_per_trigger)
     return stream_files(spark, source_dir, schema, f"{table}.parquet", files_per_trigger)

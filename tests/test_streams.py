@@ -2,12 +2,15 @@
 
 import uuid
 
+from pyspark.sql import functions as F
+
 from dailyflash.operators.stock import stock_position
+from dailyflash.plans import jobs
 from dailyflash.plans.report import flash_report_item
 from dailyflash.sources.schemas import ORDER_SCHEMA, STOCK_DETAIL_SCHEMA
-from dailyflash.streaming.report_stream import start_report_stream
+from dailyflash.streaming.report_stream import flash_report_stream, start_report_stream
 from dailyflash.streaming.sources import stream_files
-from dailyflash.streaming.stock_stream import start_stock_stream
+from dailyflash.streaming.stock_stream import start_stock_stream, stock_position_stream
 from tests import fixtures
 
 AS_OF = "2024-01-15 17:30:00"
@@ -70,3 +73,20 @@ def test_stock_stream_restarts_without_loss_or_double_counting(spark, tmp_path):
     run()
     all_detail = spark.createDataFrame(fixtures.STOCK_DETAIL + extra, STOCK_DETAIL_SCHEMA)
     assert rows(spark.table(table)) == rows(stock_position(golden.stock_header, all_detail))
+
+
+def test_streams_read_tables_stored_as_folders_of_files(spark, sf001_sources, tmp_path):
+    # Every source table stored as a folder; the streamed tables in several files, ordered by arrival.
+    source_dir = str(tmp_path / "oms")
+    streamed = {"oms_core_order", "oms_core_order_gu", "oms_stock_detail"}
+    for name, df in sf001_sources.tables().items():
+        folder = f"{source_dir}/{name}.parquet"
+        if name in streamed:
+            df.repartitionByRange(4, F.monotonically_increasing_id()).write.parquet(folder)
+        else:
+            df.write.parquet(folder)
+    as_of = "2026-11-25 17:30:00"
+    live = flash_report_stream(spark, source_dir, as_of, table=f"live_{uuid.uuid4().hex[:8]}", files_per_trigger=1)
+    assert rows(live) == rows(jobs.flash_report_item(spark, source_dir, as_of))
+    position = stock_position_stream(spark, source_dir, table=f"stock_{uuid.uuid4().hex[:8]}", files_per_trigger=1)
+    assert rows(position) == rows(jobs.stock_position(spark, source_dir))
