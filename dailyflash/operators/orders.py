@@ -10,15 +10,20 @@ from pyspark.sql import functions as F
 
 from ..functions.clock import ReportWindow, ntz, window_date
 from ..rules import DEFAULT_RULES, ReportRules
+from ..sources.schemas import ORDER_DATE_COLUMN
 from ..sources.tables import SourceTables
 
 ORDER_COLUMNS = ("order_no", "order_status", "order_confirmed_datetime", "region_code", "brand_code")
 
 
 def stack_feeds(frames: Iterable[tuple[str, DataFrame]]) -> DataFrame:
-    """Tables of several feeds stacked, with the feed's name in a leading ``feed`` column."""
+    """Tables of several feeds stacked, with the feed's name in a leading ``feed`` column.
+
+    A column only some feeds have (the optional date partition column of the
+    order tables) is NULL for the others.
+    """
     tagged = [df.select(F.lit(feed).alias("feed"), *df.columns) for feed, df in frames]
-    return reduce(DataFrame.unionByName, tagged)
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tagged)
 
 
 def all_orders(sources: SourceTables) -> DataFrame:
@@ -39,9 +44,16 @@ def reportable_orders(orders: DataFrame, rules: ReportRules = DEFAULT_RULES) ->
 def confirmed_between(orders: DataFrame, start, end) -> DataFrame:
     """Orders confirmed from ``start`` to ``end``, both inclusive, to the microsecond; NULL times are out.
 
-    The column is compared bare against literals, so the range reaches the Parquet scan.
+    The column is compared bare against literals, so the range reaches the Parquet
+    scan. Order tables stored partitioned by the UTC confirmation date are also
+    filtered on that column, so only the partitions of the dates in the range are read.
     """
-    return orders.where(F.col("order_confirmed_datetime").between(ntz(start), ntz(end)))
+    in_range = orders.where(F.col("order_confirmed_datetime").between(ntz(start), ntz(end)))
+    if ORDER_DATE_COLUMN not in orders.columns:
+        return in_range
+    day = F.col(ORDER_DATE_COLUMN)
+    first, last = F.lit(start.date()), F.lit(end.date())
+    return in_range.where(day.isNull() | day.between(first, last))
 
 
 def in_windows(orders: DataFrame, windows: Iterable[ReportWindow] | None,

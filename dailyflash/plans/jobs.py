@@ -113,7 +113,7 @@ def check_source_schema(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def filter_in_list(spark: SparkSession, source_dir: str, rules: ReportRules = DEFAULT_RULES) -> DataFrame:
     """Order rows of both feeds with a reportable status, at any time."""
-    return od.reportable_orders(od.all_orders(_sources(spark, source_dir)), rules)
+    return od.reportable_orders(od.all_orders(_sources(spark, source_dir)), rules).select("feed", *od.ORDER_COLUMNS)
 
 
 def filter_equals(spark: SparkSession, source_dir: str, rules: ReportRules = DEFAULT_RULES) -> DataFrame:
@@ -130,7 +130,8 @@ def filter_time_range(spark: SparkSession, source_dir: str, start: dt.datetime |
                       end: dt.datetime | str) -> DataFrame:
     """Order rows of both feeds confirmed from ``start`` to ``end``, both inclusive."""
     orders = od.all_orders(_sources(spark, source_dir))
-    return od.confirmed_between(orders, clock.parse_wall_time(start), clock.parse_wall_time(end))
+    in_range = od.confirmed_between(orders, clock.parse_wall_time(start), clock.parse_wall_time(end))
+    return in_range.select("feed", *od.ORDER_COLUMNS)
 
 
 # Joins and aggregations over the whole tables.

@@ -19,6 +19,11 @@ ORDER_SCHEMA = T.StructType(
     ]
 )
 
+# Optional partition column of the order tables: the UTC date of
+# order_confirmed_datetime. A long order history stored partitioned by it lets a
+# window filter read only the two dates the window touches.
+ORDER_DATE_COLUMN = "order_confirmed_date"
+
 ORDER_DETAIL_SCHEMA = T.StructType(
     [
         T.StructField("order_no", T.StringType()),

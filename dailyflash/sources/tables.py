@@ -13,12 +13,14 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from .schemas import (
     BOOKING_DETAIL_SCHEMA,
     BOOKING_HEADER_SCHEMA,
     FEED_TABLE_SCHEMAS,
     INVENTORY_BOOKING_SCHEMA,
+    ORDER_DATE_COLUMN,
     ORDER_DETAIL_SCHEMA,
     ORDER_SCHEMA,
     STOCK_DETAIL_SCHEMA,
@@ -108,6 +110,19 @@ def conform(df: DataFrame, table: str, schema=None) -> DataFrame:
     return df.select(*[F.col(f.name) for f in schema.fields])
 
 
+def conform_orders(df: DataFrame, table: str) -> DataFrame:
+    """Like :func:`conform` for an order table, also keeping its date partition column if it has one.
+
+    The column (:data:`ORDER_DATE_COLUMN`, a date) lets window filters prune
+    partitions; every other step ignores it.
+    """
+    rows = conform(df, table, ORDER_SCHEMA)
+    stored = {f.name: f.dataType for f in df.schema.fields}
+    if isinstance(stored.get(ORDER_DATE_COLUMN), T.DateType):
+        return df.select(*rows.columns, ORDER_DATE_COLUMN)
+    return rows
+
+
 def scan_table(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
     """Every row of one Parquet source table, with exactly its declared columns, in declared order.
 
@@ -167,7 +182,8 @@ def read_sources(spark: SparkSession, source_dir: str,
     when a required column is missing or has another type.
     """
     def read(name, schema):
-        return conform(spark.read.parquet(table_path(source_dir, name)), name, schema)
+        stored = spark.read.parquet(table_path(source_dir, name))
+        return conform_orders(stored, name) if schema is ORDER_SCHEMA else conform(stored, name, schema)
 
     return _assemble(read, feeds)
 
@@ -176,6 +192,7 @@ def read_catalog_sources(spark: SparkSession, database: str,
                          feeds: tuple[Feed, ...] = DEFAULT_FEEDS) -> SourceTables:
     """Read and check the ten source tables of a catalog database."""
     def read(name, schema):
-        return conform(spark.table(f"{database}.{name}"), name, schema)
+        stored = spark.table(f"{database}.{name}")
+        return conform_orders(stored, name) if schema is ORDER_SCHEMA else conform(stored, name, schema)
 
     return _assemble(read, feeds)
