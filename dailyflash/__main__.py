@@ -30,8 +30,8 @@ def main(argv: list[str] | None = None) -> None:
 
     history = sub.add_parser("history", help="build the report of many windows and write it as Parquet")
     history.add_argument("--source-dir", required=True)
-    history.add_argument("--first", required=True, help="first window closing date")
-    history.add_argument("--last", required=True, help="last window closing date")
+    history.add_argument("--first", help="first window closing date; with --last, default every window")
+    history.add_argument("--last", help="last window closing date")
     history.add_argument("--out", required=True, help="output folder, partitioned by window_date")
 
     stream = sub.add_parser("stream", help="keep the report table current from streamed order tables")
@@ -46,7 +46,9 @@ def main(argv: list[str] | None = None) -> None:
         table = jobs.refresh_report(spark, args.source_dir, args.as_of, table=args.table, root=args.root)
         print(f"{args.table}: {table.count()} rows")
     elif args.command == "history":
-        dates = jobs.dates_between(args.first, args.last)
+        if (args.first is None) != (args.last is None):
+            parser.error("give both --first and --last, or neither for every window that holds an order")
+        dates = None if args.first is None else jobs.dates_between(args.first, args.last)
         report = jobs.flash_report_history(spark, args.source_dir, dates)
         report.write.mode("errorifexists").partitionBy("window_date").parquet(args.out)
     else:
