@@ -93,9 +93,26 @@ def window_order_set(eligible: DataFrame) -> DataFrame:
     return eligible.groupBy(*keys).agg(F.count(F.lit(1)).alias("copies"))
 
 
-def expand_copies(df: DataFrame, copies: str = "copies") -> DataFrame:
-    """One row per copy of each row of a counted set (the inverse of the count)."""
-    return df.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col(copies)))).drop("_copy", copies)
+# Largest number of copies of one counted row that one task expands (see expand_copies).
+EXPANSION_CHUNK = 10_000
+
+
+def expand_copies(df: DataFrame, copies: str = "copies", chunk: int = EXPANSION_CHUNK) -> DataFrame:
+    """One row per copy of each row of a counted set (the inverse of the count).
+
+    Each counted row is cut into chunks of at most ``chunk`` copies (one chunk
+    for nearly every row), and the chunks are spread over partitions before
+    they are expanded, so a hot order repeated millions of times is written by
+    many tasks instead of one. The shuffle moves the counted rows, not the copies.
+    """
+    c = F.col(copies)
+    columns = [x for x in df.columns if x != copies]
+    pieces = (df.withColumn("_piece", F.explode(F.sequence(F.lit(0).cast("bigint"),
+                                                           ((c - 1) / chunk).cast("bigint"))))
+              .withColumn("_size", F.least(F.lit(chunk).cast("bigint"), c - F.col("_piece") * chunk)))
+    spread = pieces.repartition(F.col("_piece"), *[F.col(x) for x in columns])
+    return (spread.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_size").cast("int"))))
+            .select(*columns))
 
 
 def order_multiplicity(order_set: DataFrame) -> DataFrame:

@@ -92,3 +92,11 @@ def test_backfill_window_equals_single_run_at_noon(golden):
 def test_build_reuses_one_counted_order_set(golden):
     build = ReportBuild(golden, None)
     assert build.order_set is build.order_set
+
+
+def test_expanding_copies_of_hot_rows_gives_every_copy(spark):
+    from dailyflash.operators.orders import expand_copies
+    counted = spark.createDataFrame([("A", 1), ("B", 5), ("C", 2), ("D", 7)], "order_no string, copies bigint")
+    # A chunk of 2 sends B and D through the split-and-spread branch.
+    got = sorted(r.order_no for r in expand_copies(counted, chunk=2).collect())
+    assert got == ["A"] + ["B"] * 5 + ["C"] * 2 + ["D"] * 7
