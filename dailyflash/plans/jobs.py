@@ -279,8 +279,10 @@ def refresh_report(spark: SparkSession, source_dir: str, as_of: dt.datetime | st
 
     The sources are checked before anything is written; the table is returned as read back.
     """
-    report = rp.flash_report_item(_sources(spark, source_dir), as_of, rules)
-    return publish(spark, report, table, root)
+    run_time, build = rp.build_for_run(_sources(spark, source_dir), as_of, rules)
+    table_rows = publish(spark, rp.sort_report(rp.stamp(build.rows, rp.ntz(run_time))), table, root)
+    build.release()
+    return table_rows
 
 
 def dates_between(first: dt.date | str, last: dt.date | str) -> list[dt.date]:

@@ -107,6 +107,13 @@ class ReportBuild:
         """Item sales with the global stock of their SKU (NULL when the SKU has none)."""
         return self.sales.join(self.stock, "l3_item_code", "left")
 
+    def release(self) -> None:
+        """Drop the cached intermediates of this build, once its results are written."""
+        for name in ("order_set", "bookings"):
+            cached = self.__dict__.get(name)
+            if cached is not None:
+                cached.unpersist()
+
     @cached_property
     def rows(self) -> DataFrame:
         """Report rows with ``feed`` and ``window_date``, before the run time is stamped."""
