@@ -20,6 +20,8 @@ from .streaming.report_stream import flash_report_stream
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="dailyflash", description=__doc__.splitlines()[0])
     parser.add_argument("--master", help="Spark master, for local runs only")
+    parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE",
+                        help="extra Spark setting, may be repeated")
     sub = parser.add_subparsers(dest="command", required=True)
 
     refresh = sub.add_parser("refresh", help="build the report for one run time and replace the target table")
@@ -41,7 +43,8 @@ def main(argv: list[str] | None = None) -> None:
     stream.add_argument("--checkpoint", help="checkpoint folder; resume by passing the same one")
 
     args = parser.parse_args(argv)
-    spark = build_session(master=args.master)
+    conf = dict(item.split("=", 1) for item in args.conf)
+    spark = build_session(master=args.master, **conf)
     if args.command == "refresh":
         table = jobs.refresh_report(spark, args.source_dir, args.as_of, table=args.table, root=args.root)
         print(f"{args.table}: {table.count()} rows")
