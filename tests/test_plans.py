@@ -65,3 +65,26 @@ def test_window_filter_reaches_the_order_scan(spark, sf001_dir):
     assert "GreaterThanOrEqual(order_confirmed_datetime,2026-11-24T17:00)" in formatted
     assert "LessThanOrEqual(order_confirmed_datetime,2026-11-25T16:59:59)" in formatted
     assert "In(order_status" in formatted
+
+
+def test_without_broadcasts_the_report_falls_back_to_shuffle_joins(spark, sf001_dir):
+    # As on a cluster where one window's orders exceed the broadcast threshold.
+    expected = sorted(map(tuple, jobs.flash_report_item(spark, sf001_dir, AS_OF).collect()), key=repr)
+    keys = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold")
+    before = {k: spark.conf.get(k, None) for k in keys}
+    spark.catalog.clearCache()
+    try:
+        for k in keys:
+            spark.conf.set(k, "-1")
+        report = jobs.flash_report_item(spark, sf001_dir, AS_OF)
+        got = sorted(map(tuple, report.collect()), key=repr)
+        plan = report._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+        spark.catalog.clearCache()
+    assert got == expected
+    assert "BroadcastHashJoin" not in plan and "SortMergeJoin" in plan
