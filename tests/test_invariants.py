@@ -71,3 +71,14 @@ def test_ineligible_order_rows_change_nothing(sf001_sources, baseline):
 
 def test_repeating_the_build_gives_the_same_rows(sf001_sources, baseline):
     assert bag(flash_report_item(sf001_sources, AS_OF)) == baseline
+
+
+@pytest.mark.parametrize("zone", ["America/New_York", "Asia/Kolkata"])
+def test_report_does_not_depend_on_the_session_time_zone(spark, sf001_sources, baseline, zone):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        got = bag(flash_report_item(sf001_sources, AS_OF))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert got == baseline
