@@ -88,7 +88,7 @@ def check_job(spark, folder, duck, name):
 
 
 # A run after the 18:00 switch reports the window that closes the next day.
-SWITCHED_AS_OF = "2026-11-24 18:30:00"
+SWITCHED_AS_OF = "2026-11-25 18:30:00"
 
 
 @pytest.mark.parametrize("name", ["eligible_orders", "flash_report_item"])
@@ -97,7 +97,10 @@ def test_run_after_the_switch_matches_reference_sql(spark, sf001_dir, duck_sf001
     cursor = duck_sf001.execute(reference_sql(name, **{**PARAMS, "as_of": SWITCHED_AS_OF}))
     want = bag(cursor.fetchall())
     assert sum(want.values()) > 0
-    assert bag(tuple(r) for r in result.collect()) == want
+    got = bag(tuple(r) for r in result.collect())
+    assert got == want
+    # The run reports the next window, not the one a run earlier the same day reports.
+    assert got != bag(tuple(r) for r in getattr(jobs, name)(spark, sf001_dir, as_of=AS_OF).collect())
 
 
 def test_rank_follows_the_sorted_report(spark, sf001_dir):
