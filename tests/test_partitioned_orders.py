@@ -52,3 +52,10 @@ def test_window_filter_prunes_date_partitions(spark, partitioned_dir):
     assert "PartitionFilters: [" in text
     partition_filters = [line for line in text.splitlines() if "PartitionFilters: [" in line]
     assert any(ORDER_DATE_COLUMN in line for line in partition_filters)
+
+
+def test_report_stream_reads_date_partitioned_orders(spark, partitioned_dir):
+    from dailyflash.streaming.report_stream import flash_report_stream
+
+    live = flash_report_stream(spark, partitioned_dir, AS_OF, table="flash_report_item_partitioned_live")
+    assert bag(live) == bag(jobs.flash_report_item(spark, partitioned_dir, AS_OF))
