@@ -12,7 +12,8 @@ table in one commit. The last refresh therefore equals the batch report.
 The stock position does not change while the stream runs; it is computed once
 per start and written under the checkpoint folder, so micro-batches read it
 back instead of re-aggregating the stock tables. Each micro-batch also writes
-its counted order set there before building the report from it.
+its counted order set there before building the report from it, and removes
+it once the report table is refreshed.
 """
 
 from __future__ import annotations
@@ -30,7 +31,7 @@ from ..operators.orders import eligible_orders, window_order_set
 from ..operators.sizing import measured
 from ..plans.report import ReportBuild, sort_report, stamp
 from ..rules import DEFAULT_RULES, ReportRules
-from ..session import fresh_folder
+from ..session import fresh_folder, remove_own_folder
 from ..sources.schemas import ORDER_SCHEMA
 from ..sources.sinks import refresh_report
 from ..sources.tables import DEFAULT_FEEDS, Feed, SourceTables, read_sources
@@ -71,8 +72,11 @@ def start_report_stream(spark: SparkSession, sources: SourceTables, orders: Data
         order_set = measured(spark.read.parquet(path))
         build = ReportBuild(sources, [window], rules, order_set=order_set, stock=stock)
         refresh_report(spark, sort_report(stamp(build.rows, ntz(run_time))), table)
-        order_set.unpersist()
-        build.bookings.unpersist()
+        build.release()
+        # The refreshed table holds its own copy of the rows; the batch's
+        # counted set is no longer needed, so a long-running stream does not
+        # keep one copy per micro-batch.
+        remove_own_folder(spark, path)
 
     counted = window_order_set(eligible_orders(orders, [window], rules))
     writer = (counted.writeStream.outputMode("complete").foreachBatch(refresh)

@@ -86,7 +86,12 @@ def test_streams_read_tables_stored_as_folders_of_files(spark, sf001_sources, tm
         else:
             df.write.parquet(folder)
     as_of = "2026-11-25 17:30:00"
-    live = flash_report_stream(spark, source_dir, as_of, table=f"live_{uuid.uuid4().hex[:8]}", files_per_trigger=1)
+    checkpoint = tmp_path / "ck"
+    live = flash_report_stream(spark, source_dir, as_of, table=f"live_{uuid.uuid4().hex[:8]}",
+                               checkpoint=str(checkpoint), files_per_trigger=1)
     assert rows(live) == rows(jobs.flash_report_item(spark, source_dir, as_of))
+    # Every micro-batch removed its intermediate order set once the table was refreshed.
+    assert (checkpoint / "window_orders").is_dir()
+    assert not any((checkpoint / "window_orders").glob("batch-*"))
     position = stock_position_stream(spark, source_dir, table=f"stock_{uuid.uuid4().hex[:8]}", files_per_trigger=1)
     assert rows(position) == rows(jobs.stock_position(spark, source_dir))
