@@ -126,3 +126,16 @@ def test_report_keeps_reading_order(spark, sf001_dir, duck_sf001):
 def test_every_reference_sql_has_a_job():
     streamed_or_written = {"flash_report_stream", "stock_position_stream", "refresh_report"}
     assert set(available()) == set(JOBS) | streamed_or_written
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_backfill_over_every_window_matches_reference_sql(spark, data_root, folder):
+    from tests.conftest import duck_over
+
+    source = f"{data_root}/{folder}"
+    result = jobs.flash_report_history(spark, source, None)
+    # A date range wide enough to hold every window of the data, placeholder 1970 times included.
+    sql = reference_sql("flash_report_history", **{**PARAMS, "first_window": "1969-12-31", "last_window": "2027-01-01"})
+    want = bag(duck_over(source).execute(sql).fetchall())
+    assert {r[0] for r in want} - {dt.date(2026, 11, d) for d in range(16, 31)}
+    assert bag(tuple(r) for r in result.collect()) == want
