@@ -29,7 +29,8 @@ from dailyflash.sources.schemas import (
 )
 from dailyflash.sources.tables import FeedTables, SourceTables
 
-AS_OF = "2026-11-25 17:30:00"
+# Run times on both sides of the 18:00 switch, exactly at it, and with a fraction of a second.
+RUN_TIMES = ["2026-11-25 17:30:00", "2026-11-24 18:00:00", "2026-11-24 17:59:59.500000", "2026-11-25 06:00:00"]
 WINDOW_DATES = [dt.date(2026, 11, 24), dt.date(2026, 11, 25), dt.date(2026, 11, 26)]
 
 TIMES = [None] + [dt.datetime.fromisoformat(t) for t in (
@@ -119,13 +120,13 @@ def bag(rows):
 
 @settings(max_examples=12, deadline=None, derandomize=True,
           suppress_health_check=[HealthCheck.function_scoped_fixture, HealthCheck.too_slow])
-@given(rows=source_rows())
-def test_report_and_backfill_match_reference_sql(spark, rows):
+@given(rows=source_rows(), as_of=st.sampled_from(RUN_TIMES))
+def test_report_and_backfill_match_reference_sql(spark, rows, as_of):
     sources = sources_of(spark, rows)
     duck = duck_of(rows)
-    params = {"as_of": AS_OF, "first_window": WINDOW_DATES[0].isoformat(),
+    params = {"as_of": as_of, "first_window": WINDOW_DATES[0].isoformat(),
               "last_window": WINDOW_DATES[-1].isoformat()}
-    report = flash_report_item(sources, AS_OF)
+    report = flash_report_item(sources, as_of)
     assert bag(report.collect()) == bag(duck.execute(reference_sql("flash_report_item", **params)).fetchall())
     history = flash_report_history(sources, WINDOW_DATES)
     assert bag(history.collect()) == bag(duck.execute(reference_sql("flash_report_history", **params)).fetchall())
