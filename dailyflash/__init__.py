@@ -6,12 +6,12 @@ sales and booked units per item, work out the remaining stock and publish the
 result as a fully refreshed table.
 """
 
-from .plans.report import ReportBuild, flash_report_history, flash_report_item, sort_report
+from .plans.report import ReportBuild, flash_report_history, flash_report_item, rank_in_reading_order, sort_report
 from .rules import DEFAULT_RULES, ReportRules
 from .sources.tables import DEFAULT_FEEDS, Feed, SourceTables, read_catalog_sources, read_sources
 
 __all__ = [
-    "ReportBuild", "flash_report_history", "flash_report_item", "sort_report",
+    "ReportBuild", "flash_report_history", "flash_report_item", "rank_in_reading_order", "sort_report",
     "DEFAULT_RULES", "ReportRules", "DEFAULT_FEEDS", "Feed", "SourceTables",
     "read_catalog_sources", "read_sources",
 ]
