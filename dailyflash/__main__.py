@@ -41,6 +41,8 @@ def main(argv: list[str] | None = None) -> None:
     stream.add_argument("--as-of", help="UTC wall time fixing the window; default now")
     stream.add_argument("--table", default="flash_report_item_live")
     stream.add_argument("--checkpoint", help="checkpoint folder; resume by passing the same one")
+    stream.add_argument("--files-per-trigger", type=int,
+                        help="most new files of each order table per micro-batch, to catch up in bounded steps")
 
     args = parser.parse_args(argv)
     conf = dict(item.split("=", 1) for item in args.conf)
@@ -55,7 +57,8 @@ def main(argv: list[str] | None = None) -> None:
         report = jobs.flash_report_history(spark, args.source_dir, dates)
         report.write.mode("errorifexists").partitionBy("window_date").parquet(args.out)
     else:
-        table = flash_report_stream(spark, args.source_dir, args.as_of, table=args.table, checkpoint=args.checkpoint)
+        table = flash_report_stream(spark, args.source_dir, args.as_of, table=args.table, checkpoint=args.checkpoint,
+                                    files_per_trigger=args.files_per_trigger)
         print(f"{args.table}: {table.count()} rows")
 
 
