@@ -14,6 +14,7 @@ import argparse
 
 from .plans import jobs
 from .session import build_session
+from .sources.sinks import write_history
 from .streaming.report_stream import flash_report_stream
 
 
@@ -35,6 +36,8 @@ def main(argv: list[str] | None = None) -> None:
     history.add_argument("--first", help="first window closing date; with --last, default every window")
     history.add_argument("--last", help="last window closing date")
     history.add_argument("--out", required=True, help="output folder, partitioned by window_date")
+    history.add_argument("--replace-windows", action="store_true",
+                         help="replace only the windows built now in an existing output folder")
 
     stream = sub.add_parser("stream", help="keep the report table current from streamed order tables")
     stream.add_argument("--source-dir", required=True)
@@ -55,7 +58,7 @@ def main(argv: list[str] | None = None) -> None:
             parser.error("give both --first and --last, or neither for every window that holds an order")
         dates = None if args.first is None else jobs.dates_between(args.first, args.last)
         report = jobs.flash_report_history(spark, args.source_dir, dates)
-        report.write.mode("errorifexists").partitionBy("window_date").parquet(args.out)
+        write_history(report, args.out, replace_windows=args.replace_windows)
     else:
         table = flash_report_stream(spark, args.source_dir, args.as_of, table=args.table, checkpoint=args.checkpoint,
                                     files_per_trigger=args.files_per_trigger)

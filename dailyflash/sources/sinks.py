@@ -92,3 +92,19 @@ def insert_select(rows: DataFrame, table: str) -> None:
     store-assignment rules, so a value that does not fit fails the write.
     """
     rows.write.insertInto(table, overwrite=False)
+
+
+def write_history(history: DataFrame, path: str, replace_windows: bool = False) -> None:
+    """Write backfill rows as Parquet partitioned by ``window_date``.
+
+    By default the folder must not exist yet. With ``replace_windows`` only the
+    window dates present in ``history`` are replaced (dynamic partition
+    overwrite) and every other window already in the folder is kept, so a
+    backfill of a few days can be rerun without rewriting the rest.
+    """
+    writer = history.write.partitionBy("window_date")
+    if replace_windows:
+        writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    else:
+        writer = writer.mode("errorifexists")
+    writer.parquet(path)

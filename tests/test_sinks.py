@@ -91,3 +91,27 @@ def test_source_tables_keep_declared_columns_only(spark, golden, tmp_path):
     assert "extra" not in sources.booking_detail.columns
     assert rows(flash_report_item(sources, "2024-01-15 17:30:00")) == rows(
         flash_report_item(fixtures.golden_sources(spark), "2024-01-15 17:30:00"))
+
+
+def test_backfill_rerun_replaces_only_its_windows(spark, sf001_dir, tmp_path):
+    from dailyflash.plans import jobs
+    from dailyflash.sources.sinks import write_history
+
+    def rows_of(df, day=None, other=False):
+        if day is not None:
+            df = df.where((F.col("window_date") != F.lit(day)) if other else (F.col("window_date") == F.lit(day)))
+        return sorted(map(tuple, df.select(*sorted(df.columns)).collect()), key=repr)
+
+    out = str(tmp_path / "history")
+    day = dt.date(2026, 11, 21)
+    first = jobs.flash_report_history(spark, sf001_dir, jobs.dates_between("2026-11-20", "2026-11-22"))
+    write_history(first, out)
+    # Rerun one day with fewer rows, as after a correction: only that window's partition is rewritten.
+    again = jobs.flash_report_history(spark, sf001_dir, [day]).where(F.col("region_code") == "JP")
+    write_history(again, out, replace_windows=True)
+    stored = spark.read.parquet(out)
+    assert rows_of(stored, day) == rows_of(again)
+    assert rows_of(stored, day, other=True) == rows_of(first, day, other=True)
+    assert len(rows_of(again)) < len(rows_of(first, day))
+    with pytest.raises(Exception):
+        write_history(first, out)
