@@ -4,6 +4,7 @@ Examples::
 
     python -m dailyflash refresh --source-dir /data/oms --table direct.flash_report_item
     python -m dailyflash refresh --source-dir /data/oms --as-of "2026-11-25 17:30:00" --master "local[8]"
+    python -m dailyflash refresh --database analytics --table direct.flash_report_item
     python -m dailyflash history --source-dir /data/oms --first 2026-11-16 --last 2026-11-30 --out /data/flash_history
     python -m dailyflash stream --source-dir /data/oms --table flash_report_item_live --checkpoint /shared/ck/flash
 """
@@ -26,7 +27,9 @@ def main(argv: list[str] | None = None) -> None:
     sub = parser.add_subparsers(dest="command", required=True)
 
     refresh = sub.add_parser("refresh", help="build the report for one run time and replace the target table")
-    refresh.add_argument("--source-dir", required=True)
+    source = refresh.add_mutually_exclusive_group(required=True)
+    source.add_argument("--source-dir", help="folder with the source tables as Parquet")
+    source.add_argument("--database", help="catalog database with the source tables")
     refresh.add_argument("--as-of", help="UTC wall time of the run; default now")
     refresh.add_argument("--table", default="flash_report_item")
     refresh.add_argument("--root", help="folder for the table's versions; default under the warehouse")
@@ -41,7 +44,8 @@ def main(argv: list[str] | None = None) -> None:
 
     stream = sub.add_parser("stream", help="keep the report table current from streamed order tables")
     stream.add_argument("--source-dir", required=True)
-    stream.add_argument("--as-of", help="UTC wall time fixing the window; default now")
+    stream.add_argument("--as-of", help="UTC wall time fixing the window; default now, or that of the checkpoint")
+    stream.add_argument("--continuous", action="store_true", help="keep running instead of stopping after the files at hand")
     stream.add_argument("--table", default="flash_report_item_live")
     stream.add_argument("--checkpoint", help="checkpoint folder; resume by passing the same one")
     stream.add_argument("--files-per-trigger", type=int,
@@ -51,7 +55,8 @@ def main(argv: list[str] | None = None) -> None:
     conf = dict(item.split("=", 1) for item in args.conf)
     spark = build_session(master=args.master, **conf)
     if args.command == "refresh":
-        table = jobs.refresh_report(spark, args.source_dir, args.as_of, table=args.table, root=args.root)
+        job, place = (jobs.refresh_report_catalog, args.database) if args.database else (jobs.refresh_report, args.source_dir)
+        table = job(spark, place, args.as_of, table=args.table, root=args.root)
         print(f"{args.table}: {table.count()} rows")
     elif args.command == "history":
         if (args.first is None) != (args.last is None):
@@ -61,7 +66,7 @@ def main(argv: list[str] | None = None) -> None:
         write_history(report, args.out, replace_windows=args.replace_windows)
     else:
         table = flash_report_stream(spark, args.source_dir, args.as_of, table=args.table, checkpoint=args.checkpoint,
-                                    files_per_trigger=args.files_per_trigger)
+                                    files_per_trigger=args.files_per_trigger, available_now=not args.continuous)
         print(f"{args.table}: {table.count()} rows")
 
 

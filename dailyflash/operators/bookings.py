@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ..functions.measures import counted_quantity
 from ..rules import DEFAULT_RULES, ReportRules
-from .sizing import measured
+from .sizing import stored
 
 
 def booking_lines(header: DataFrame, detail: DataFrame) -> DataFrame:
@@ -51,12 +51,12 @@ def window_bookings(header: DataFrame, multiplicity: DataFrame) -> DataFrame:
     """Live booking headers of the window's orders, with feed, window and the order's copies.
 
     Bookings are matched on the order number alone, so an order number eligible in
-    two feeds gives its bookings to both. The result is measured, so that the
+    two feeds gives its bookings to both. The result is stored, so that the
     join with the large booking detail table can broadcast it when it is small.
     """
     live = live_bookings(header).select("booking_header_id", "order_no")
-    return measured(live.join(multiplicity, "order_no", "inner")
-                    .select("feed", "window_date", "order_no", "booking_header_id", "copies"))
+    found = live.join(multiplicity, "order_no", "inner")
+    return stored(found.select("feed", "window_date", "order_no", "booking_header_id", "copies"), "window-bookings")
 
 
 def eligible_booking_lines(bookings: DataFrame, detail: DataFrame, rules: ReportRules = DEFAULT_RULES) -> DataFrame:

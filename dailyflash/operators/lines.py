@@ -19,12 +19,14 @@ LINE_COLUMNS = (
 )
 
 
-def allocated_lines(details: DataFrame, inventory: DataFrame) -> DataFrame:
+def allocated_lines(details: DataFrame, inventory: DataFrame, *keys: str) -> DataFrame:
     """Every order line with the SKU allocated to it; a line without allocation keeps a NULL SKU.
 
-    A line with two allocation rows appears twice.
+    A line with two allocation rows appears twice. ``keys`` are columns that must
+    also agree, such as the feed when several are stacked.
     """
-    return details.join(inventory, ["order_no", "order_detail_no"], "left")
+    columns = [*details.columns, *(c for c in inventory.columns if c not in details.columns)]
+    return details.join(inventory, [*keys, "order_no", "order_detail_no"], "left").select(*columns)
 
 
 def window_line_pairs(orders: DataFrame, details: DataFrame) -> DataFrame:
@@ -35,7 +37,7 @@ def window_line_pairs(orders: DataFrame, details: DataFrame) -> DataFrame:
 def _allocations_of(inventory: DataFrame, orders: DataFrame) -> DataFrame:
     """Allocation rows of the given orders only.
 
-    A semi join with the (measured, usually broadcast) window orders filters the
+    A semi join with the (stored, usually broadcast) window orders filters the
     large allocation table while it is scanned, before any shuffle.
     """
     return inventory.join(orders.select("order_no"), "order_no", "left_semi")

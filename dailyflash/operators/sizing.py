@@ -1,25 +1,27 @@
-"""Measured intermediates, so Spark plans joins with their real size.
+"""Intermediate sets written once, so Spark plans joins with their real size.
 
-Without cost-based statistics Spark estimates a filtered or aggregated scan of a
-large table as large as the table itself, and would shuffle the large partner of
-every join with it. Caching a small intermediate and counting it replaces that
-estimate with the measured size of the cached data. Spark then broadcasts the
-intermediate if it is below ``spark.sql.autoBroadcastJoinThreshold``, and falls
-back to a shuffle join when it is not, so the size check and the fallback are
-Spark's own. AQE's runtime conversion cannot do this: by the time it sees the
-small side, the large side has already been written to the shuffle.
+Spark estimates a filtered or aggregated scan of a large table as large as the
+table itself, and would shuffle the large partner of every join with it. An
+intermediate that is written to shared storage and read back has the size of its
+files instead. Spark then broadcasts it if it is below
+``spark.sql.autoBroadcastJoinThreshold`` and plans a shuffle join when it is not,
+so the size check and the fallback are Spark's own. AQE's runtime conversion
+cannot do this: by the time it sees the small side, the large side has already
+been written to the shuffle.
 
-Cached blocks lost with an executor are recomputed from their (short) lineage.
+Each call has a folder of its own, so a later build never meets the rows of an
+earlier one, and a lost executor loses none of them.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
+from ..session import fresh_folder
 
-def measured(df: DataFrame) -> DataFrame:
-    """``df`` cached in memory and on disk and counted once, so its size is known to the planner."""
-    df = df.persist(StorageLevel.MEMORY_AND_DISK)
-    df.count()
-    return df
+
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written to a new folder of the shared checkpoint storage and read back."""
+    folder = fresh_folder(df.sparkSession, purpose)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)

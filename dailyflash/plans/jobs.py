@@ -30,11 +30,27 @@ def _sources(spark: SparkSession, source_dir: str) -> tb.SourceTables:
     return tb.read_sources(spark, source_dir)
 
 
+def _per_feed(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
+    """One per-feed table of every feed, stacked; no other table is opened."""
+    return od.stack_feeds((f.name, tb.scan_table(spark, source_dir, table + f.suffix)) for f in tb.DEFAULT_FEEDS)
+
+
+def _orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order rows of every feed, with the date partition column where the tables have one."""
+    names = {f.name: "oms_core_order" + f.suffix for f in tb.DEFAULT_FEEDS}
+    return od.stack_feeds((feed, tb.conform_orders(spark.read.parquet(tb.table_path(source_dir, name)), name)) for feed, name in names.items())
+
+
+def _pair(spark: SparkSession, source_dir: str, kind: str) -> tuple[DataFrame, DataFrame]:
+    """The header and detail tables of bookings or of stock."""
+    return tb.scan_table(spark, source_dir, f"oms_{kind}_header"), tb.scan_table(spark, source_dir, f"oms_{kind}_detail")
+
+
 # Column derivations over every order row of both feeds.
 
 def upper_codes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Region and brand codes of every order row, upper-cased as the report groups them."""
-    orders = od.all_orders(_sources(spark, source_dir))
+    orders = _orders(spark, source_dir)
     return orders.select("feed", "order_no",
                          codes.upper_code(F.col("region_code")).alias("region_code"),
                          codes.upper_code(F.col("brand_code")).alias("brand_code"))
@@ -42,7 +58,7 @@ def upper_codes(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def concat_item_code(spark: SparkSession, source_dir: str) -> DataFrame:
     """Display item code of every order line of both feeds."""
-    details = od.all_order_details(_sources(spark, source_dir))
+    details = _per_feed(spark, source_dir, "oms_core_order_detail")
     return details.select("feed", "order_no", "order_detail_no", codes.item_code(
         F.col("l1_item_code"), F.col("display_color_code"), F.col("display_size_code"),
         F.col("display_pattern_length_code")).alias("item_code"))
@@ -50,14 +66,14 @@ def concat_item_code(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def format_timestamp(spark: SparkSession, source_dir: str) -> DataFrame:
     """Confirmation time of every order row as text to the whole second."""
-    orders = od.all_orders(_sources(spark, source_dir))
+    orders = _orders(spark, source_dir)
     ts = F.col("order_confirmed_datetime")
     return orders.select("feed", "order_no", ts, clock.format_to_second(ts).alias("confirmed_text"))
 
 
 def convert_timezone(spark: SparkSession, source_dir: str, rules: ReportRules = DEFAULT_RULES) -> DataFrame:
     """Confirmation time of every order row as local (Japan) wall-clock time."""
-    orders = od.all_orders(_sources(spark, source_dir))
+    orders = _orders(spark, source_dir)
     ts = F.col("order_confirmed_datetime")
     return orders.select("feed", "order_no", ts, clock.to_local_time(ts, rules.local_zone).alias("confirmed_jst"))
 
@@ -68,7 +84,7 @@ def anchor_time_of_day(spark: SparkSession, source_dir: str, rules: ReportRules
     The windows open and close at this anchor; the report compares confirmation
     times against it and against the same anchor a day earlier.
     """
-    orders = od.all_orders(_sources(spark, source_dir))
+    orders = _orders(spark, source_dir)
     ts = F.col("order_confirmed_datetime")
     return orders.select("feed", "order_no", ts,
                          clock.anchor_time_of_day(ts, rules.window_close_utc).alias("close_on_day"))
@@ -76,7 +92,7 @@ def anchor_time_of_day(spark: SparkSession, source_dir: str, rules: ReportRules
 
 def shift_days(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every order row's confirmation time one day earlier and one day later, time of day kept."""
-    orders = od.all_orders(_sources(spark, source_dir))
+    orders = _orders(spark, source_dir)
     ts = F.col("order_confirmed_datetime")
     return orders.select("feed", "order_no", ts,
                          clock.shift_days(ts, -1).alias("day_before"), clock.shift_days(ts, 1).alias("day_after"))
@@ -84,7 +100,7 @@ def shift_days(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def timestamp_to_date(spark: SparkSession, source_dir: str, rules: ReportRules = DEFAULT_RULES) -> DataFrame:
     """Every order row's confirmation date in UTC and in local (Japan) time; the time of day is dropped."""
-    orders = od.all_orders(_sources(spark, source_dir))
+    orders = _orders(spark, source_dir)
     ts = F.col("order_confirmed_datetime")
     return orders.select("feed", "order_no", ts, ts.cast("date").alias("confirmed_date"),
                          clock.to_local_time(ts, rules.local_zone).cast("date").alias("local_date"))
@@ -92,7 +108,7 @@ def timestamp_to_date(spark: SparkSession, source_dir: str, rules: ReportRules =
 
 def business_date(spark: SparkSession, source_dir: str, rules: ReportRules = DEFAULT_RULES) -> DataFrame:
     """Trading day of every order row of both feeds."""
-    orders = od.all_orders(_sources(spark, source_dir))
+    orders = _orders(spark, source_dir)
     ts = F.col("order_confirmed_datetime")
     return orders.select("feed", "order_no", ts, clock.business_date(ts, rules).alias("business_date"))
 
@@ -113,23 +129,23 @@ def check_source_schema(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def filter_in_list(spark: SparkSession, source_dir: str, rules: ReportRules = DEFAULT_RULES) -> DataFrame:
     """Order rows of both feeds with a reportable status, at any time."""
-    return od.reportable_orders(od.all_orders(_sources(spark, source_dir)), rules).select("feed", *od.ORDER_COLUMNS)
+    return od.reportable_orders(_orders(spark, source_dir), rules).select("feed", *od.ORDER_COLUMNS)
 
 
 def filter_equals(spark: SparkSession, source_dir: str, rules: ReportRules = DEFAULT_RULES) -> DataFrame:
     """Booking lines of sold items (free gifts left out)."""
-    return bk.sold_booking_lines(_sources(spark, source_dir).booking_detail, rules)
+    return bk.sold_booking_lines(tb.scan_table(spark, source_dir, "oms_booking_detail"), rules)
 
 
 def filter_is_null(spark: SparkSession, source_dir: str) -> DataFrame:
     """Live booking headers: no cancel status."""
-    return bk.live_bookings(_sources(spark, source_dir).booking_header)
+    return bk.live_bookings(tb.scan_table(spark, source_dir, "oms_booking_header"))
 
 
 def filter_time_range(spark: SparkSession, source_dir: str, start: dt.datetime | str,
                       end: dt.datetime | str) -> DataFrame:
     """Order rows of both feeds confirmed from ``start`` to ``end``, both inclusive."""
-    orders = od.all_orders(_sources(spark, source_dir))
+    orders = _orders(spark, source_dir)
     in_range = od.confirmed_between(orders, clock.parse_wall_time(start), clock.parse_wall_time(end))
     return in_range.select("feed", *od.ORDER_COLUMNS)
 
@@ -138,44 +154,39 @@ def filter_time_range(spark: SparkSession, source_dir: str, start: dt.datetime |
 
 def join_booking_detail(spark: SparkSession, source_dir: str) -> DataFrame:
     """Booking lines paired with their header, before any filter."""
-    s = _sources(spark, source_dir)
-    return bk.booking_lines(s.booking_header, s.booking_detail)
+    header, detail = _pair(spark, source_dir, "booking")
+    return bk.booking_lines(header, detail)
 
 
 def agg_conditional_sum(spark: SparkSession, source_dir: str, rules: ReportRules = DEFAULT_RULES) -> DataFrame:
     """Counted booked units per order and SKU over the whole booking tables."""
-    s = _sources(spark, source_dir)
-    return bk.booked_per_order_sku(s.booking_header, s.booking_detail, rules)
+    header, detail = _pair(spark, source_dir, "booking")
+    return bk.booked_per_order_sku(header, detail, rules)
 
 
 def left_join_inventory(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every order line of each feed with its allocated SKU, lines without one kept."""
-    s = _sources(spark, source_dir)
-    per_feed = [ln.allocated_lines(ft.details, ft.inventory)
-                .select(F.lit(ft.feed).alias("feed"), "order_no", "order_detail_no", "l3_item_code")
-                for ft in s.feeds]
-    out = per_feed[0]
-    for df in per_feed[1:]:
-        out = out.unionByName(df)
-    return out
+    details = _per_feed(spark, source_dir, "oms_core_order_detail").select("feed", "order_no", "order_detail_no")
+    inventory = _per_feed(spark, source_dir, "oms_core_inventory_booking")
+    return ln.allocated_lines(details, inventory, "feed")
 
 
 def join_stock_detail(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stock quantities with the SKU and type of their record."""
-    s = _sources(spark, source_dir)
-    return st.stock_rows(s.stock_header, s.stock_detail)
+    header, detail = _pair(spark, source_dir, "stock")
+    return st.stock_rows(header, detail)
 
 
 def case_bucket(spark: SparkSession, source_dir: str, rules: ReportRules = DEFAULT_RULES) -> DataFrame:
     """Each joined stock row with its real and backordered parts."""
-    s = _sources(spark, source_dir)
-    return st.stock_buckets(st.stock_rows(s.stock_header, s.stock_detail), rules)
+    header, detail = _pair(spark, source_dir, "stock")
+    return st.stock_buckets(st.stock_rows(header, detail), rules)
 
 
 def stock_position(spark: SparkSession, source_dir: str, rules: ReportRules = DEFAULT_RULES) -> DataFrame:
     """Real and backordered stock per SKU over the whole stock tables."""
-    s = _sources(spark, source_dir)
-    return st.stock_position(s.stock_header, s.stock_detail, rules)
+    header, detail = _pair(spark, source_dir, "stock")
+    return st.stock_position(header, detail, rules)
 
 
 # Steps of the report for run time as_of.
@@ -187,8 +198,8 @@ def _build(spark: SparkSession, source_dir: str, as_of, rules: ReportRules) -> r
 def eligible_orders(spark: SparkSession, source_dir: str, as_of: dt.datetime | str | None = None,
                     rules: ReportRules = DEFAULT_RULES) -> DataFrame:
     """Order rows of both feeds that the report for ``as_of`` covers, repeats kept."""
-    build = _build(spark, source_dir, as_of, rules)
-    return od.expand_copies(build.order_set).select("feed", *od.ORDER_COLUMNS)
+    window = clock.window_for_run(clock.parse_wall_time(as_of), rules)
+    return od.eligible_orders(_orders(spark, source_dir), [window], rules).select("feed", *od.ORDER_COLUMNS)
 
 
 def join_eligible_orders(spark: SparkSession, source_dir: str, as_of: dt.datetime | str | None = None,
@@ -279,10 +290,19 @@ def refresh_report(spark: SparkSession, source_dir: str, as_of: dt.datetime | st
 
     The sources are checked before anything is written; the table is returned as read back.
     """
-    run_time, build = rp.build_for_run(_sources(spark, source_dir), as_of, rules)
-    table_rows = publish(spark, rp.sort_report(rp.stamp(build.rows, rp.ntz(run_time))), table, root)
-    build.release()
-    return table_rows
+    return _refresh(spark, _sources(spark, source_dir), as_of, table, rules, root)
+
+
+def refresh_report_catalog(spark: SparkSession, database: str, as_of: dt.datetime | str | None = None,
+                           table: str = "flash_report_item", rules: ReportRules = DEFAULT_RULES,
+                           root: str | None = None) -> DataFrame:
+    """The daily job on the source tables of a catalog database; ``table`` may name another database."""
+    return _refresh(spark, tb.read_catalog_sources(spark, database), as_of, table, rules, root)
+
+
+def _refresh(spark: SparkSession, sources: tb.SourceTables, as_of, table: str, rules: ReportRules, root: str | None) -> DataFrame:
+    run_time, build = rp.build_for_run(sources, as_of, rules)
+    return publish(spark, rp.stamp(build.rows, rp.ntz(run_time)), table, root)
 
 
 def dates_between(first: dt.date | str, last: dt.date | str) -> list[dt.date]:

@@ -2,13 +2,13 @@
 
 Plan outline, per build (one or many reporting windows)::
 
-    orders of all feeds -> eligible (status, window) -> counted distinct rows [measured]
+    orders of all feeds -> eligible (status, window) -> counted distinct rows [stored]
       |-> lines of the feed (detail, then allocations)                      -.
-      '-> copies per order -> live bookings [measured] -> sold lines -> booked units
+      '-> copies per order -> live bookings [stored] -> sold lines -> booked units
                                                      lines + booked units -> item sales per feed
     stock header + stock detail -> stock position per SKU  --left join on SKU--> report rows
 
-The two measured sets are small (one window of orders), so the joins against
+The two stored sets are small (one window of orders), so the joins against
 the large history tables (order detail, allocations, booking header and detail)
 broadcast them and stream the large tables without a shuffle; if they are too
 large to broadcast, Spark plans shuffle joins instead.
@@ -34,7 +34,7 @@ from ..operators.orders import (
     window_order_set,
 )
 from ..operators.sales import ITEM_KEYS, item_sales, lines_with_booked
-from ..operators.sizing import measured
+from ..operators.sizing import stored
 from ..operators.stock import stock_position
 from ..rules import DEFAULT_RULES, ReportRules
 from ..session import checkpoint_root
@@ -51,23 +51,19 @@ class ReportBuild:
     """
 
     def __init__(self, sources: SourceTables, windows: Iterable[ReportWindow] | None,
-                 rules: ReportRules = DEFAULT_RULES, order_set: DataFrame | None = None,
-                 stock: DataFrame | None = None):
+                 rules: ReportRules = DEFAULT_RULES, order_set: DataFrame | None = None):
         self.sources = sources
         self.windows = None if windows is None else tuple(windows)
         self.rules = rules
-        # A caller that already holds the counted order set (a stream) or the
-        # stock position (computed once) passes them in; they are built otherwise.
+        # A stream already holds the counted order set and passes it in; it is built otherwise.
         if order_set is not None:
             self.__dict__["order_set"] = order_set
-        if stock is not None:
-            self.__dict__["stock"] = stock
 
     @cached_property
     def order_set(self) -> DataFrame:
         """Distinct eligible order rows per feed and window, with ``copies``."""
         eligible = eligible_orders(all_orders(self.sources), self.windows, self.rules)
-        return measured(window_order_set(eligible))
+        return stored(window_order_set(eligible), "window-orders")
 
     @cached_property
     def multiplicity(self) -> DataFrame:
@@ -75,7 +71,7 @@ class ReportBuild:
 
     @cached_property
     def bookings(self) -> DataFrame:
-        """Live booking headers of the window's orders, with copies [measured]."""
+        """Live booking headers of the window's orders, with copies [stored]."""
         return window_bookings(self.sources.booking_header, self.multiplicity)
 
     @cached_property
@@ -107,13 +103,6 @@ class ReportBuild:
         """Item sales with the global stock of their SKU (NULL when the SKU has none)."""
         return self.sales.join(self.stock, "l3_item_code", "left")
 
-    def release(self) -> None:
-        """Drop the cached intermediates of this build, once its results are written."""
-        for name in ("order_set", "bookings"):
-            cached = self.__dict__.get(name)
-            if cached is not None:
-                cached.unpersist()
-
     @cached_property
     def rows(self) -> DataFrame:
         """Report rows with ``feed`` and ``window_date``, before the run time is stamped."""

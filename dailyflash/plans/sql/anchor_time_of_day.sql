@@ -1,9 +1,3 @@
--- Window close time (17:00:00) on the date of every order row's confirmation time, built as text.
-WITH orders AS (
-    SELECT 'UQ' AS feed, order_no, order_status, order_confirmed_datetime, region_code, brand_code FROM oms_core_order
-    UNION ALL
-    SELECT 'GU' AS feed, order_no, order_status, order_confirmed_datetime, region_code, brand_code FROM oms_core_order_gu
-)
-SELECT feed, order_no, order_confirmed_datetime,
-       strptime(strftime(order_confirmed_datetime, '%Y-%m-%d') || ' 17:00:00', '%Y-%m-%d %H:%M:%S') AS close_on_day
-FROM orders
+-- Window close time, 17:00:00, on the date of every order row's confirmation time.
+SELECT feed, order_no, order_confirmed_datetime, date_trunc('day', order_confirmed_datetime) + INTERVAL 17 HOUR AS close_on_day
+FROM (SELECT 'UQ' AS feed, * FROM oms_core_order UNION ALL SELECT 'GU' AS feed, * FROM oms_core_order_gu)

@@ -1,36 +1,4 @@
--- Live, sold booked units per feed, eligible order and SKU.
-WITH run AS (
-    SELECT TIMESTAMP '$as_of' AS as_of
-),
-bounds AS (
-    SELECT
-        CASE WHEN strftime(as_of, '%H:%M:%S') <= '17:59:59'
-             THEN strptime(strftime(as_of - INTERVAL 1 DAY, '%Y-%m-%d') || ' 17:00:00', '%Y-%m-%d %H:%M:%S')
-             ELSE strptime(strftime(as_of, '%Y-%m-%d') || ' 17:00:00', '%Y-%m-%d %H:%M:%S') END AS lo,
-        CASE WHEN strftime(as_of, '%H:%M:%S') <= '17:59:59'
-             THEN strptime(strftime(as_of, '%Y-%m-%d') || ' 16:59:59', '%Y-%m-%d %H:%M:%S')
-             ELSE strptime(strftime(as_of + INTERVAL 1 DAY, '%Y-%m-%d') || ' 16:59:59', '%Y-%m-%d %H:%M:%S') END AS hi
-    FROM run
-),
-orders AS (
-    SELECT 'UQ' AS feed, order_no, order_status, order_confirmed_datetime, region_code, brand_code FROM oms_core_order
-    UNION ALL
-    SELECT 'GU' AS feed, order_no, order_status, order_confirmed_datetime, region_code, brand_code FROM oms_core_order_gu
-),
-eligible AS (
-    SELECT o.* FROM orders o, bounds b
-    WHERE o.order_status IN ('ORDER_ACCEPTANCE', 'SHIPMENT_PENDING', 'ORDER_CONFIRMATION', 'SHIPMENT_ORDER_WAIT',
-                             'SHIPMENT_ORDERED', 'SHIPMENT_CONFIRMED', 'DELIVERY_COMPLETE')
-      AND b.lo <= o.order_confirmed_datetime AND o.order_confirmed_datetime <= b.hi
-),
-booking AS (
-    SELECT e.feed, h.order_no, d.l3_item_code,
-           CAST(SUM(CASE WHEN d.stock_type IN ('CONFIRMED_STOCK', 'STOCK_IN_TRANSIT', 'PRE_ORDER_STOCK')
-                         THEN d.booking_quantity ELSE 0 END) AS BIGINT) AS item_quantity
-    FROM oms_booking_header h
-    JOIN oms_booking_detail d ON h.booking_header_id = d.booking_header_id
-    JOIN (SELECT feed, order_no FROM eligible) e ON h.order_no = e.order_no
-    WHERE d.novelty_item_flag = 'N' AND h.order_cancel_status IS NULL
-    GROUP BY e.feed, h.order_no, d.l3_item_code
-)
-SELECT feed, order_no, l3_item_code, item_quantity FROM booking
+-- Booked units per feed, order and SKU for a run at $as_of.
+SELECT * EXCLUDE (window_date)
+FROM $window_booked
+WHERE window_date = CAST(TIMESTAMP '$as_of' + INTERVAL 6 HOUR AS DATE)

@@ -1,11 +1,3 @@
--- Trading day of every order row, by the time-of-day bands of the report.
-WITH orders AS (
-    SELECT 'UQ' AS feed, order_no, order_status, order_confirmed_datetime, region_code, brand_code FROM oms_core_order
-    UNION ALL
-    SELECT 'GU' AS feed, order_no, order_status, order_confirmed_datetime, region_code, brand_code FROM oms_core_order_gu
-)
-SELECT feed, order_no, order_confirmed_datetime,
-       CASE WHEN strftime(order_confirmed_datetime, '%H:%M:%S') >= '15:00:00' AND strftime(order_confirmed_datetime, '%H:%M:%S') <= '17:59:59'
-                THEN CAST(order_confirmed_datetime + INTERVAL 9 HOUR - INTERVAL 1 DAY AS DATE)
-                ELSE CAST(order_confirmed_datetime + INTERVAL 9 HOUR AS DATE) END AS business_date
-FROM orders
+-- Trading day of every order row: the UTC date six hours later.
+SELECT feed, order_no, order_confirmed_datetime, CAST(order_confirmed_datetime + INTERVAL 6 HOUR AS DATE) AS business_date
+FROM (SELECT 'UQ' AS feed, * FROM oms_core_order UNION ALL SELECT 'GU' AS feed, * FROM oms_core_order_gu)

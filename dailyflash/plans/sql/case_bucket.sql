@@ -1,7 +1,8 @@
--- Joined stock rows with their real and backordered parts.
-SELECT h.stock_id, h.l3_item_code, h.stock_type, d.stock_status, d.quantity,
-       CASE WHEN d.stock_status IN ('LAYAWAY_STOCK', 'AVAILABLE_STOCK') AND h.stock_type = 'CONFIRMED_STOCK'
-            THEN d.quantity ELSE 0 END AS real_stock_qty,
-       CASE WHEN d.stock_status = 'AVAILABLE_STOCK' AND h.stock_type IN ('STOCK_IN_TRANSIT', 'PRE_ORDER_STOCK')
-            THEN d.quantity ELSE 0 END AS backordered_stock_qty
-FROM oms_stock_header h JOIN oms_stock_detail d ON h.stock_id = d.stock_id
+-- Joined stock rows with the part of their quantity that is real stock and that is backordered stock.
+WITH bucket (stock_type, stock_status, real, backordered) AS (
+    VALUES ('CONFIRMED_STOCK', 'AVAILABLE_STOCK', 1, 0), ('CONFIRMED_STOCK', 'LAYAWAY_STOCK', 1, 0),
+           ('STOCK_IN_TRANSIT', 'AVAILABLE_STOCK', 0, 1), ('PRE_ORDER_STOCK', 'AVAILABLE_STOCK', 0, 1)
+)
+SELECT s.*, IF(b.real = 1, s.quantity, 0) AS real_stock_qty, IF(b.backordered = 1, s.quantity, 0) AS backordered_stock_qty
+FROM $join_stock_detail AS s
+LEFT JOIN bucket AS b USING (stock_type, stock_status)

@@ -1,86 +1,4 @@
--- The report of every window closing from $first_window to $last_window, each as a run at noon of its closing date.
-WITH runs AS (
-    SELECT CAST(d AS DATE) AS window_date, CAST(d AS TIMESTAMP) + INTERVAL 12 HOUR AS as_of
-    FROM generate_series(TIMESTAMP '$first_window', TIMESTAMP '$last_window', INTERVAL 1 DAY) t(d)
-),
-bounds AS (
-    SELECT window_date, as_of,
-        CASE WHEN strftime(as_of, '%H:%M:%S') <= '17:59:59'
-             THEN strptime(strftime(as_of - INTERVAL 1 DAY, '%Y-%m-%d') || ' 17:00:00', '%Y-%m-%d %H:%M:%S')
-             ELSE strptime(strftime(as_of, '%Y-%m-%d') || ' 17:00:00', '%Y-%m-%d %H:%M:%S') END AS lo,
-        CASE WHEN strftime(as_of, '%H:%M:%S') <= '17:59:59'
-             THEN strptime(strftime(as_of, '%Y-%m-%d') || ' 16:59:59', '%Y-%m-%d %H:%M:%S')
-             ELSE strptime(strftime(as_of + INTERVAL 1 DAY, '%Y-%m-%d') || ' 16:59:59', '%Y-%m-%d %H:%M:%S') END AS hi
-    FROM runs
-),
-orders AS (
-    SELECT 'UQ' AS feed, order_no, order_status, order_confirmed_datetime, region_code, brand_code FROM oms_core_order
-    UNION ALL
-    SELECT 'GU' AS feed, order_no, order_status, order_confirmed_datetime, region_code, brand_code FROM oms_core_order_gu
-),
-eligible AS (
-    SELECT b.window_date, b.as_of, o.* FROM orders o JOIN bounds b
-      ON b.lo <= o.order_confirmed_datetime AND o.order_confirmed_datetime <= b.hi
-    WHERE o.order_status IN ('ORDER_ACCEPTANCE', 'SHIPMENT_PENDING', 'ORDER_CONFIRMATION', 'SHIPMENT_ORDER_WAIT',
-                             'SHIPMENT_ORDERED', 'SHIPMENT_CONFIRMED', 'DELIVERY_COMPLETE')
-),
-booking AS (
-    SELECT e.window_date, e.feed, h.order_no, d.l3_item_code,
-           CAST(SUM(CASE WHEN d.stock_type IN ('CONFIRMED_STOCK', 'STOCK_IN_TRANSIT', 'PRE_ORDER_STOCK')
-                         THEN d.booking_quantity ELSE 0 END) AS BIGINT) AS item_quantity
-    FROM oms_booking_header h
-    JOIN oms_booking_detail d ON h.booking_header_id = d.booking_header_id
-    JOIN (SELECT window_date, feed, order_no FROM eligible) e ON h.order_no = e.order_no
-    WHERE d.novelty_item_flag = 'N' AND h.order_cancel_status IS NULL
-    GROUP BY e.window_date, e.feed, h.order_no, d.l3_item_code
-),
-details AS (
-    SELECT 'UQ' AS feed, order_no, order_detail_no, g_department_code, l1_item_code, display_color_code,
-           display_size_code, display_pattern_length_code, item_name, applied_detail_retail_price_tax_excluded
-    FROM oms_core_order_detail
-    UNION ALL
-    SELECT 'GU' AS feed, order_no, order_detail_no, g_department_code, l1_item_code, display_color_code,
-           display_size_code, display_pattern_length_code, item_name, applied_detail_retail_price_tax_excluded
-    FROM oms_core_order_detail_gu
-),
-inventory AS (
-    SELECT 'UQ' AS feed, order_no, order_detail_no, l3_item_code FROM oms_core_inventory_booking
-    UNION ALL
-    SELECT 'GU' AS feed, order_no, order_detail_no, l3_item_code FROM oms_core_inventory_booking_gu
-),
-order_info AS (
-    SELECT o.window_date, o.as_of, o.feed, o.order_no, d.order_detail_no,
-           upper(o.region_code) AS region_code, upper(o.brand_code) AS brand_code, d.g_department_code,
-           CASE WHEN strftime(o.order_confirmed_datetime, '%H:%M:%S') >= '15:00:00' AND strftime(o.order_confirmed_datetime, '%H:%M:%S') <= '17:59:59'
-                THEN CAST(o.order_confirmed_datetime + INTERVAL 9 HOUR - INTERVAL 1 DAY AS DATE)
-                ELSE CAST(o.order_confirmed_datetime + INTERVAL 9 HOUR AS DATE) END AS business_date,
-           d.l1_item_code || '-' || d.display_color_code || '-' || d.display_size_code || '-' || d.display_pattern_length_code AS item_code,
-           i.l3_item_code, d.item_name, d.applied_detail_retail_price_tax_excluded AS price
-    FROM eligible o
-    JOIN details d ON d.feed = o.feed AND o.order_no = d.order_no
-    LEFT JOIN inventory i ON i.feed = o.feed AND o.order_no = i.order_no AND d.order_detail_no = i.order_detail_no
-),
-sales AS (
-    SELECT oi.window_date, oi.as_of, oi.feed, oi.business_date, oi.region_code, oi.brand_code, oi.g_department_code, oi.item_code,
-           oi.l3_item_code, oi.item_name,
-           CAST(COALESCE(round(SUM(oi.price), 2), 0.00) AS DECIMAL(18, 2)) AS item_price,
-           CAST(COALESCE(SUM(b.item_quantity), 0) AS BIGINT) AS item_quantity
-    FROM order_info oi
-    LEFT JOIN booking b ON oi.window_date = b.window_date AND oi.feed = b.feed AND oi.order_no = b.order_no AND oi.l3_item_code = b.l3_item_code
-    GROUP BY oi.window_date, oi.as_of, oi.feed, oi.business_date, oi.region_code, oi.brand_code, oi.g_department_code, oi.item_code,
-             oi.l3_item_code, oi.item_name
-),
-stock AS (
-    SELECT h.l3_item_code,
-           CAST(COALESCE(SUM(CASE WHEN d.stock_status IN ('LAYAWAY_STOCK', 'AVAILABLE_STOCK') AND h.stock_type = 'CONFIRMED_STOCK'
-                                  THEN d.quantity ELSE 0 END), 0) AS BIGINT) AS real_stock_qty,
-           CAST(COALESCE(SUM(CASE WHEN d.stock_status = 'AVAILABLE_STOCK' AND h.stock_type IN ('STOCK_IN_TRANSIT', 'PRE_ORDER_STOCK')
-                                  THEN d.quantity ELSE 0 END), 0) AS BIGINT) AS backordered_stock_qty
-    FROM oms_stock_header h JOIN oms_stock_detail d ON h.stock_id = d.stock_id
-    GROUP BY h.l3_item_code
-)
-SELECT s.window_date, s.business_date, s.region_code, s.brand_code, s.g_department_code, s.item_code, s.l3_item_code,
-       s.item_name, s.item_price, s.item_quantity,
-       CAST(st.real_stock_qty + st.backordered_stock_qty - s.item_quantity AS BIGINT) AS stock_quantity,
-       s.as_of AS updated_datetime
-FROM sales s LEFT JOIN stock st ON s.l3_item_code = st.l3_item_code
+-- The report of every window closing from $first_window to $last_window, as of noon of that date.
+SELECT *, window_date + INTERVAL 12 HOUR AS updated_datetime
+FROM $window_report
+WHERE window_date BETWEEN DATE '$first_window' AND DATE '$last_window'

@@ -1,72 +1,4 @@
--- Sales amount and booked units per feed and item for the window of run time $as_of.
-WITH run AS (
-    SELECT TIMESTAMP '$as_of' AS as_of
-),
-bounds AS (
-    SELECT
-        CASE WHEN strftime(as_of, '%H:%M:%S') <= '17:59:59'
-             THEN strptime(strftime(as_of - INTERVAL 1 DAY, '%Y-%m-%d') || ' 17:00:00', '%Y-%m-%d %H:%M:%S')
-             ELSE strptime(strftime(as_of, '%Y-%m-%d') || ' 17:00:00', '%Y-%m-%d %H:%M:%S') END AS lo,
-        CASE WHEN strftime(as_of, '%H:%M:%S') <= '17:59:59'
-             THEN strptime(strftime(as_of, '%Y-%m-%d') || ' 16:59:59', '%Y-%m-%d %H:%M:%S')
-             ELSE strptime(strftime(as_of + INTERVAL 1 DAY, '%Y-%m-%d') || ' 16:59:59', '%Y-%m-%d %H:%M:%S') END AS hi
-    FROM run
-),
-orders AS (
-    SELECT 'UQ' AS feed, order_no, order_status, order_confirmed_datetime, region_code, brand_code FROM oms_core_order
-    UNION ALL
-    SELECT 'GU' AS feed, order_no, order_status, order_confirmed_datetime, region_code, brand_code FROM oms_core_order_gu
-),
-eligible AS (
-    SELECT o.* FROM orders o, bounds b
-    WHERE o.order_status IN ('ORDER_ACCEPTANCE', 'SHIPMENT_PENDING', 'ORDER_CONFIRMATION', 'SHIPMENT_ORDER_WAIT',
-                             'SHIPMENT_ORDERED', 'SHIPMENT_CONFIRMED', 'DELIVERY_COMPLETE')
-      AND b.lo <= o.order_confirmed_datetime AND o.order_confirmed_datetime <= b.hi
-),
-details AS (
-    SELECT 'UQ' AS feed, order_no, order_detail_no, g_department_code, l1_item_code, display_color_code,
-           display_size_code, display_pattern_length_code, item_name, applied_detail_retail_price_tax_excluded
-    FROM oms_core_order_detail
-    UNION ALL
-    SELECT 'GU' AS feed, order_no, order_detail_no, g_department_code, l1_item_code, display_color_code,
-           display_size_code, display_pattern_length_code, item_name, applied_detail_retail_price_tax_excluded
-    FROM oms_core_order_detail_gu
-),
-inventory AS (
-    SELECT 'UQ' AS feed, order_no, order_detail_no, l3_item_code FROM oms_core_inventory_booking
-    UNION ALL
-    SELECT 'GU' AS feed, order_no, order_detail_no, l3_item_code FROM oms_core_inventory_booking_gu
-),
-order_info AS (
-    SELECT o.feed, o.order_no, d.order_detail_no,
-           upper(o.region_code) AS region_code, upper(o.brand_code) AS brand_code, d.g_department_code,
-           CASE WHEN strftime(o.order_confirmed_datetime, '%H:%M:%S') >= '15:00:00' AND strftime(o.order_confirmed_datetime, '%H:%M:%S') <= '17:59:59'
-                THEN CAST(o.order_confirmed_datetime + INTERVAL 9 HOUR - INTERVAL 1 DAY AS DATE)
-                ELSE CAST(o.order_confirmed_datetime + INTERVAL 9 HOUR AS DATE) END AS business_date,
-           d.l1_item_code || '-' || d.display_color_code || '-' || d.display_size_code || '-' || d.display_pattern_length_code AS item_code,
-           i.l3_item_code, d.item_name, d.applied_detail_retail_price_tax_excluded AS price
-    FROM eligible o
-    JOIN details d ON d.feed = o.feed AND o.order_no = d.order_no
-    LEFT JOIN inventory i ON i.feed = o.feed AND o.order_no = i.order_no AND d.order_detail_no = i.order_detail_no
-),
-booking AS (
-    SELECT e.feed, h.order_no, d.l3_item_code,
-           CAST(SUM(CASE WHEN d.stock_type IN ('CONFIRMED_STOCK', 'STOCK_IN_TRANSIT', 'PRE_ORDER_STOCK')
-                         THEN d.booking_quantity ELSE 0 END) AS BIGINT) AS item_quantity
-    FROM oms_booking_header h
-    JOIN oms_booking_detail d ON h.booking_header_id = d.booking_header_id
-    JOIN (SELECT feed, order_no FROM eligible) e ON h.order_no = e.order_no
-    WHERE d.novelty_item_flag = 'N' AND h.order_cancel_status IS NULL
-    GROUP BY e.feed, h.order_no, d.l3_item_code
-),
-sales AS (
-    SELECT oi.feed, oi.business_date, oi.region_code, oi.brand_code, oi.g_department_code, oi.item_code,
-           oi.l3_item_code, oi.item_name,
-           CAST(COALESCE(round(SUM(oi.price), 2), 0.00) AS DECIMAL(18, 2)) AS item_price,
-           CAST(COALESCE(SUM(b.item_quantity), 0) AS BIGINT) AS item_quantity
-    FROM order_info oi
-    LEFT JOIN booking b ON oi.feed = b.feed AND oi.order_no = b.order_no AND oi.l3_item_code = b.l3_item_code
-    GROUP BY oi.feed, oi.business_date, oi.region_code, oi.brand_code, oi.g_department_code, oi.item_code,
-             oi.l3_item_code, oi.item_name
-)
-SELECT * FROM sales
+-- Sales amount and booked units per feed and item for a run at $as_of.
+SELECT * EXCLUDE (window_date)
+FROM $window_sales
+WHERE window_date = CAST(TIMESTAMP '$as_of' + INTERVAL 6 HOUR AS DATE)

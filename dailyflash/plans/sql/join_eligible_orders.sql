@@ -1,30 +1,4 @@
--- Live, sold booking lines of each feed's eligible order rows.
-WITH run AS (
-    SELECT TIMESTAMP '$as_of' AS as_of
-),
-bounds AS (
-    SELECT
-        CASE WHEN strftime(as_of, '%H:%M:%S') <= '17:59:59'
-             THEN strptime(strftime(as_of - INTERVAL 1 DAY, '%Y-%m-%d') || ' 17:00:00', '%Y-%m-%d %H:%M:%S')
-             ELSE strptime(strftime(as_of, '%Y-%m-%d') || ' 17:00:00', '%Y-%m-%d %H:%M:%S') END AS lo,
-        CASE WHEN strftime(as_of, '%H:%M:%S') <= '17:59:59'
-             THEN strptime(strftime(as_of, '%Y-%m-%d') || ' 16:59:59', '%Y-%m-%d %H:%M:%S')
-             ELSE strptime(strftime(as_of + INTERVAL 1 DAY, '%Y-%m-%d') || ' 16:59:59', '%Y-%m-%d %H:%M:%S') END AS hi
-    FROM run
-),
-orders AS (
-    SELECT 'UQ' AS feed, order_no, order_status, order_confirmed_datetime, region_code, brand_code FROM oms_core_order
-    UNION ALL
-    SELECT 'GU' AS feed, order_no, order_status, order_confirmed_datetime, region_code, brand_code FROM oms_core_order_gu
-),
-eligible AS (
-    SELECT o.* FROM orders o, bounds b
-    WHERE o.order_status IN ('ORDER_ACCEPTANCE', 'SHIPMENT_PENDING', 'ORDER_CONFIRMATION', 'SHIPMENT_ORDER_WAIT',
-                             'SHIPMENT_ORDERED', 'SHIPMENT_CONFIRMED', 'DELIVERY_COMPLETE')
-      AND b.lo <= o.order_confirmed_datetime AND o.order_confirmed_datetime <= b.hi
-)
-SELECT e.feed, h.booking_header_id, h.order_no, d.l3_item_code, d.stock_type, d.booking_quantity
-FROM oms_booking_header h
-JOIN oms_booking_detail d ON h.booking_header_id = d.booking_header_id
-JOIN eligible e ON h.order_no = e.order_no
-WHERE d.novelty_item_flag = 'N' AND h.order_cancel_status IS NULL
+-- Sold lines of the live bookings of the orders that a run at $as_of reports.
+SELECT feed, booking_header_id, order_no, l3_item_code, stock_type, booking_quantity
+FROM $window_booking_lines
+WHERE window_date = CAST(TIMESTAMP '$as_of' + INTERVAL 6 HOUR AS DATE)

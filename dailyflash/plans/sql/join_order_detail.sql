@@ -1,38 +1,4 @@
--- Eligible order rows of each feed with their order lines.
-WITH run AS (
-    SELECT TIMESTAMP '$as_of' AS as_of
-),
-bounds AS (
-    SELECT
-        CASE WHEN strftime(as_of, '%H:%M:%S') <= '17:59:59'
-             THEN strptime(strftime(as_of - INTERVAL 1 DAY, '%Y-%m-%d') || ' 17:00:00', '%Y-%m-%d %H:%M:%S')
-             ELSE strptime(strftime(as_of, '%Y-%m-%d') || ' 17:00:00', '%Y-%m-%d %H:%M:%S') END AS lo,
-        CASE WHEN strftime(as_of, '%H:%M:%S') <= '17:59:59'
-             THEN strptime(strftime(as_of, '%Y-%m-%d') || ' 16:59:59', '%Y-%m-%d %H:%M:%S')
-             ELSE strptime(strftime(as_of + INTERVAL 1 DAY, '%Y-%m-%d') || ' 16:59:59', '%Y-%m-%d %H:%M:%S') END AS hi
-    FROM run
-),
-orders AS (
-    SELECT 'UQ' AS feed, order_no, order_status, order_confirmed_datetime, region_code, brand_code FROM oms_core_order
-    UNION ALL
-    SELECT 'GU' AS feed, order_no, order_status, order_confirmed_datetime, region_code, brand_code FROM oms_core_order_gu
-),
-eligible AS (
-    SELECT o.* FROM orders o, bounds b
-    WHERE o.order_status IN ('ORDER_ACCEPTANCE', 'SHIPMENT_PENDING', 'ORDER_CONFIRMATION', 'SHIPMENT_ORDER_WAIT',
-                             'SHIPMENT_ORDERED', 'SHIPMENT_CONFIRMED', 'DELIVERY_COMPLETE')
-      AND b.lo <= o.order_confirmed_datetime AND o.order_confirmed_datetime <= b.hi
-),
-details AS (
-    SELECT 'UQ' AS feed, order_no, order_detail_no, g_department_code, l1_item_code, display_color_code,
-           display_size_code, display_pattern_length_code, item_name, applied_detail_retail_price_tax_excluded
-    FROM oms_core_order_detail
-    UNION ALL
-    SELECT 'GU' AS feed, order_no, order_detail_no, g_department_code, l1_item_code, display_color_code,
-           display_size_code, display_pattern_length_code, item_name, applied_detail_retail_price_tax_excluded
-    FROM oms_core_order_detail_gu
-)
-SELECT o.feed, o.order_no, o.order_status, o.order_confirmed_datetime, o.region_code, o.brand_code,
-       d.order_detail_no, d.g_department_code, d.l1_item_code, d.display_color_code, d.display_size_code,
-       d.display_pattern_length_code, d.item_name, d.applied_detail_retail_price_tax_excluded
-FROM eligible o JOIN details d ON d.feed = o.feed AND o.order_no = d.order_no
+-- Order rows that a run at $as_of reports, with their lines.
+SELECT o.*, d.* EXCLUDE (feed, order_no)
+FROM $eligible_orders AS o
+JOIN $order_details AS d USING (feed, order_no)

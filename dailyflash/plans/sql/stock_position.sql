@@ -1,11 +1,6 @@
 -- Real and backordered stock per SKU over the whole stock tables.
-WITH stock AS (
-    SELECT h.l3_item_code,
-           CAST(COALESCE(SUM(CASE WHEN d.stock_status IN ('LAYAWAY_STOCK', 'AVAILABLE_STOCK') AND h.stock_type = 'CONFIRMED_STOCK'
-                                  THEN d.quantity ELSE 0 END), 0) AS BIGINT) AS real_stock_qty,
-           CAST(COALESCE(SUM(CASE WHEN d.stock_status = 'AVAILABLE_STOCK' AND h.stock_type IN ('STOCK_IN_TRANSIT', 'PRE_ORDER_STOCK')
-                                  THEN d.quantity ELSE 0 END), 0) AS BIGINT) AS backordered_stock_qty
-    FROM oms_stock_header h JOIN oms_stock_detail d ON h.stock_id = d.stock_id
-    GROUP BY h.l3_item_code
-)
-SELECT l3_item_code, real_stock_qty, backordered_stock_qty FROM stock
+SELECT l3_item_code,
+       CAST(COALESCE(SUM(real_stock_qty), 0) AS BIGINT) AS real_stock_qty,
+       CAST(COALESCE(SUM(backordered_stock_qty), 0) AS BIGINT) AS backordered_stock_qty
+FROM $case_bucket
+GROUP BY l3_item_code

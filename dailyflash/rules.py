@@ -48,6 +48,9 @@ class ReportRules:
     * ``business_day_start_local``: a trading day starts at this local time in
       ``local_zone``, so earlier orders count for the previous day.
 
+    The local zone is a fixed offset, Japan time by default, so dates before time zones
+    were standardised shift by the same nine hours.
+
     With the defaults the window opens at 02:00 Japan time and the trading day at
     03:00, so the first hour of a window belongs to the previous trading day.
     """
@@ -61,7 +64,7 @@ class ReportRules:
     backordered_stock_statuses: tuple[str, ...] = BACKORDERED_STOCK_STATUSES
     window_close_utc: dt.time = dt.time(17, 0)
     window_switch_utc: dt.time = dt.time(18, 0)
-    local_zone: str = "Asia/Tokyo"
+    local_zone: str = "+09:00"
     business_day_start_local: dt.time = dt.time(3, 0)
     # Run time used for each window of a backfill, on the window's closing date.
     backfill_run_time_utc: dt.time = dt.time(12, 0)

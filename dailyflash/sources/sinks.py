@@ -39,9 +39,28 @@ def _same_types(schema: T.StructType, target: T.StructType) -> bool:
 
 
 def default_table_root(spark: SparkSession, table: str) -> str:
-    """Folder holding the versions of ``table``: under the session's warehouse folder."""
-    warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
-    return f"{warehouse}/{table.replace('.', '/')}__versions"
+    """Folder holding the versions of ``table``: in the location of its database."""
+    database, _, name = table.rpartition(".")
+    location = spark.catalog.getDatabase(database or spark.catalog.currentDatabase()).locationUri
+    return f"{location.rstrip('/')}/{name}__versions"
+
+
+def table_details(spark: SparkSession, table: str) -> dict[str, str]:
+    """What the catalog says about a table, such as its ``Provider``, ``Type`` and ``Location``."""
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {_quoted(table)}").collect()
+    start = next((i for i, r in enumerate(rows) if r.col_name.startswith("# Detailed Table")), len(rows))
+    return {r.col_name: r.data_type for r in rows[start + 1:]}
+
+
+def require_target(spark: SparkSession, table: str, schema: T.StructType) -> None:
+    """Check that an existing table can be pointed at new Parquet files of ``schema``."""
+    current, details = spark.table(table).schema, table_details(spark, table)
+    if not _same_types(current, schema) or current.fieldNames() != schema.fieldNames():
+        raise TargetSchemaError(f"table {table} has {current.simpleString()}, not {schema.simpleString()}")
+    if details.get("Provider", "").lower() != "parquet" or details.get("Type") == "VIEW":
+        raise TargetSchemaError(f"{table} is not a Parquet table")
+    if any(c.isPartition or c.isBucket for c in spark.catalog.listColumns(table)):
+        raise TargetSchemaError(f"table {table} is partitioned or bucketed")
 
 
 def _new_version_path(root: str) -> str:
@@ -55,17 +74,18 @@ def refresh_table(spark: SparkSession, rows: DataFrame, table: str,
 
     ``rows`` must have the target's column types in target order (names may
     differ). The table is created on first use. An empty ``rows`` empties the
-    table; running again with the same rows gives the same table.
+    table; running again with the same rows gives the same table. An existing
+    target is checked before anything is written.
     """
     if not _same_types(rows.schema, schema):
         raise TargetSchemaError(f"rows {rows.schema.simpleString()} do not fit {schema.simpleString()}")
+    exists = spark.catalog.tableExists(table)
+    if exists:
+        require_target(spark, table, schema)
     rows = rows.toDF(*schema.fieldNames())
     path = _new_version_path(root or default_table_root(spark, table))
     rows.write.mode("errorifexists").parquet(path)
-    if spark.catalog.tableExists(table):
-        current = spark.table(table).schema
-        if not _same_types(current, schema) or current.fieldNames() != schema.fieldNames():
-            raise TargetSchemaError(f"table {table} has {current.simpleString()}, not {schema.simpleString()}")
+    if exists:
         spark.sql(f"ALTER TABLE {_quoted(table)} SET LOCATION '{path}'")
         spark.catalog.refreshTable(table)
     else:

@@ -24,6 +24,12 @@ def stream_files(spark: SparkSession, folder: str, schema: T.StructType, file_gl
     return reader.parquet(folder)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether anything is at ``path``, on whatever file system the cluster's Hadoop settings resolve it."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
+
+
 def is_folder(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a folder, on whatever file system the cluster's Hadoop settings resolve it."""
     jvm = spark.sparkContext._jvm

@@ -20,7 +20,7 @@ from ..rules import DEFAULT_RULES, ReportRules
 from ..session import fresh_folder
 from ..sources.schemas import STOCK_DETAIL_SCHEMA
 from ..sources.sinks import refresh_table
-from ..sources.tables import read_sources
+from ..sources.tables import scan_table
 from .sources import stream_table
 
 POSITION_SCHEMA = T.StructType(
@@ -59,7 +59,7 @@ def stock_position_stream(spark: SparkSession, source_dir: str, table: str = "st
                           files_per_trigger: int | None = None) -> DataFrame:
     """Run the stock stream over everything available now and return the position table."""
     checkpoint = checkpoint or fresh_folder(spark, "stock_position_stream")
-    header = read_sources(spark, source_dir).stock_header
+    header = scan_table(spark, source_dir, "oms_stock_header")
     detail = stream_table(spark, source_dir, "oms_stock_detail", STOCK_DETAIL_SCHEMA, files_per_trigger)
     query = start_stock_stream(spark, header, detail, table, checkpoint, rules)
     query.awaitTermination()

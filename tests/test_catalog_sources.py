@@ -4,8 +4,11 @@ import decimal
 import uuid
 from collections import Counter
 
+import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from dailyflash.plans import jobs
 from dailyflash.plans.report import flash_report_item
 from dailyflash.sources.schemas import ORDER_DATE_COLUMN
 from dailyflash.sources.tables import read_catalog_sources
@@ -17,6 +20,22 @@ def bag(df):
     return Counter(tuple(v.normalize() if isinstance(v, decimal.Decimal) else v for v in r) for r in df.collect())
 
 
+def test_daily_job_from_one_database_into_another(spark, sf001_sources, sf001_dir):
+    source, target = (f"{kind}_{uuid.uuid4().hex[:8]}" for kind in ("oms", "mart"))
+    for database in (source, target):
+        spark.sql(f"CREATE DATABASE {database}")
+    for name, df in sf001_sources.tables().items():
+        df.select(F.lit(1).alias("more"), *reversed(df.columns)).write.saveAsTable(f"{source}.{name}")
+    table = f"{target}.flash_report_item"
+    got = jobs.refresh_report_catalog(spark, source, AS_OF, table=table)
+    assert bag(got) == bag(spark.table(table)) == bag(jobs.flash_report_item(spark, sf001_dir, AS_OF))
+    # A missing source table stops the run; the old rows stay.
+    spark.sql(f"DROP TABLE {source}.oms_stock_detail")
+    with pytest.raises(AnalysisException):
+        jobs.refresh_report_catalog(spark, source, AS_OF, table=table)
+    assert spark.table(table).count() == got.count() > 0
+
+
 def test_catalog_tables_give_the_same_report(spark, sf001_sources):
     database = f"oms_{uuid.uuid4().hex[:8]}"
     spark.sql(f"CREATE DATABASE {database}")

@@ -1,10 +1,19 @@
 """Shape of the physical plans: built-in expressions only, pushed-down scans, no shuffle of history tables."""
 
+import uuid
+
+import pytest
+
 from dailyflash.plans import jobs
+from dailyflash.plans.report import flash_report_item
+from dailyflash.sources.tables import read_catalog_sources
 
 AS_OF = "2026-11-25 17:30:00"
 HISTORY_TABLES = ("oms_core_order_detail", "oms_core_inventory_booking", "oms_booking_header", "oms_booking_detail")
 
+# The window's live bookings are stored before the report is planned, so their headers are not in its plan.
+JOINED_BEFORE = {"oms_booking_header"}
+
 
 def seq(scala_seq):
     return [scala_seq.apply(i) for i in range(scala_seq.size())]
@@ -54,25 +63,63 @@ def test_report_plan_has_no_python_and_no_cartesian_product(spark, sf001_dir):
 
 def test_history_tables_stream_through_broadcast_joins(spark, sf001_dir):
     found = scans_with_guard(executed(jobs.flash_report_item(spark, sf001_dir, AS_OF)))
-    assert {t for t, _ in found} == set(HISTORY_TABLES)
+    assert {t for t, _ in found} == set(HISTORY_TABLES) - JOINED_BEFORE
     assert all(guard == "BroadcastHashJoin" for _, guard in found), found
 
 
 def test_window_filter_reaches_the_order_scan(spark, sf001_dir):
-    build = jobs._build(spark, sf001_dir, AS_OF, jobs.DEFAULT_RULES)
+    orders = jobs.eligible_orders(spark, sf001_dir, AS_OF)
     mode = spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
-    formatted = build.order_set._jdf.queryExecution().explainString(mode)
+    formatted = orders._jdf.queryExecution().explainString(mode)
     assert "GreaterThanOrEqual(order_confirmed_datetime,2026-11-24T17:00)" in formatted
     assert "LessThanOrEqual(order_confirmed_datetime,2026-11-25T16:59:59)" in formatted
     assert "In(order_status" in formatted
 
 
+def test_order_selection_is_a_plain_filter(spark, sf001_dir):
+    plan = executed(jobs.eligible_orders(spark, sf001_dir, AS_OF)).toString()
+    assert "Exchange" not in plan and "InMemoryTableScan" not in plan and "Aggregate" not in plan
+
+
+def test_bucketed_history_is_joined_where_it_lies(spark, sf001_sources, without_broadcasts):
+    # As on a cluster where one window's orders exceed the broadcast threshold.
+    database = f"oms_{uuid.uuid4().hex[:8]}"
+    spark.sql(f"CREATE DATABASE {database}")
+    for name, df in sf001_sources.tables().items():
+        key = "booking_header_id" if name == "oms_booking_detail" else "order_no"
+        writer = df.write.bucketBy(8, key).sortBy(key) if name.removesuffix("_gu") in HISTORY_TABLES else df.write
+        writer.saveAsTable(f"{database}.{name}")
+    found = []
+
+    def walk(node, above):
+        name = node.nodeName()
+        if name in ("Exchange", "SortMergeJoin", "BroadcastHashJoin"):
+            above = name
+        found.extend((table, above) for table in HISTORY_TABLES if name.startswith("Scan parquet") and name.removesuffix("_gu").endswith("." + table))
+        for child in children(node):
+            walk(child, above)
+
+    walk(executed(flash_report_item(read_catalog_sources(spark, database), AS_OF)), None)
+    assert {table for table, _ in found} == set(HISTORY_TABLES) - JOINED_BEFORE
+    assert {above for _, above in found} == {"SortMergeJoin"}, found
+
+
+@pytest.fixture
+def without_broadcasts(spark):
+    keys = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold")
+    before = {k: spark.conf.get(k, None) for k in keys}
+    for k in keys:
+        spark.conf.set(k, "-1")
+    yield
+    for k, v in before.items():
+        spark.conf.set(k, v) if v is not None else spark.conf.unset(k)
+
+
 def test_without_broadcasts_the_report_falls_back_to_shuffle_joins(spark, sf001_dir):
     # As on a cluster where one window's orders exceed the broadcast threshold.
     expected = sorted(map(tuple, jobs.flash_report_item(spark, sf001_dir, AS_OF).collect()), key=repr)
     keys = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold")
     before = {k: spark.conf.get(k, None) for k in keys}
-    spark.catalog.clearCache()
     try:
         for k in keys:
             spark.conf.set(k, "-1")
@@ -85,6 +132,5 @@ def test_without_broadcasts_the_report_falls_back_to_shuffle_joins(spark, sf001_
                 spark.conf.unset(k)
             else:
                 spark.conf.set(k, v)
-        spark.catalog.clearCache()
     assert got == expected
     assert "BroadcastHashJoin" not in plan and "SortMergeJoin" in plan

@@ -12,7 +12,7 @@ from functools import partial
 
 import pytest
 
-from dailyflash.plans import jobs
+from dailyflash.plans import jobs, summaries
 from dailyflash.plans.reference_sql import available, reference_sql
 
 AS_OF = "2026-11-25 17:30:00"
@@ -49,6 +49,8 @@ JOBS = {
     "item_sales": partial(jobs.item_sales, as_of=AS_OF),
     "left_join_stock": partial(jobs.left_join_stock, as_of=AS_OF),
     "flash_report_item": partial(jobs.flash_report_item, as_of=AS_OF),
+    "flash_report_totals": partial(summaries.flash_report_totals, as_of=AS_OF),
+    "stock_cover": partial(summaries.stock_cover, as_of=AS_OF),
     "sort_report": partial(jobs.sort_report, as_of=AS_OF),
     "flash_report_history": partial(jobs.flash_report_history,
                                     window_dates=jobs.dates_between("2026-11-16", "2026-11-30")),
@@ -125,7 +127,8 @@ def test_report_keeps_reading_order(spark, sf001_dir, duck_sf001):
 
 def test_every_reference_sql_has_a_job():
     streamed_or_written = {"flash_report_stream", "stock_position_stream", "refresh_report"}
-    assert set(available()) == set(JOBS) | streamed_or_written
+    shared_steps = {name for name in available() if name.startswith("window_")} | {"order_details"}
+    assert set(available()) - shared_steps == set(JOBS) | streamed_or_written
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])

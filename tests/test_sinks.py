@@ -57,6 +57,18 @@ def test_failed_refresh_keeps_the_old_rows(spark, golden):
     assert rows(spark.table(table)) == rows(good)
 
 
+@pytest.mark.parametrize("storage", ["USING orc", "USING parquet PARTITIONED BY (business_date)"])
+def test_refresh_refuses_targets_it_cannot_replace_and_leaves_them_readable(spark, golden, storage):
+    table, report = fresh_table(), flash_report_item(golden, "2024-01-15 17:30:00")
+    columns = ", ".join(f"{name} {kind}" for name, kind in report.dtypes)
+    spark.sql(f"CREATE TABLE {table} ({columns}) {storage}")
+    report.write.insertInto(table) if "orc" in storage else None
+    before = rows(spark.table(table))
+    with pytest.raises(TargetSchemaError):
+        refresh_report(spark, report, table)
+    assert rows(spark.table(table)) == before
+
+
 def test_refresh_refuses_rows_of_another_shape(spark, golden):
     table = fresh_table()
     report = flash_report_item(golden, "2024-01-15 17:30:00")

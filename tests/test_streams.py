@@ -2,6 +2,7 @@
 
 import uuid
 
+import pytest
 from pyspark.sql import functions as F
 
 from dailyflash.operators.stock import stock_position
@@ -42,21 +43,40 @@ def test_report_stream_restarts_without_loss_or_double_counting(spark, tmp_path)
     write_part(spark, fixtures.UQ_ORDERS[:3], ORDER_SCHEMA, f"{base}/UQ")
     write_part(spark, fixtures.GU_ORDERS, ORDER_SCHEMA, f"{base}/GU")
 
-    start_report_stream(spark, static, order_streams(spark, base), AS_OF, table, checkpoint).awaitTermination()
+    start_report_stream(spark, lambda: static, order_streams(spark, base), AS_OF, table, checkpoint).awaitTermination()
     partial = fixtures.golden_sources(spark, uq_orders=fixtures.UQ_ORDERS[:3])
     assert rows(spark.table(table)) == rows(flash_report_item(partial, AS_OF))
 
     # The rest arrives later, including a repeated row that is late but inside the window.
     write_part(spark, fixtures.UQ_ORDERS[3:] + [late_copy], ORDER_SCHEMA, f"{base}/UQ")
-    start_report_stream(spark, static, order_streams(spark, base), AS_OF, table, checkpoint).awaitTermination()
+    start_report_stream(spark, lambda: static, order_streams(spark, base), AS_OF, table, checkpoint).awaitTermination()
     full = fixtures.golden_sources(spark, uq_orders=fixtures.UQ_ORDERS + [late_copy])
     assert rows(spark.table(table)) == rows(flash_report_item(full, AS_OF))
 
     # A restart with nothing new changes nothing.
-    start_report_stream(spark, static, order_streams(spark, base), AS_OF, table, checkpoint).awaitTermination()
+    start_report_stream(spark, lambda: static, order_streams(spark, base), AS_OF, table, checkpoint).awaitTermination()
     assert rows(spark.table(table)) == rows(flash_report_item(full, AS_OF))
 
 
+def test_report_stream_refuses_another_run_time_and_sees_late_static_files(spark, tmp_path):
+    base, checkpoint, table = str(tmp_path / "orders"), str(tmp_path / "ck"), f"live_{uuid.uuid4().hex[:8]}"
+    write_part(spark, fixtures.UQ_ORDERS, ORDER_SCHEMA, f"{base}/UQ")
+    write_part(spark, fixtures.GU_ORDERS[:1], ORDER_SCHEMA, f"{base}/GU")
+    static = {"now": fixtures.golden_sources(spark, gu_details=fixtures.GU_DETAILS[:1], gu_orders=fixtures.GU_ORDERS)}
+
+    def run(as_of):
+        start_report_stream(spark, lambda: static["now"], order_streams(spark, base), as_of, table, checkpoint).awaitTermination()
+
+    run(AS_OF)
+    with pytest.raises(ValueError, match="another checkpoint"):
+        run("2024-01-15 18:30:00")
+    # Order lines that arrive after the start count from the next micro-batch on; the run time is remembered.
+    static["now"] = fixtures.golden_sources(spark)
+    write_part(spark, fixtures.GU_ORDERS[1:], ORDER_SCHEMA, f"{base}/GU")
+    run(None)
+    assert rows(spark.table(table)) == rows(flash_report_item(fixtures.golden_sources(spark), AS_OF))
+
+
 def test_stock_stream_restarts_without_loss_or_double_counting(spark, tmp_path):
     folder, checkpoint, table = str(tmp_path / "stock"), str(tmp_path / "ck"), f"stock_{uuid.uuid4().hex[:8]}"
     golden = fixtures.golden_sources(spark)
