@@ -18,68 +18,68 @@ from pyspark.sql import functions as F
 WORD_BREAK = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 BASE_PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
-# Label, a keyword that every mention holds, and a pattern of the license's name in plain words.
+# Label, the names a license goes by in plain words, and a pattern of what may follow them.
 NAMES = (
-    ("mit", "mit", "mit"),
-    ("apache-2.0", "apache", "apache(?: software)?(?: license)?(?: version)? (?:v ?)?2(?: 0)?"),
-    ("apache-1.1", "apache", "apache(?: software)?(?: license)?(?: version)? (?:v ?)?1 1"),
-    ("apache", "apache", "apache(?: software)?"),
-    ("bsd-2-clause", "bsd", "(?:simplified bsd|bsd 2 clause|2 clause bsd|freebsd)"),
-    ("bsd-3-clause", "bsd", "(?:new bsd|revised bsd|modified bsd|bsd 3 clause|3 clause bsd)"),
-    ("bsd-4-clause", "bsd", "(?:original bsd|bsd 4 clause|4 clause bsd)"),
-    ("0bsd", "bsd", "(?:0bsd|zero clause bsd)"),
-    ("bsd", "bsd", "bsd"),
-    ("isc", "isc", "isc"),
-    ("gpl-2.0", "2", "(?:gnu )?(?:gpl|general public license)(?: version)? ?v?2(?: 0)?"),
-    ("gpl-3.0", "3", "(?:gnu )?(?:gpl|general public license)(?: version)? ?v?3(?: 0)?"),
-    ("gpl", "g", "(?:gnu )?(?:gpl|general public license)"),
-    ("lgpl-2.1", "2 1", "(?:gnu )?(?:lgpl|lesser general public license)(?: version)? ?v?2 1"),
-    ("lgpl-3.0", "3", "(?:gnu )?(?:lgpl|lesser general public license)(?: version)? ?v?3(?: 0)?"),
-    ("lgpl", "l", "(?:gnu )?(?:lgpl|(?:lesser|library) general public license)"),
-    ("agpl-3.0", "3", "(?:gnu )?(?:agpl|affero general public license)(?: version)? ?v?3(?: 0)?"),
-    ("agpl", "a", "(?:gnu )?(?:agpl|affero general public license)"),
-    ("gfdl", "g", "(?:gnu )?(?:gfdl|free documentation license)"),
-    ("mpl-1.1", "1 1", "(?:mpl|mozilla public license)(?: version)? ?v?1 1"),
-    ("mpl-2.0", "2 0", "(?:mpl|mozilla public license)(?: version)? ?v?2 0"),
-    ("epl-1.0", "1 0", "(?:epl|eclipse public license)(?: version)? ?v?1 0"),
-    ("epl-2.0", "2 0", "(?:epl|eclipse public license)(?: version)? ?v?2 0"),
-    ("cddl", "d", "(?:cddl|common development and distribution license)(?: version)?(?: 1 [01])?"),
-    ("eupl", "eu", "(?:eupl|european union public licen[cs]e)(?: version)?(?: ?v?1 [012])?"),
-    ("cc0-1.0", "c", "(?:cc0|cc zero|creative commons zero)(?: 1 0)?"),
-    ("cc-by-sa", "s", "(?:cc|creative commons) (?:by sa|attribution share ?alike)(?: [1-4] [05])?"),
-    ("cc-by-nc", "n", "(?:cc|creative commons) (?:by nc|attribution non ?commercial)(?: [1-4] [05])?"),
-    ("cc-by-nd", "n", "(?:cc|creative commons) (?:by nd|attribution no ?deriv(?:ative)?s)(?: [1-4] [05])?"),
-    ("cc-by-nc-sa", "n", "(?:cc|creative commons) (?:by nc sa|attribution non ?commercial share ?alike)(?: [1-4] [05])?"),
-    ("cc-by-nc-nd", "n", "(?:cc|creative commons) (?:by nc nd|attribution non ?commercial no ?deriv(?:ative)?s)(?: [1-4] [05])?"),
-    ("cc-by", "c", "(?:cc by|creative commons attribution)(?: [1-4] [05])?"),
-    ("unlicense", "unlicense", "unlicense"),
-    ("wtfpl", "wtf", "wtfpl"),
-    ("zlib", "zlib", "zlib(?: libpng)?"),
-    ("artistic-1.0", "artistic", "artistic(?: license)? 1 0"),
-    ("artistic-2.0", "artistic", "artistic(?: license)? 2 0"),
-    ("bsl-1.0", "boost", "boost(?: software)?(?: license)?(?: 1 0)?"),
-    ("busl-1.1", "business", "business source(?: license)?(?: 1 1)?"),
-    ("postgresql", "postgresql", "postgresql"),
-    ("psf-2.0", "python", "(?:psf|python software foundation|python)"),
-    ("php-3.01", "php", "php"),
-    ("ofl-1.1", "o", "(?:ofl|sil open font)(?: 1 1)?"),
-    ("ms-pl", "m", "(?:ms pl|microsoft public)"),
-    ("ms-rl", "m", "(?:ms rl|microsoft reciprocal)"),
-    ("ncsa", "ncsa", "(?:university of illinois )?ncsa"),
-    ("ecl-2.0", "e", "(?:ecl|educational community)(?: 2 0)?"),
-    ("afl-3.0", "a", "(?:afl|academic free)(?: 3 0)?"),
-    ("osl-3.0", "o", "(?:osl|open software)(?: 3 0)?"),
-    ("odbl-1.0", "o", "(?:odbl|open database)(?: 1 0)?"),
-    ("odc-by-1.0", "o", "(?:odc by|open data commons attribution)(?: 1 0)?"),
-    ("pddl-1.0", "p", "(?:pddl|public domain dedication and)(?: 1 0)?"),
-    ("openssl", "openssl", "openssl"),
-    ("vim", "vim", "vim"),
-    ("w3c", "w3c", "w3c(?: software)?"),
-    ("x11", "x11", "x11"),
-    ("zpl-2.1", "z", "(?:zpl|zope public)(?: 2 1)?"),
-    ("upl-1.0", "u", "(?:upl|universal permissive)(?: 1 0)?"),
-    ("sspl-1.0", "s", "(?:sspl|server side public)(?: 1 0)?"),
-    ("elastic-2.0", "elastic", "elastic(?: 2 0)?"),
+    ("mit", ("mit",), ""),
+    ("apache-2.0", ("apache",), "(?: software)?(?: license)?(?: version)? (?:v ?)?2(?: 0)?"),
+    ("apache-1.1", ("apache",), "(?: software)?(?: license)?(?: version)? (?:v ?)?1 1"),
+    ("apache", ("apache",), "(?: software)?"),
+    ("bsd-2-clause", ("simplified bsd", "bsd 2 clause", "2 clause bsd", "freebsd"), ""),
+    ("bsd-3-clause", ("new bsd", "revised bsd", "modified bsd", "bsd 3 clause", "3 clause bsd"), ""),
+    ("bsd-4-clause", ("original bsd", "bsd 4 clause", "4 clause bsd"), ""),
+    ("0bsd", ("0bsd", "zero clause bsd"), ""),
+    ("bsd", ("bsd",), ""),
+    ("isc", ("isc",), ""),
+    ("gpl-2.0", ("gpl", "general public license"), "(?: version)? ?v?2(?: 0)?"),
+    ("gpl-3.0", ("gpl", "general public license"), "(?: version)? ?v?3(?: 0)?"),
+    ("gpl", ("gpl", "general public license"), ""),
+    ("lgpl-2.1", ("lgpl", "lesser general public license"), "(?: version)? ?v?2 1"),
+    ("lgpl-3.0", ("lgpl", "lesser general public license"), "(?: version)? ?v?3(?: 0)?"),
+    ("lgpl", ("lgpl", "lesser general public license", "library general public license"), ""),
+    ("agpl-3.0", ("agpl", "affero general public license"), "(?: version)? ?v?3(?: 0)?"),
+    ("agpl", ("agpl", "affero general public license"), ""),
+    ("gfdl", ("gfdl", "free documentation license"), ""),
+    ("mpl-1.1", ("mpl", "mozilla public license"), "(?: version)? ?v?1 1"),
+    ("mpl-2.0", ("mpl", "mozilla public license"), "(?: version)? ?v?2 0"),
+    ("epl-1.0", ("epl", "eclipse public license"), "(?: version)? ?v?1 0"),
+    ("epl-2.0", ("epl", "eclipse public license"), "(?: version)? ?v?2 0"),
+    ("cddl", ("cddl", "common development and distribution license"), "(?: version)?(?: 1 [01])?"),
+    ("eupl", ("eupl", "european union public licence"), "(?: version)?(?: ?v?1 [012])?"),
+    ("cc0-1.0", ("cc0", "cc zero", "creative commons zero"), "(?: 1 0)?"),
+    ("cc-by-sa", ("cc by sa", "creative commons attribution sharealike", "creative commons attribution share alike"), "(?: [1-4] [05])?"),
+    ("cc-by-nc", ("cc by nc", "creative commons attribution noncommercial", "creative commons attribution non commercial"), "(?: [1-4] [05])?"),
+    ("cc-by-nd", ("cc by nd", "creative commons attribution noderivs", "creative commons attribution noderivatives"), "(?: [1-4] [05])?"),
+    ("cc-by-nc-sa", ("cc by nc sa", "creative commons attribution noncommercial sharealike"), "(?: [1-4] [05])?"),
+    ("cc-by-nc-nd", ("cc by nc nd", "creative commons attribution noncommercial noderivs"), "(?: [1-4] [05])?"),
+    ("cc-by", ("cc by", "creative commons attribution"), "(?: [1-4] [05])?"),
+    ("unlicense", ("unlicense",), ""),
+    ("wtfpl", ("wtfpl",), ""),
+    ("zlib", ("zlib",), "(?: libpng)?"),
+    ("artistic-1.0", ("artistic",), "(?: license)? 1 0"),
+    ("artistic-2.0", ("artistic",), "(?: license)? 2 0"),
+    ("bsl-1.0", ("boost",), "(?: software)?(?: license)?(?: 1 0)?"),
+    ("busl-1.1", ("business source",), "(?: license)?(?: 1 1)?"),
+    ("postgresql", ("postgresql",), ""),
+    ("psf-2.0", ("psf", "python software foundation", "python"), ""),
+    ("php-3.01", ("php",), ""),
+    ("ofl-1.1", ("ofl", "sil open font"), "(?: 1 1)?"),
+    ("ms-pl", ("ms pl", "microsoft public"), ""),
+    ("ms-rl", ("ms rl", "microsoft reciprocal"), ""),
+    ("ncsa", ("ncsa",), ""),
+    ("ecl-2.0", ("ecl", "educational community"), "(?: 2 0)?"),
+    ("afl-3.0", ("afl", "academic free"), "(?: 3 0)?"),
+    ("osl-3.0", ("osl", "open software"), "(?: 3 0)?"),
+    ("odbl-1.0", ("odbl", "open database"), "(?: 1 0)?"),
+    ("odc-by-1.0", ("odc by", "open data commons attribution"), "(?: 1 0)?"),
+    ("pddl-1.0", ("pddl", "public domain dedication and"), "(?: 1 0)?"),
+    ("openssl", ("openssl",), ""),
+    ("vim", ("vim",), ""),
+    ("w3c", ("w3c",), "(?: software)?"),
+    ("x11", ("x11",), ""),
+    ("zpl-2.1", ("zpl", "zope public"), "(?: 2 1)?"),
+    ("upl-1.0", ("upl", "universal permissive"), "(?: 1 0)?"),
+    ("sspl-1.0", ("sspl", "server side public"), "(?: 1 0)?"),
+    ("elastic-2.0", ("elastic",), "(?: 2 0)?"),
 )
 # How a name is used, from the surest sign to the weakest: priority, score, text before and after the name.
 USES = (
@@ -109,9 +109,10 @@ ANCHORS = ("licen", "copyright", "permission", "redistribution", "free software"
 
 def signature_rules() -> list[tuple[str, int, float, str, str]]:
     """All rules as (label, priority, score, keyword, pattern)."""
-    named = [(label, priority, score, keyword, before + name + after) for priority, score, before, after in USES for label, keyword, name in NAMES]
+    names = [(label, name, name + after) for label, names, after in NAMES for name in names]
+    named = [(label, priority, score, name, before + pattern + after) for priority, score, before, after in USES for label, name, pattern in names]
     # Names that say "license" themselves need no more around them.
-    alone = [(label, 2, 0.8, keyword, name) for label, keyword, name in NAMES if "public licen" in name]
+    alone = [(label, 2, 0.8, name, pattern) for label, name, pattern in names if "licen" in name]
     return [*named, *alone, *SENTENCES]
 
 
@@ -129,17 +130,18 @@ def spaces(text: F.Column) -> F.Column:
 def places(words: F.Column, pattern: F.Column) -> F.Column:
     """Where a pattern matches whole plain words: an array of (first, last) word numbers, from 0."""
     whole = F.concat(F.lit("(?<![^ ])(?:"), pattern, F.lit(")(?![^ ])"))
-    between, found = F.transform(F.split(words, whole, -1), spaces), F.transform(F.regexp_extract_all(words, whole, F.lit(0)), spaces)
-    steps = F.arrays_zip(F.slice(between, F.lit(1), F.size(found)).alias("before"), found.alias("own"))
     kind = "array<struct<first:bigint,last:bigint>>"
 
     def add(seen: F.Column, step: F.Column) -> F.Column:
-        first = seen["at"] + step["before"]
-        own = F.struct(first.cast("long").alias("first"), (first + step["own"]).cast("long").alias("last"))
-        return F.struct((first + step["own"]).cast("long").alias("at"), F.concat(seen["found"], F.array(own)).alias("found"))
+        first = seen["at"] + spaces(step["before"])
+        last = first + spaces(step["own"])
+        own = F.struct(first.cast("long").alias("first"), last.cast("long").alias("last"))
+        return F.struct(last.cast("long").alias("at"), F.concat(seen["found"], F.array(own)).alias("found"))
 
+    # What stands before each match, and the match itself; the text after the last match is left over.
     start = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast(kind).alias("found"))
-    return F.aggregate(F.arrays_zip(steps["before"].alias("before"), steps["own"].alias("own")), start, add, lambda seen: seen["found"])
+    steps = F.arrays_zip(F.split(words, whole, -1).alias("before"), F.regexp_extract_all(words, whole, F.lit(0)).alias("own"))
+    return F.aggregate(F.filter(steps, lambda step: step["own"].isNotNull()), start, add, lambda seen: seen["found"])
 
 
 def holds_any(words: F.Column, keywords) -> F.Column:
