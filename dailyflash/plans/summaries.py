@@ -1,4 +1,4 @@
-"""Summaries built on the report: management totals, and how long the stock lasts."""
+"""Summaries built on the report: management totals, how long the stock lasts, and an audit."""
 
 from __future__ import annotations
 
@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 
 from ..functions.clock import DAY, parse_wall_time, window_closing_on, window_for_run
 from ..functions.measures import null_to_zero
-from ..operators.bookings import live_bookings, sold_booking_lines
-from ..operators.orders import all_orders, eligible_orders
+from ..operators.bookings import booked_units, eligible_booking_lines, live_bookings, sold_booking_lines
+from ..operators.orders import all_order_details, all_orders, eligible_orders
 from ..operators.sizing import stored
 from ..operators.stock import stock_position
 from ..rules import DEFAULT_RULES, ReportRules
 from ..sources.tables import read_sources
-from .report import build_for_run
+from .report import ReportBuild, build_for_run
 
 TOTAL_KEYS = ("business_date", "region_code", "brand_code", "g_department_code")
 COVER_DAYS = 7
@@ -66,3 +66,27 @@ def stock_cover(spark: SparkSession, source_dir: str, as_of: dt.datetime | str |
     counted = counted.toDF("l3_item_code", "window_units", "recent_units", "remaining_stock")
     left, rate = F.col("remaining_stock"), F.col("recent_units")
     return counted.withColumn("days_left", F.when(left <= 0, F.lit(0.0)).when(rate > 0, COVER_DAYS * left / rate))
+
+
+def reconcile_report(spark: SparkSession, source_dir: str, rules: ReportRules = DEFAULT_RULES) -> DataFrame:
+    """Per feed and window, what the report counts beside the same orders' lines and bookings counted once.
+
+    The two sides differ where order rows or allocations repeat, since the report
+    counts those again.
+    """
+    sources = read_sources(spark, source_dir)
+    build = ReportBuild(sources, None, rules)
+    window = ["feed", "window_date"]
+    priced = all_order_details(sources).groupBy("feed", "order_no").agg(
+        F.sum("applied_detail_retail_price_tax_excluded").alias("price"), F.count("*").alias("lines"))
+    orders = build.multiplicity.join(priced, ["feed", "order_no"], "left").groupBy(*window).agg(
+        F.count("*").alias("order_count"), F.count_if(F.col("lines").isNull()).alias("orders_without_lines"), F.sum("price").alias("line_sales"))
+    reported = build.lines.groupBy(*window).agg(F.sum(F.col("price") * F.col("copies")).alias("report_sales"))
+    booked = booked_units(eligible_booking_lines(build.bookings, sources.booking_detail, rules), rules)
+    booked = booked.groupBy(*window).agg(F.sum("units").alias("booked_units"))
+    units = build.sales.groupBy(*window).agg(F.sum("item_quantity").alias("report_units"))
+    joined = orders.join(reported, window, "left").join(booked, window, "left").join(units, window, "left")
+    whole = lambda name, kind: F.coalesce(F.col(name), F.lit(0)).cast(kind).alias(name)
+    return joined.select(
+        *window, "order_count", "orders_without_lines", whole("line_sales", "decimal(28,4)"), whole("report_sales", "decimal(28,4)"),
+        whole("booked_units", "bigint"), whole("report_units", "bigint"))

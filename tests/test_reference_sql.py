@@ -50,6 +50,7 @@ JOBS = {
     "left_join_stock": partial(jobs.left_join_stock, as_of=AS_OF),
     "flash_report_item": partial(jobs.flash_report_item, as_of=AS_OF),
     "flash_report_totals": partial(summaries.flash_report_totals, as_of=AS_OF),
+    "reconcile_report": summaries.reconcile_report,
     "stock_cover": partial(summaries.stock_cover, as_of=AS_OF),
     "sort_report": partial(jobs.sort_report, as_of=AS_OF),
     "flash_report_history": partial(jobs.flash_report_history,
