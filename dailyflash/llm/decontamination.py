@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .words import mix, slices, stored, word_hashes
+from .words import first_bits, has_first_bits, mix, slices, stored, word_hashes
 
 # Bits of the filter that documents are sifted with: 2 MB, whatever the size of the benchmark.
 FILTER_BITS = 24
@@ -36,8 +36,8 @@ class Tiling:
 def seeds(table: DataFrame, key: str, words: int, known: np.ndarray | None = None) -> DataFrame:
     """Hash and place of every run of ``words`` words, as (key, at, seed, n_words).
 
-    A text with fewer words is one run. ``known`` is a bit for each value of the
-    hash's first bits; runs without theirs are left out.
+    A text with fewer words is one run. Runs that the filter
+    ``known`` rules out are left out.
     """
     def roll(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -54,8 +54,7 @@ def seeds(table: DataFrame, key: str, words: int, known: np.ndarray | None = Non
                 rolled = mix(rolled)
                 keep = (place <= counts[owner] - words) | (place == 0)
                 if known is not None:
-                    bit = rolled >> np.uint64(64 - FILTER_BITS)
-                    keep &= (known[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+                    keep &= has_first_bits(rolled, known, FILTER_BITS)
                 keep = np.flatnonzero(keep)
                 columns = [batch.column(0).slice(first, last - first).take(pa.array(owner[keep])), place[keep], rolled[keep].view(np.int64), counts[owner[keep]]]
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], [key, "at", "seed", "n_words"])
@@ -105,13 +104,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, tiling: Tiling = Tiling())
     nothing. Repeated rows give one row. Without rows the result is empty.
     """
     items = stored(seeds(benchmark.where("item_id is not null"), "item_id", tiling.words).distinct(), "benchmark-seeds")
-    # The filter has a fixed size; each of its bytes is set where hashes of the benchmark begin with its number.
-    top = F.shiftrightunsigned("seed", 64 - FILTER_BITS)
-    filled = items.groupBy(F.shiftright(top, 3).alias("byte")).agg(F.bit_or(F.expr(f"shiftleft(1, cast(shiftrightunsigned(seed, {64 - FILTER_BITS}) & 7 as int))")).alias("bits"))
-    known = np.zeros(1 << FILTER_BITS - 3, np.uint8)
-    filled = filled.toPandas()
-    known[filled["byte"].to_numpy(np.int64)] = filled["bits"].to_numpy(np.uint8)
-
+    known = first_bits(items, "seed", FILTER_BITS)
     found = seeds(docs.where("doc_id is not null"), "doc_id", tiling.words, known)
     pairs = (
         found.join(items.withColumnsRenamed({"at": "item_at", "n_words": "item_words"}), "seed")

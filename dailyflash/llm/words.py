@@ -12,15 +12,17 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dailyflash.session import fresh_folder
+from dailyflash.operators.sizing import stored
+
+__all__ = ["first_bits", "has_first_bits", "in_fold", "mix", "segment_sums", "shingle_sets", "slices", "stored", "text_bytes", "word_hashes"]
 
 _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
 # Texts are hashed in slices of about this many bytes, so that memory stays bounded.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 SLICE_ROWS = 1 << 16
 
 _LOW_48 = np.uint64((1 << 48) - 1)
@@ -124,12 +126,20 @@ def segment_sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return sums[offsets[1:]] - sums[offsets[:-1]]
 
 
-def stored(df: DataFrame, purpose: str) -> DataFrame:
-    """``df`` written once to a new shared folder and read back, so that later steps do not repeat the work."""
-    spark: SparkSession = df.sparkSession
-    folder = fresh_folder(spark, purpose)
-    df.write.parquet(folder)
-    return spark.read.schema(df.schema).parquet(folder)
+def first_bits(hashes: DataFrame, column: str, bits: int) -> np.ndarray:
+    """A filter of ``2 ** bits`` bits, set where one of the hashes in ``column`` begins with the bit's number."""
+    top = F.shiftrightunsigned(column, 64 - bits)
+    bit = F.expr(f"shiftleft(1, cast(shiftrightunsigned({column}, {64 - bits}) & 7 as int))")
+    filled = hashes.groupBy(F.shiftright(top, 3).alias("byte")).agg(F.bit_or(bit).cast("int").alias("bits")).toArrow()
+    known = np.zeros(1 << bits - 3, np.uint8)
+    known[filled["byte"].to_numpy()] = filled["bits"].to_numpy()
+    return known
+
+
+def has_first_bits(hashes: np.ndarray, known: np.ndarray, bits: int) -> np.ndarray:
+    """Which hashes may be among those the filter ``known`` was made from; none that is among them is missed."""
+    bit = hashes >> np.uint64(64 - bits)
+    return (known[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
 
 
 def in_fold(key: str, folds: int, fold: int) -> F.Column:
