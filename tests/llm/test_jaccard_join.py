@@ -60,7 +60,9 @@ def test_repeated_rows_missing_ids_and_no_rows(spark):
     assert jaccard_groups(spark.createDataFrame([], schema)).collect() == []
 
 
-def test_components_of_paths_stars_and_pairs(spark):
+@pytest.mark.parametrize("few", [0, 50, 1000])
+def test_components_of_paths_stars_and_pairs(spark, monkeypatch, few):
+    monkeypatch.setattr("dailyflash.llm.components.FEW_EDGES", few)
     links = [(k, k + 1) for k in range(1, 60)] + [(100, k) for k in range(101, 160)] + [(200, 201), (201, 200), (300, 300)]
     got = {r.node: r.component for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
     assert set(got) == {*range(1, 61), *range(100, 160), 200, 201}
