@@ -35,6 +35,8 @@ TOKENIZER = "byte_bpe_50k"
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END_OF_TEXT = "<|endoftext|>"
 SEPARATOR = 0
+# Texts whose pieces are held in memory at once.
+BATCH = 500
 
 
 @dataclass(frozen=True)
@@ -73,7 +75,7 @@ def tokenized_pieces(docs: DataFrame, size: int, tokenizer_dir: str | None = Non
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding, seen = _encoding(tokenizer_dir), Counter()
         block = TaskContext.get().partitionId()
-        for batch in batches:
+        for batch in (part.slice(first, BATCH) for part in batches for first in range(0, len(part), BATCH)):
             rows = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 ids = np.append(encoding.encode_to_numpy(text.as_py() or "", allowed_special="all"), SEPARATOR).astype("<u4")
