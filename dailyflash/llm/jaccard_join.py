@@ -185,7 +185,7 @@ def candidate_links(nodes: DataFrame, likeness: Likeness) -> DataFrame:
 
     sifted = nodes.select("node", "n_shingles", "sketch", "parts").mapInArrow(sift, "node long, n_shingles long, sketch binary, part long")
     large = stored(shared.where(F.col("many") > BLOCK_DOCUMENTS).select("part", F.ceil(F.col("many") / BLOCK_DOCUMENTS).cast("int").alias("blocks")), "large-parts")
-    tasks = int(shared.agg(F.sum(F.when(F.col("many") <= BLOCK_DOCUMENTS, F.col("many")))).first()[0] or 0) // 50_000 + 1
+    tasks = int(shared.agg(F.sum(F.when(F.col("many") <= BLOCK_DOCUMENTS, F.col("many")))).first()[0] or 0) // 20_000 + 1
     sized = sifted.join(large, "part", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
     return dealt(sized, "part", tasks).groupBy("task", "block", "other").applyInArrow(link, "a long, b long")
 
@@ -266,7 +266,7 @@ def jaccard_groups(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFram
     sizes = clusters.join(nodes.select("node", "n_shingles"), "node").groupBy("cluster").agg(F.sum("n_shingles").alias("shingles"), F.count("*").alias("many"))
     blocks = F.greatest(F.ceil(F.col("shingles") / BLOCK_SHINGLES), F.ceil(F.col("many") / BLOCK_DOCUMENTS)).cast("int")
     sizes = stored(sizes.select("cluster", "shingles", blocks.alias("blocks")), "clusters")
-    tasks = int(sizes.where("blocks = 1").agg(F.sum("shingles")).first()[0] or 0) // (BLOCK_SHINGLES // 8) + 1
+    tasks = int(sizes.where("blocks = 1").agg(F.sum("shingles")).first()[0] or 0) // (BLOCK_SHINGLES // 32) + 1
     placed = dealt(clusters.join(sizes.drop("shingles"), "cluster"), "cluster", tasks)
     texts = docs.select(F.col("doc_id").cast("long").alias("node"), F.col("text").cast("string").alias("text"))
     groups = components(linked_nodes(texts.join(placed, "node"), likeness))
