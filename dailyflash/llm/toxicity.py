@@ -1,13 +1,15 @@
 """Score texts for toxicity with a subsequence string kernel.
 
-Two words are alike in this kernel when they share four characters in order, also
-with others between them; every gap lowers the share. Inserted characters and
-unseen endings of an insult therefore cost little. A support vector machine over
-the kernel is trained on words of labelled texts, in the space that a set of
-landmark words spans (the Nyström method). Its decision is a weighted sum of
-kernel values with the landmarks, which folds into one weight for each subsequence,
-so that whole texts are scored with table look-ups. The most toxic
-word decides on a text.
+Two phrases are alike in this kernel when they share four characters in order, also
+with up to two others between each of them; every gap lowers the share. Inserted
+characters and unseen endings of an insult therefore cost little. Letters that stand
+alone in a row ("i d i o t") are read as one word, and subsequences reach over the
+white space within phrases of up to three words. A support vector machine over the
+kernel is trained on words of labelled texts, and on phrases of those toxic texts that
+no single word gives away, in the space that a set of landmarks spans (the Nyström
+method). Its decision is a weighted sum of kernel values with the landmarks, which
+folds into one weight for each subsequence, so that whole texts are scored with table
+look-ups. The most toxic word or phrase decides on a text.
 """
 
 from __future__ import annotations
@@ -15,18 +17,22 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .words import in_fold, slices
+from .words import in_fold, slices, stored
 
 # Distances between the four characters, and what each character passed over leaves of a share.
-STEPS = ((1, 1, 1), (2, 1, 1), (1, 2, 1), (1, 1, 2), (2, 2, 2))
+STEPS = tuple(product((1, 2, 3), repeat=3))
 GAP = 0.7
-SHARES = tuple(GAP ** (sum(steps) - 3) for steps in STEPS)
+# Most words of a phrase.
+PHRASE = 3
+# Texts are scored in steps of about this many bytes, which stay in a processor's cache.
+STEP_BYTES = 1 << 17
 # Subsequences are told apart by a hash of this many bits.
 TABLE_BITS = 20
 # Characters as 6-bit codes: 0 white space, 1-26 letters, 27 digits, 28 and above the bytes of other letters.
@@ -40,6 +46,9 @@ _CODE[128:192] = 29 + np.arange(64) % 32
 _CODE[192:] = 61 + np.arange(64) % 3
 
 _SPACES = str.maketrans("\t\n\v\f\r", "     ")
+_MARKS = r"[\x00-\x08\x0E-\x1F\x21-\x2F\x3A-\x60\x7B-\x7F]+"
+# The white space between two letters that stand alone.
+_BETWEEN_LETTERS = r"(?<![^ ][^ ])(?<=[^ ]) (?=[^ ](?: |$))"
 
 
 @dataclass(frozen=True)
@@ -54,87 +63,137 @@ class Training:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Weight of each subsequence, the machine's offset, and the curve from decision to probability."""
+    """Weight of each subsequence, the machine's offset, and the curve from decision to probability.
+
+    Phrases of several words have a machine of their own, if any are known to insult.
+    """
 
     weights: np.ndarray
     offset: float = 0.0
+    phrases: ToxicityModel | None = None
     slope: float = 1.0
     base: float = -3.0
 
 
-def subsequences(texts: list[str]) -> tuple[list[np.ndarray], list[np.ndarray], np.ndarray, np.ndarray, np.ndarray]:
-    """Subsequences within the words of all texts; the white space around a word belongs to it.
+def characters(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Codes of all texts in a row, with one white space before each word and one at the end, and where each text's words begin.
 
-    Gives for each step pattern the places where a subsequence begins and its hash,
-    then the start and end of each word among the places, and where each text's words begin.
+    Letters that stand alone in a row make one word.
     """
     joined = np.frombuffer(("\n" + "\n".join(texts) + "\n").encode(), np.uint8)
     code = _CODE[joined]
     kept = code != _SKIPPED
     begins = np.r_[0, np.cumsum(kept)][np.r_[0, np.cumsum([len(t.encode()) + 1 for t in texts], dtype=np.int64)]]
-    code = code[kept]
-    space, n = code == 0, len(code)
-    edges = np.flatnonzero(space[1:] != space[:-1])
-    clear, within = np.ones(n, bool), {}
-    for span in range(3, max(map(sum, STEPS)) + 2):
-        # No white space between the first and the last character; it may be either of them.
-        clear = within[span] = clear[:max(0, n - span + 1)] & ~space[span - 2:n - 1]
-    places, found = [], []
-    for one, two, three in STEPS:
-        at = np.flatnonzero(within[one + two + three + 1])
-        whole = code[at] << 18 | code[at + one] << 12 | code[at + one + two] << 6 | code[at + one + two + three]
-        places.append(at)
-        found.append((whole.astype(np.uint32) * np.uint32(0x9E3779B1)) >> np.uint32(32 - TABLE_BITS))
-    starts, ends = edges[::2], edges[1::2] + 1
-    return places, found, starts, ends, np.searchsorted(starts, begins)
+    code, letters = code[kept], np.r_[0, np.cumsum((joined[kept] & 0xC0) != 0x80)]
+    space = code == 0
+    edges = np.flatnonzero(space[1:] != space[:-1]) + 1
+    starts, ends = edges[::2], edges[1::2]
+    text, alone = np.searchsorted(begins, starts), letters[ends] - letters[starts] == 1
+    fresh = np.ones(len(starts), bool)
+    fresh[1:] = ~(alone[1:] & alone[:-1] & (text[1:] == text[:-1]))
+    wanted = ~space
+    wanted[starts[fresh] - 1] = wanted[-1] = True
+    return code[wanted], np.searchsorted(text[fresh], np.arange(1, len(texts) + 2))
+
+
+def subsequences(code: np.ndarray) -> Iterator[tuple[int, float, np.ndarray]]:
+    """Of each step pattern its length, its share, and the hash of the subsequence that begins at each place."""
+    # The hash of four codes is the sum of one part for each of them.
+    one, two, three, four = (code.astype(np.uint32) * np.uint32((0x9E3779B1 << shift) & 0xFFFFFFFF) for shift in (18, 12, 6, 0))
+    for a, b, c in STEPS:
+        most = len(code) - a - b - c
+        if most > 0:
+            whole = one[:most] + two[a:a + most]
+            whole += three[a + b:a + b + most]
+            whole += four[a + b + c:]
+            whole >>= np.uint32(32 - TABLE_BITS)
+            yield a + b + c, GAP ** (a + b + c - 3), whole
+
+
+# Squared length of the feature vector of so many bytes, as if no subsequence occurred twice; from 7 on it grows evenly.
+_SIZES = np.array([sum(GAP ** (2 * sum(steps) - 6) * max(letters + 2 - sum(steps), 0) for steps in STEPS) for letters in range(9)])
 
 
 def _scale(letters: np.ndarray) -> np.ndarray:
-    """Length of the feature vector of a word of so many bytes, as if no subsequence occurred twice."""
-    size = sum(share ** 2 * np.maximum(letters + 2 - sum(steps), 0) for steps, share in zip(STEPS, SHARES))
-    return np.sqrt(np.maximum(size, 1))
+    """Length of the feature vector of a word or phrase of so many bytes."""
+    return np.sqrt(np.maximum(_SIZES[np.minimum(letters, 8)] + (_SIZES[8] - _SIZES[7]) * np.maximum(letters - 8, 0), 1))
+
+
+def phrase_decisions(texts: list[str], weights: np.ndarray, most_words: int = PHRASE) -> tuple[np.ndarray, np.ndarray]:
+    """Weighted kernel sums of the phrases of one to ``most_words`` words from every word on, and where each text's words begin.
+
+    A phrase that would reach beyond its text has minus infinity.
+    """
+    code, at = characters(texts)
+    spaces = np.flatnonzero(code == 0)
+    count, passed = len(spaces) - 1, np.cumsum(code == 0, dtype=np.int32)
+    decisions = np.full((most_words, count), -np.inf)
+    if not count:
+        return decisions, at
+    by_length: dict[int, np.ndarray] = {}
+    for length, share, own in subsequences(code):
+        values = weights.take(own.view(np.int32), mode="clip")
+        values *= np.float32(share)
+        by_length[length] = by_length[length] + values if length in by_length else values
+    # Sums by the number of white spaces between first and last character; either of these may be one itself.
+    sums = np.zeros((most_words, len(code)))
+    for length, values in by_length.items():
+        inner = passed[length - 1:-1] - passed[:-length]
+        for over in range(most_words):
+            sums[over, :len(values)] += values * (inner == over)
+    sums = np.add.reduceat(sums, spaces[:-1], axis=1)
+    text = np.repeat(np.arange(len(texts)), np.diff(at))
+    for more in range(min(most_words, count)):
+        most = count - more
+        total = sum(sums[over, k:k + most] for over in range(more + 1) for k in range(more - over + 1))
+        total = total / _scale(spaces[more + 1:] - spaces[:most] - 1)
+        decisions[more, :most] = np.where(text[more:] == text[:most], total, -np.inf)
+    return decisions, at
 
 
 def word_decisions(texts: list[str], weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Weighted kernel sum of every word, and where each text's words begin."""
-    places, found, starts, ends, at = subsequences(texts)
-    sums = np.zeros(int(ends[-1]) + 2 if len(ends) else 1)
-    for share, where, own in zip(SHARES, places, found):
-        sums[where + 1] += share * weights[own]
-    np.cumsum(sums, out=sums)
-    return (sums[ends] - sums[starts]) / _scale(ends - starts - 1), at
+    decisions, at = phrase_decisions(texts, weights, 1)
+    return decisions[0], at
+
+
+def _features(phrases: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Phrase, hash and share of every subsequence, phrase by phrase, and the scale of each phrase."""
+    code, at = characters(phrases)
+    spaces = np.flatnonzero(code == 0)
+    owner = np.r_[np.repeat(np.arange(len(phrases)), np.diff(at)), len(phrases)][np.cumsum(code == 0) - 1]
+    found = []
+    for length, share, own in subsequences(code):
+        inside = np.flatnonzero(owner[:-length] == owner[length - 1:-1])
+        found.append((owner[inside], own[inside], np.full(len(inside), share, np.float32)))
+    phrase, own, share = (np.concatenate(part) for part in zip(*found)) if found else (np.zeros(0, np.int64),) * 3
+    order = np.argsort(phrase, kind="stable")
+    return phrase[order], own[order], share[order], _scale(np.maximum(spaces[at[1:]] - spaces[at[:-1]] - 1, 0))
 
 
 def folded(landmarks: list[str], shares: np.ndarray) -> np.ndarray:
     """Weight of each subsequence in the weighted sum of kernels with the landmarks."""
-    weights = np.zeros(1 << TABLE_BITS)
-    for landmark, amount in zip(landmarks, shares / _scale(np.array([len(word.encode()) for word in landmarks]))):
-        for share, own in zip(SHARES, subsequences([landmark])[1]):
-            np.add.at(weights, own, amount * share)
-    return weights.astype(np.float32)
+    phrase, own, share, scale = _features(landmarks)
+    return np.bincount(own, share * (shares / scale)[phrase], 1 << TABLE_BITS).astype(np.float32)
 
 
 def kernel(words: list[str], landmarks: list[str]) -> np.ndarray:
-    """Kernel values of words with landmarks."""
-    places, found, starts, _, _ = subsequences(landmarks)
-    used = np.unique(np.concatenate(found))
-    table = np.zeros((len(used) + 1, len(landmarks)), np.float32)
-    for share, where, own in zip(SHARES, places, found):
-        np.add.at(table, (np.searchsorted(used, own), np.searchsorted(starts, where, "right") - 1), share)
-    table /= _scale(np.array([len(word.encode()) for word in landmarks]))
-    known = np.full(1 << TABLE_BITS, len(used))
-    known[used] = np.arange(len(used))
+    """Kernel values of words or phrases with landmarks."""
     values = np.zeros((len(words), len(landmarks)), np.float32)
-    for first in range(0, len(words), 500):
-        part = words[first:first + 500]
-        places, found, starts, ends, _ = subsequences(part)
-        for share, where, own in zip(SHARES, places, found):
+    parts = [(first, _features(words[first:first + 2000])) for first in range(0, len(words), 2000)]
+    # A few landmarks at a time, so that the table of their subsequences stays small.
+    for left in range(0, len(landmarks), 100):
+        phrase, own, share, scale = _features(landmarks[left:left + 100])
+        used, row = np.unique(own, return_inverse=True)
+        table = np.bincount(row * len(scale) + phrase, share / scale[phrase], len(used) * len(scale)).reshape(len(used), len(scale)).astype(np.float32)
+        known = np.full(1 << TABLE_BITS, -1, np.int32)
+        known[used] = np.arange(len(used))
+        for first, (phrase, own, share, scale) in parts:
             rows = known[own]
-            where, rows = where[rows < len(used)], rows[rows < len(used)]
-            word, begins = np.unique(np.searchsorted(starts, where, "right") - 1, return_index=True)
-            if len(word):
-                values[first + word] += share * np.add.reduceat(table[rows], begins)
-        values[first:first + len(part)] /= _scale(ends - starts - 1)[:, None]
+            hit = np.flatnonzero(rows >= 0)
+            if len(hit):
+                word, begins = np.unique(phrase[hit], return_index=True)
+                values[first + word, left:left + 100] = np.add.reduceat(table[rows[hit]] * share[hit, None], begins) / scale[word, None]
     return values
 
 
@@ -167,20 +226,10 @@ def train(docs: DataFrame, labels: DataFrame, training: Training = Training()) -
     if len(shares) < 2:
         return ToxicityModel(np.zeros(1 << TABLE_BITS, np.float32), base=6.0 if 1 in shares else -6.0)
     # The chosen rows are bounded by the training's limits, so they fit a broadcast.
-    sample = docs.select("doc_id", F.col("text").cast("string").alias("text")).join(F.broadcast(chosen[0].union(chosen[1])), "doc_id")
-
-    # A word counts once for each word it follows, so copies of a text add nothing.
-    spaced = F.split(F.lower("text"), r"[\x09-\x0D\x20]+")
-    bare = F.transform(spaced, lambda word: F.regexp_replace(word, r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+", ""))
-    follows = F.transform("words", lambda word, at: F.struct(word.alias("word"), F.xxhash64(F.get("words", at - 1)).alias("before")))
-    places = sample.select("toxic", bare.alias("words")).select("toxic", F.inline(follows))
-    counts = places.where("length(word) between 3 and 30").groupBy("word", "before", "toxic").agg(F.lit(1).alias("one")).groupBy("word").agg(
-        F.count_if(F.col("toxic") == 1).alias("toxic"), F.count_if(F.col("toxic") == 0).alias("clean"))
+    sample = stored(docs.select("doc_id", F.col("text").cast("string").alias("text")).join(F.broadcast(chosen[0].union(chosen[1])), "doc_id"), "toxicity-sample")
     taken = [min(shares[1], training.toxic_texts), min(shares[0], training.clean_texts)]
-    # How much more often the word stands in toxic texts than its share of all texts explains.
     usual = taken[0] / sum(taken)
-    excess = (F.col("toxic") - (F.col("toxic") + F.col("clean")) * usual) / F.sqrt(F.col("toxic") + F.col("clean"))
-    counts = counts.withColumn("excess", excess)
+    counts = _phrase_counts(sample, 1, usual).where("length(word) between 3 and 30")
     half = training.words // 2
     top = counts.orderBy(F.desc("excess"), "word").limit(half).toPandas()
     rest = counts.where("clean > 0").orderBy(F.xxhash64("word"), "word").limit(half).toPandas()
@@ -194,6 +243,10 @@ def train(docs: DataFrame, labels: DataFrame, training: Training = Training()) -
     up, down = weight * share, weight * (1 - share)
     some = training.landmarks // 3
     landmarks = list(dict.fromkeys([*top["word"][:some], *rest["word"][:some]]))
+    # Clear insults are also learned with characters put in between.
+    clear = [k for k in np.flatnonzero(share > 0.9)[:some] if toxic[k] >= 5 and len(words[k]) >= 5]
+    disguised = [form for w in (words[k] for k in clear) for form in (w[:2] + "00" + w[2:], w[:len(w) // 2] + "00" + w[len(w) // 2:], w[:2] + "0" + w[2:-1] + "0" + w[-1:])]
+    words, up, down = [*words, *disguised], np.r_[up, np.repeat(up[clear], 3)], np.r_[down, np.zeros(len(disguised))]
     model = _fitted(words, up, down, landmarks)
     seen = _decided(sample, model)
     # Harmless words that the first machine takes for insults are learned in a second round.
@@ -203,12 +256,49 @@ def train(docs: DataFrame, labels: DataFrame, training: Training = Training()) -
         landmarks = list(dict.fromkeys([*landmarks, *hard[:some]]))
         model = _fitted([*words, *hard], np.r_[up, np.zeros(len(hard))], np.r_[down, 1 + np.log1p(wrong["size"])], landmarks)
         seen = _decided(sample, model)
+    # Toxic texts in which no word stands out are told by phrases that they have in common.
+    missed = seen[(seen["toxic"] == 1) & (seen["decision"] < -0.5)]["doc_id"].tolist()
+    if missed:
+        missed = F.broadcast(docs.sparkSession.createDataFrame([(i,) for i in missed], "doc_id long"))
+        missed = sample.where("toxic = 1").join(missed, "doc_id", "left_semi").select(sample.columns)
+        common = stored(_phrase_counts(missed, PHRASE, usual).where("word like '% %' and toxic >= 3").orderBy(F.desc("toxic"), "word").limit(training.words), "toxic-phrases")
+        found = _phrase_counts(missed.union(sample.where("toxic = 0")), PHRASE, usual, common.select("word")).toPandas() if not common.isEmpty() else common.toPandas()
+        found = found.sort_values(["excess", "word"], ascending=[False, True])
+        telling = found[found["toxic"] > 9 * found["clean"]][:some]
+        if len(telling):
+            usual_ones = found[found["toxic"] <= found["clean"]]["word"][:half].tolist()
+            # The words of a telling phrase are harmless by themselves, and so are they beside other words.
+            parts = sorted({word for phrase in telling["word"] for word in phrase.split(" ")})
+            others = [f"{a} {b}" for a, b in zip(parts * 2, [*rest["word"][:len(parts)], *parts[::-1]]) if f"{a} {b}" not in set(telling["word"])]
+            harmless = [*usual_ones, *parts, *others, *(" ".join(pair) for pair in zip(rest["word"][::2], rest["word"][1::2]))]
+            own = [*telling["word"], *harmless]
+            told = np.r_[np.log1p(telling["toxic"]), np.zeros(len(harmless))]
+            phrases = _fitted(own, told, np.r_[np.zeros(len(telling)), np.ones(len(harmless))], list(dict.fromkeys([*telling["word"], *harmless[:some]])))
+            model = replace(model, phrases=phrases)
+            seen = _decided(sample, model)
     sides = seen["toxic"].to_numpy(float)
     usual_in_seen = {1: shares[1] / max(1, sides.sum()), 0: shares[0] / max(1, (1 - sides).sum())}
     slope, base = fit_curve(seen["decision"].to_numpy(), sides, np.where(sides == 1, usual_in_seen[1], usual_in_seen[0]))
     return replace(model, slope=slope, base=base)
 
 
+def _phrase_counts(sample: DataFrame, most: int, usual: float, only: DataFrame | None = None) -> DataFrame:
+    """Phrases of up to ``most`` words, or ``only`` some of them, with their counts in toxic and clean texts.
+
+    ``excess`` tells how much more often a phrase stands in toxic texts than their ``usual`` share explains.
+    """
+    bare = F.regexp_replace(F.regexp_replace(F.lower("text"), _MARKS, ""), r"[\x09-\x0D\x20]+", " ")
+    words = F.split(F.trim(F.regexp_replace(bare, _BETWEEN_LETTERS, "")), " ")
+    # A phrase counts once for each word it follows, so copies of a text add nothing.
+    follows = lambda size: F.transform("words", lambda _, at: F.struct(
+        F.when(at + size <= F.size("words"), F.array_join(F.slice("words", at + 1, size), " ")).alias("word"), F.xxhash64(F.get("words", at - 1)).alias("before")))
+    places = sample.select("toxic", words.alias("words")).select("toxic", F.inline(F.concat(*(follows(size) for size in range(1, most + 1)))))
+    places = places.where("word is not null") if only is None else places.join(F.broadcast(only), "word", "left_semi")
+    counts = places.groupBy("word", "before", "toxic").agg(F.lit(1).alias("one")).groupBy("word").agg(
+        F.count_if(F.col("toxic") == 1).alias("toxic"), F.count_if(F.col("toxic") == 0).alias("clean"))
+    return counts.withColumn("excess", (F.col("toxic") - (F.col("toxic") + F.col("clean")) * usual) / F.sqrt(F.col("toxic") + F.col("clean")))
+
+
 def _fitted(words: list[str], toxic: np.ndarray, clean: np.ndarray, landmarks: list[str]) -> ToxicityModel:
     """A machine over the space that the landmarks span, from words with a weight for each side."""
     own = kernel(landmarks, landmarks)
@@ -220,7 +310,7 @@ def _fitted(words: list[str], toxic: np.ndarray, clean: np.ndarray, landmarks: l
 
 
 def _decided(sample: DataFrame, model: ToxicityModel):
-    """Mark, decision and deciding word of every text of the bounded sample, on the driver."""
+    """Mark, decision and deciding phrase of every text of the bounded sample, on the driver."""
     return sample.select("doc_id", "toxic", "text").mapInArrow(_decider(model, ["toxic"], True), "doc_id long, toxic int, decision double, word string").toPandas()
 
 
@@ -235,13 +325,18 @@ def fit_curve(decisions: np.ndarray, marks: np.ndarray, weights: np.ndarray) ->
 
 
 def _decider(model: ToxicityModel, kept: list[str], with_word: bool = False):
-    """Arrow function from (doc_id, kept columns, text) to the decision on each text's most toxic word, and that word."""
+    """Arrow function from (doc_id, kept columns, text) to the decision on each text's most toxic phrase, and that phrase."""
     def decide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, last in slices(batch.column(batch.num_columns - 1)):
+            for first, last in slices(batch.column(batch.num_columns - 1), STEP_BYTES):
                 rows = batch.slice(first, last - first)
                 texts = [text or "" for text in rows.column(rows.num_columns - 1).to_pylist()]
                 words, at = word_decisions(texts, model.weights)
+                phrases = words[None]
+                if model.phrases:
+                    several = phrase_decisions(texts, model.phrases.weights)[0][1:]
+                    phrases = np.r_[phrases, several + model.phrases.offset - model.offset]
+                    words = phrases.max(axis=0)
                 # A text without words is as harmless as a word that shares nothing with any landmark.
                 most, full = np.zeros(len(texts)), np.flatnonzero(np.diff(at))
                 if len(full):
@@ -249,15 +344,17 @@ def _decider(model: ToxicityModel, kept: list[str], with_word: bool = False):
                 columns = [*rows.columns[:-1], pa.array(most + model.offset)]
                 if with_word:
                     places = [int(words[a:b].argmax()) if b > a else None for a, b in zip(at, at[1:])]
-                    columns.append(pa.array([None if k is None else bare_words(text)[k] for k, text in zip(places, texts)], pa.string()))
+                    sizes = phrases.argmax(axis=0) + 1
+                    columns.append(pa.array([None if k is None else " ".join(bare_words(text)[k:k + sizes[a + k]]) for a, k, text in zip(at, places, texts)], pa.string()))
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", *kept, "decision", *["word"] * with_word])
 
     return decide
 
 
 def bare_words(text: str) -> list[str]:
-    """Words of a text as the kernel sees them: A-Z lower-cased, other ASCII characters left out."""
-    return [word for word in re.sub(r"[\x00-\x08\x0E-\x1F\x21-\x2F\x3A-\x60\x7B-\x7F]+", "", text.lower()).translate(_SPACES).split(" ") if word]
+    """Words of a text as the kernel sees them: A-Z lower-cased, other ASCII characters left out, lone letters in a row joined."""
+    spaced = " ".join(word for word in re.sub(_MARKS, "", text.lower()).translate(_SPACES).split(" ") if word)
+    return re.sub(_BETWEEN_LETTERS, "", spaced).split(" ") if spaced else []
 
 
 def score_texts(docs: DataFrame, model: ToxicityModel) -> DataFrame:

@@ -47,6 +47,37 @@ def test_held_out_texts_and_disguised_insults(spark):
     assert all(got[i] > 0.3 for i in (1, 2, 3)) and all(0 <= got[i] < 0.3 for i in (0, 4, 5, 6)), got
 
 
+def test_spaced_out_and_doubly_inserted_insults(spark):
+    docs, labels, plain = corpus(800)
+    model = train(spark.createDataFrame(docs, SCHEMA), spark.createDataFrame(labels, "doc_id long, toxic int, text int"))
+    clean = " ".join(plain[:30])
+    # Disguises made up for the test.
+    cases = [" ".join("blorkface"), "s-n i v e l w a r t", "blorxxkface", "grumqqbletoad", "snizvelwazrt", "a b c", "k l o", "lo mi ka"]
+    rows = score_texts(spark.createDataFrame([(i, f"{clean} {t} {clean}", None) for i, t in enumerate(cases)], SCHEMA), model).collect()
+    got = {r.doc_id: r.score for r in rows}
+    assert all((got[i] > 0.3) == (i < 5) for i in got), got
+
+
+def test_insults_of_several_harmless_words(spark):
+    docs, labels, plain = corpus(800)
+    rng, parts = random.Random(5), ["waste", "of", "space"]
+    # Each word of the made-up insult also stands alone in clean texts.
+    for i, (key, text, other) in enumerate(docs):
+        words = text.split()
+        if i % 10 == 0:
+            words = [w for w in words if w not in INSULTS]
+            words.insert(rng.randrange(len(words) + 1), " ".join(parts))
+        elif i % 5:
+            words.insert(rng.randrange(len(words) + 1), rng.choice(parts))
+        docs[i] = (key, " ".join(words), other)
+    model = train(spark.createDataFrame(docs, SCHEMA), spark.createDataFrame(labels, "doc_id long, toxic int, text int"))
+    clean = " ".join(plain[:30])
+    cases = ["waste of space", "Waste  of\nspace!", "waste", "of", "space", "space " + clean + " waste"]
+    rows = score_texts(spark.createDataFrame([(i, f"{clean} {t} {clean}", None) for i, t in enumerate(cases)], SCHEMA), model).collect()
+    got = {r.doc_id: r.score for r in rows}
+    assert all((got[i] > 0.3) == (i < 2) for i in got), got
+
+
 def test_missing_labels_and_no_rows(spark):
     docs = spark.createDataFrame([(1, "a b", None), (None, None, None)], SCHEMA)
     for rows in ([], [(1, 0)], [(1, None), (None, 1)], [(1, 1), (7, 0)]):
