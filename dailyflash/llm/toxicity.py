@@ -1,7 +1,7 @@
 """Score texts for toxicity with a subsequence string kernel.
 
 Two phrases are alike in this kernel when they share four characters in order, also
-with up to two others between each of them; every gap lowers the share. Inserted
+with a gap of up to two others or with one between each; every gap lowers the share. Inserted
 characters and unseen endings of an insult therefore cost little. Letters that stand
 alone in a row ("i d i o t") are read as one word, and subsequences reach over the
 white space within phrases of up to three words. A support vector machine over the
@@ -17,17 +17,16 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from itertools import product
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .words import in_fold, slices, stored
+from .words import in_fold, shingle_sets, slices, stored
 
 # Distances between the four characters, and what each character passed over leaves of a share.
-STEPS = tuple(product((1, 2, 3), repeat=3))
+STEPS = ((1, 1, 1), (2, 1, 1), (1, 2, 1), (1, 1, 2), (2, 2, 2), (3, 1, 1), (1, 3, 1), (1, 1, 3))
 GAP = 0.7
 # Most words of a phrase.
 PHRASE = 3
@@ -53,12 +52,13 @@ _BETWEEN_LETTERS = r"(?<![^ ][^ ])(?<=[^ ]) (?=[^ ](?: |$))"
 
 @dataclass(frozen=True)
 class Training:
-    """Bounds of what is learned from: labelled texts of each class, words, and landmarks among them."""
+    """Bounds of what is learned from: labelled texts of each class, words, landmarks among them, and rounds of mistakes."""
 
     toxic_texts: int = 5000
     clean_texts: int = 10_000
     words: int = 20_000
     landmarks: int = 600
+    rounds: int = 2
 
 
 @dataclass(frozen=True)
@@ -229,7 +229,7 @@ def train(docs: DataFrame, labels: DataFrame, training: Training = Training()) -
     sample = stored(docs.select("doc_id", F.col("text").cast("string").alias("text")).join(F.broadcast(chosen[0].union(chosen[1])), "doc_id"), "toxicity-sample")
     taken = [min(shares[1], training.toxic_texts), min(shares[0], training.clean_texts)]
     usual = taken[0] / sum(taken)
-    counts = _phrase_counts(sample, 1, usual).where("length(word) between 3 and 30")
+    counts = _phrase_counts(sample, 1, usual)
     half = training.words // 2
     top = counts.orderBy(F.desc("excess"), "word").limit(half).toPandas()
     rest = counts.where("clean > 0").orderBy(F.xxhash64("word"), "word").limit(half).toPandas()
@@ -249,12 +249,15 @@ def train(docs: DataFrame, labels: DataFrame, training: Training = Training()) -
     words, up, down = [*words, *disguised], np.r_[up, np.repeat(up[clear], 3)], np.r_[down, np.zeros(len(disguised))]
     model = _fitted(words, up, down, landmarks)
     seen = _decided(sample, model)
-    # Harmless words that the first machine takes for insults are learned in a second round.
-    wrong = seen[(seen["toxic"] == 0) & (seen["decision"] > -0.5)].groupby("word")["decision"].agg(["max", "size"]).sort_values("max", ascending=False)
-    if len(wrong):
+    # Harmless words that a machine takes for insults are learned in further rounds.
+    for _ in range(training.rounds):
+        wrong = seen[(seen["toxic"] == 0) & (seen["decision"] > -0.5)].groupby("word")["decision"].agg(["max", "size"]).sort_values("max", ascending=False)
+        if not len(wrong):
+            break
         hard = wrong.index.tolist()
         landmarks = list(dict.fromkeys([*landmarks, *hard[:some]]))
-        model = _fitted([*words, *hard], np.r_[up, np.zeros(len(hard))], np.r_[down, 1 + np.log1p(wrong["size"])], landmarks)
+        words, up, down = [*words, *hard], np.r_[up, np.zeros(len(hard))], np.r_[down, 1 + np.log1p(wrong["size"])]
+        model = _fitted(words, up, down, landmarks)
         seen = _decided(sample, model)
     # Toxic texts in which no word stands out are told by phrases that they have in common.
     missed = seen[(seen["toxic"] == 1) & (seen["decision"] < -0.5)]["doc_id"].tolist()
@@ -283,18 +286,28 @@ def train(docs: DataFrame, labels: DataFrame, training: Training = Training()) -
 
 
 def _phrase_counts(sample: DataFrame, most: int, usual: float, only: DataFrame | None = None) -> DataFrame:
-    """Phrases of up to ``most`` words, or ``only`` some of them, with their counts in toxic and clean texts.
+    """Phrases of up to ``most`` words, or ``only`` some of them, with the number of toxic and clean texts that hold them.
 
     ``excess`` tells how much more often a phrase stands in toxic texts than their ``usual`` share explains.
     """
-    bare = F.regexp_replace(F.regexp_replace(F.lower("text"), _MARKS, ""), r"[\x09-\x0D\x20]+", " ")
-    words = F.split(F.trim(F.regexp_replace(bare, _BETWEEN_LETTERS, "")), " ")
-    # A phrase counts once for each word it follows, so copies of a text add nothing.
-    follows = lambda size: F.transform("words", lambda _, at: F.struct(
-        F.when(at + size <= F.size("words"), F.array_join(F.slice("words", at + 1, size), " ")).alias("word"), F.xxhash64(F.get("words", at - 1)).alias("before")))
-    places = sample.select("toxic", words.alias("words")).select("toxic", F.inline(F.concat(*(follows(size) for size in range(1, most + 1)))))
-    places = places.where("word is not null") if only is None else places.join(F.broadcast(only), "word", "left_semi")
-    counts = places.groupBy("word", "before", "toxic").agg(F.lit(1).alias("one")).groupBy("word").agg(
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, last in slices(batch.column(1)):
+                rows = batch.slice(first, last - first)
+                # Near copies mostly share the least hash of their word triples, under which they count once.
+                triples, at = shingle_sets(rows.column(1), 3)
+                least = np.r_[triples, np.uint64(0)][at[:-1]].view(np.int64)
+                words = [bare_words(text or "") for text in rows.column(1).to_pylist()]
+                phrases = [list({" ".join(own[k:k + size]) for size in range(1, most + 1) for k in range(len(own) - size + 1)}) for own in words]
+                many = [len(own) for own in phrases]
+                yield pa.RecordBatch.from_arrays(
+                    [rows.column(0).take(pa.array(np.repeat(np.arange(len(rows)), many))), pa.array(np.repeat(least, many)), pa.array([w for own in phrases for w in own], pa.string())],
+                    ["toxic", "like", "word"])
+
+    places = sample.select("toxic", "text").mapInArrow(cut, "toxic int, like long, word string")
+    if only is not None:
+        places = places.join(F.broadcast(only), "word", "left_semi")
+    counts = places.groupBy("word", "like", "toxic").agg(F.lit(1).alias("one")).groupBy("word").agg(
         F.count_if(F.col("toxic") == 1).alias("toxic"), F.count_if(F.col("toxic") == 0).alias("clean"))
     return counts.withColumn("excess", (F.col("toxic") - (F.col("toxic") + F.col("clean")) * usual) / F.sqrt(F.col("toxic") + F.col("clean")))
 

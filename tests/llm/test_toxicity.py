@@ -78,6 +78,23 @@ def test_insults_of_several_harmless_words(spark):
     assert all((got[i] > 0.3) == (i < 2) for i in got), got
 
 
+def test_single_words_and_fixed_sentences_together(spark):
+    docs, labels, plain = corpus(1200)
+    # Insults made up for the test; a fixed one has the same neighbours in every text.
+    insults = ["blorkface", "you snarfletop", "waste of space", "nobody would ever miss such a grumbletoad"]
+    rng = random.Random(7)
+    for i, (key, text, other) in enumerate(docs):
+        if i % 5 == 0:
+            words = [w for w in text.split() if w not in INSULTS]
+            words.insert(rng.randrange(len(words) + 1), insults[i // 5 % 4])
+            docs[i] = (key, " ".join(words), other)
+    rows = judge_toxicity(spark.createDataFrame(docs, SCHEMA), spark.createDataFrame(labels, "doc_id long, toxic int, text int")).where("held_out").collect()
+    for kind in range(4):
+        found = [r.predicted for r in rows if r.doc_id % 5 == 0 and r.doc_id // 5 % 4 == kind]
+        assert len(found) > 5 and np.mean(found) > 0.9, (insults[kind], found)
+    assert np.mean([r.predicted for r in rows if r.doc_id % 5]) <= 0.03
+
+
 def test_missing_labels_and_no_rows(spark):
     docs = spark.createDataFrame([(1, "a b", None), (None, None, None)], SCHEMA)
     for rows in ([], [(1, 0)], [(1, None), (None, 1)], [(1, 1), (7, 0)]):
