@@ -153,8 +153,8 @@ def possible_links(nodes: np.ndarray, sizes: np.ndarray, sketches: np.ndarray, l
 
 def candidate_links(nodes: DataFrame, likeness: Likeness) -> DataFrame:
     """Possible links (a, b) among ``nodes`` (node, n_shingles, sketch, parts) that share a part."""
-    parts = nodes.select("node", F.explode("parts").alias("part")).groupBy("part").agg(F.min("node").alias("first"), F.max("node").alias("last"), F.count("*").alias("many"))
-    shared = stored(parts.where("first < last").select("part", "many"), "shared-parts")
+    parts = nodes.select("node", F.explode("parts").alias("part")).groupBy("part").agg(F.count("*").alias("many"))
+    shared = stored(parts.where("many > 1"), "shared-parts")
     bits = min(MOST_FILTER_BITS, max(LEAST_FILTER_BITS, shared.count().bit_length() + 3))
     known = first_bits(shared, "part", bits)
 
