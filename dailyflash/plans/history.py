@@ -1,40 +1,184 @@
-"""A stored history of all daily reports, restated as orders arrive in batches."""
+"""A stored history of all daily reports that keeps every version it ever had.
+
+Reports are built anew only for windows whose orders changed, into a folder of their
+own. A version is one row in a log: it names that folder and the windows in it, and
+every other window keeps the rows of an earlier version. Appending the row is the only
+commit, so a refresh that fails leaves the history as it was, and any earlier version
+can be read back whole.
+"""
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from ..operators.orders import ORDER_COLUMNS, eligible_orders
+from ..functions.clock import parse_wall_time
+from ..operators.orders import ORDER_COLUMNS, all_orders, eligible_orders
+from ..operators.sizing import stored
 from ..rules import DEFAULT_RULES, ReportRules
+from ..sources.schemas import REPORT_SCHEMA
 from ..sources.sinks import write_history
-from ..sources.tables import SourceTables
+from ..sources.tables import SourceTables, read_sources, table_path
+from ..session import fresh_folder
 from ..streaming.sources import path_exists
 from .report import flash_report_history
 
+ORDER_SCHEMA = "feed string, order_no string, order_status string, order_confirmed_datetime timestamp_ntz, region_code string, brand_code string"
+CHANGE_SCHEMA = "change_id bigint, received_datetime timestamp_ntz, feed string, change_type string, " + ORDER_SCHEMA.removeprefix("feed string, ")
+HISTORY_SCHEMA = T.StructType([T.StructField("window_date", T.DateType()), *REPORT_SCHEMA.fields])
+_LOG_SCHEMA = "number int, batch_id string, published timestamp_ntz, received string, version string, windows array<date>"
+FIGURES = ("item_price", "item_quantity", "stock_quantity")
+ITEM_KEYS = ("window_date", "business_date", "region_code", "brand_code", "g_department_code", "item_code", "l3_item_code", "item_name")
+
+
+def versions(spark: SparkSession, folder: str) -> list[Row]:
+    """The log of the history in ``folder``, oldest version first; one row for each batch taken up."""
+    log = f"{folder}/versions"
+    return sorted(spark.read.schema(_LOG_SCHEMA).parquet(log).collect(), key=lambda row: row.number) if path_exists(spark, log) else []
+
+
+def read_history(spark: SparkSession, folder: str, asked_at: dt.datetime | str | None = None) -> DataFrame:
+    """All reports as readers saw them at ``asked_at`` (UTC wall time), or now; no rows before the first version."""
+    seen = versions(spark, folder)
+    if asked_at is not None:
+        seen = [row for row in seen if row.published <= parse_wall_time(asked_at)]
+    # The last version that holds a window has its rows: one entry for each reporting day.
+    latest = {window: row.version for row in seen for window in row.windows}
+    if not latest:
+        return spark.createDataFrame([], HISTORY_SCHEMA)
+    paths = [f"{folder}/reports/version={version}" for version in sorted(set(latest.values()))]
+    rows = spark.read.schema(T.StructType([*HISTORY_SCHEMA, T.StructField("version", T.StringType())])).option("basePath", f"{folder}/reports").parquet(*paths)
+    current = spark.createDataFrame(sorted(latest.items()), "window_date date, version string")
+    return rows.join(F.broadcast(current), ["window_date", "version"], "left_semi").select(HISTORY_SCHEMA.fieldNames())
+
+
+def take_up(spark: SparkSession, sources: SourceTables, batch: DataFrame, batch_id: str, folder: str,
+            orders: Callable[[list[str]], DataFrame], changed: Callable[[list[str], str], DataFrame],
+            published: dt.datetime | str | None, rules: ReportRules) -> DataFrame:
+    """Store ``batch``, restate the windows whose orders it changes, and return the history.
+
+    ``orders`` gives the orders that result from the batches stored at the given places,
+    and ``changed`` the order rows that the last batch adds or removes. A batch that is
+    in the log already changes nothing.
+    """
+    log = versions(spark, folder)
+    if batch_id not in {row.batch_id for row in log}:
+        # New folders for each attempt: what a failed one left behind is never listed.
+        attempt, earlier = uuid.uuid4().hex, [row.received for row in log]
+        received = f"{folder}/received/{attempt}"
+        batch.write.parquet(received)
+        touched = eligible_orders(changed(earlier, received), None, rules).select("window_date").distinct().collect()
+        windows = sorted(row.window_date for row in touched)
+        if windows:
+            after = orders([*earlier, received])
+            of_feed = {ft.feed: after.where(F.col("feed") == ft.feed).drop("feed") for ft in sources.feeds}
+            write_history(flash_report_history(sources.with_orders(of_feed), windows, rules), f"{folder}/reports/version={attempt}")
+        entry = (len(log), batch_id, parse_wall_time(published), received, attempt, windows)
+        spark.createDataFrame([entry], _LOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{folder}/versions")
+    return read_history(spark, folder)
+
 
 def add_order_batch(spark: SparkSession, sources: SourceTables, batch: DataFrame, batch_id: str, folder: str,
-                    rules: ReportRules = DEFAULT_RULES) -> DataFrame:
+                    rules: ReportRules = DEFAULT_RULES, published: dt.datetime | str | None = None) -> DataFrame:
     """Take up a batch of order rows (with their ``feed``) and restate the windows they belong to.
 
-    ``folder`` holds the reports, the order rows received so far, and a list of the
-    batches that are done. Only windows with new order rows are written again; they
-    are built from all order rows received. A batch that failed can be run again
-    under its id, and one that is done changes nothing. Returns the whole history.
+    ``folder`` holds the history and the order rows received so far. Only windows with
+    new order rows are written again; they are built from all order rows received. A
+    batch that failed can be run again under its id, and one that is done changes
+    nothing. Returns the whole history, which is empty while no order is eligible.
+    """
+    orders = lambda places: spark.read.schema(ORDER_SCHEMA).parquet(*places)
+    return take_up(spark, sources, batch.select("feed", *ORDER_COLUMNS), batch_id, folder, orders, lambda _, received: orders([received]), published, rules)
+
+
+def changed_orders(sources: SourceTables, changes: DataFrame) -> DataFrame:
+    """Orders of all feeds after ``changes``: of an order's changes only the one with the greatest id counts.
+
+    It takes the place of all rows of the order, or removes them if its type is ``D``.
+    Orders without a change keep their rows, repeats included.
+    """
+    orders, order = all_orders(sources).select("feed", *ORDER_COLUMNS), ["feed", "order_no"]
+    feeds = [ft.feed for ft in sources.feeds]
+    last = changes.where(F.col("feed").isin(feeds)).groupBy(*order).agg(F.max_by(F.struct("change_type", *ORDER_COLUMNS[1:]), "change_id").alias("last"))
+    last = stored(last.select(*order, "last.*"), "last-changes")
+    kept = orders.join(last.select(order), order, "left_anti")
+    return kept.union(last.where("change_type is null or change_type != 'D'").select(kept.columns))
+
+
+def add_change_batch(spark: SparkSession, sources: SourceTables, batch: DataFrame, batch_id: str, folder: str,
+                     rules: ReportRules = DEFAULT_RULES, published: dt.datetime | str | None = None) -> DataFrame:
+    """Take up a batch of order changes and restate the windows that orders left, joined or changed in.
+
+    The first batch, which may be empty, also sets up the history of all orders in
+    ``sources``. Runs again as :func:`add_order_batch` does. Returns the whole history.
     """
-    reports, done = f"{folder}/reports", f"{folder}/batches"
-    listed = {row.batch_id: row.orders for row in spark.read.parquet(done).collect()} if path_exists(spark, done) else {}
-    if batch_id not in listed:
-        # A new folder for each attempt: what a failed one left behind is never listed.
-        orders = f"{folder}/orders/{uuid.uuid4().hex}"
-        batch.select("feed", *ORDER_COLUMNS).write.parquet(orders)
-        received = spark.read.parquet(*listed.values(), orders)
-        touched = eligible_orders(spark.read.parquet(orders), None, rules).select("window_date").distinct().collect()
-        if touched:
-            of_feed = {ft.feed: received.where(F.col("feed") == ft.feed).drop("feed") for ft in sources.feeds}
-            restated = flash_report_history(sources.with_orders(of_feed), [row.window_date for row in touched], rules)
-            write_history(restated, reports, replace_windows=True)
-        spark.createDataFrame([(batch_id, orders)], "batch_id string, orders string").coalesce(1).write.mode("append").parquet(done)
-    return spark.read.parquet(reports)
+    names = [part.split()[0] for part in CHANGE_SCHEMA.split(", ")]
+    changes = lambda places: spark.read.schema(CHANGE_SCHEMA).parquet(*places)
+    orders = lambda places: stored(changed_orders(sources, changes(places)), "changed-orders")
+
+    def changed(earlier: list[str], received: str) -> DataFrame:
+        if not earlier:
+            return changed_orders(sources, changes([received]))
+        named = changes([received]).select("feed", "order_no").distinct()
+        before, after = (changed_orders(sources, changes(places)).join(named, ["feed", "order_no"], "left_semi") for places in (earlier, [*earlier, received]))
+        signed = after.withColumn("copies", F.lit(1)).union(before.withColumn("copies", F.lit(-1)))
+        return signed.groupBy("feed", *ORDER_COLUMNS).agg(F.sum("copies").alias("copies")).where("copies != 0")
+
+    return take_up(spark, sources, batch.select(names), batch_id, folder, orders, changed, published, rules)
+
+
+def history_of_changes(spark: SparkSession, source_dir: str, folder: str | None = None, rules: ReportRules = DEFAULT_RULES) -> str:
+    """Folder of a stored history that took up the order changes day by day.
+
+    The version of a day is published at the midnight that ends it; the first one,
+    published when the first day begins, holds the reports before any change.
+    """
+    folder = folder or fresh_folder(spark, "report-history")
+    sources, changes = read_sources(spark, source_dir), spark.read.schema(CHANGE_SCHEMA).parquet(table_path(source_dir, "oms_core_order_change"))
+    day = F.to_date("received_datetime")
+    days = [row.day for row in changes.select(day.alias("day")).distinct().orderBy("day").collect()]
+    midnight = lambda date: dt.datetime.combine(date, dt.time())
+    add_change_batch(spark, sources, changes.limit(0), "start", folder, rules, midnight(days[0]) if days else None)
+    for date in days:
+        add_change_batch(spark, sources, changes.where(day == F.lit(date)), date.isoformat(), folder, rules, midnight(date + dt.timedelta(days=1)))
+    return folder
+
+
+def restated_history(spark: SparkSession, source_dir: str, rules: ReportRules = DEFAULT_RULES) -> DataFrame:
+    """All daily reports after the order changes of every day."""
+    return read_history(spark, history_of_changes(spark, source_dir, rules=rules))
+
+
+def history_as_of(spark: SparkSession, source_dir: str, asked_at: dt.datetime | str, rules: ReportRules = DEFAULT_RULES) -> DataFrame:
+    """All daily reports as readers saw them at ``asked_at``, with the time their version was published."""
+    folder = history_of_changes(spark, source_dir, rules=rules)
+    published = max((row.published for row in versions(spark, folder) if row.published <= parse_wall_time(asked_at)), default=None)
+    return read_history(spark, folder, asked_at).select(F.lit(published).cast("timestamp_ntz").alias("version_datetime"), "*")
+
+
+def corrections(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Rows of two versions of the history whose figures differ, old beside new.
+
+    Equal rows cancel one for one. What is left of an item is paired, largest figures
+    first; NULL matches NULL. ``change`` is CHANGED, ADDED or REMOVED.
+    """
+    signed = new.withColumn("copies", F.lit(1)).union(old.select(new.columns).withColumn("copies", F.lit(-1)))
+    left = signed.groupBy(*ITEM_KEYS, *FIGURES).agg(F.sum("copies").alias("copies")).where("copies != 0")
+    each = left.withColumn("is_new", F.col("copies") > 0).withColumn("copy", F.explode(F.sequence(F.lit(1), F.abs("copies").cast("int"))))
+    place = F.row_number().over(Window.partitionBy(*ITEM_KEYS, "is_new").orderBy(*(F.col(name).desc_nulls_last() for name in FIGURES)))
+    side = lambda name, is_new: F.max(F.when(F.col("is_new") == is_new, F.col(name)))
+    sides = [side(name, is_new).alias(f"{label}_{name}") for name in FIGURES for label, is_new in (("old", False), ("new", True))]
+    paired = each.withColumn("place", place).groupBy(*ITEM_KEYS, "place").agg(F.count("*").alias("rows"), F.max("is_new").alias("has_new"), *sides)
+    change = F.when(F.col("rows") == 2, "CHANGED").when(F.col("has_new"), "ADDED").otherwise("REMOVED")
+    return paired.select(*ITEM_KEYS, change.alias("change"), *(f"{label}_{name}" for name in FIGURES for label in ("old", "new")))
+
+
+def report_corrections(spark: SparkSession, source_dir: str, last_refresh: dt.datetime | str, rules: ReportRules = DEFAULT_RULES) -> DataFrame:
+    """What the stored history says now beside what it said at ``last_refresh``, where the two differ."""
+    folder = history_of_changes(spark, source_dir, rules=rules)
+    return corrections(read_history(spark, folder, last_refresh), read_history(spark, folder))

@@ -1,7 +1,8 @@
 """A history that takes up orders batch by batch equals the backfill over all of them."""
 
+import datetime as dt
 import decimal
-from collections import Counter
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
@@ -28,3 +29,58 @@ def test_batches_failures_and_reruns_add_up_to_the_backfill(spark, sf001_sources
         whole = history.add_order_batch(spark, sf001_sources, orders.where(part == 1), "two", folder)
     expected = jobs.flash_report_history(spark, sf001_dir)
     assert bag(whole, expected.columns) == bag(expected, expected.columns)
+
+
+def test_first_batch_without_an_eligible_order_and_failure_in_the_log(spark, sf001_sources, tmp_path, monkeypatch):
+    folder, orders = str(tmp_path), all_orders(sf001_sources)
+    assert history.add_order_batch(spark, sf001_sources, orders.limit(0), "none", folder).count() == 0
+    one = orders.where("feed = 'UQ'")
+    before = bag(history.add_order_batch(spark, sf001_sources, one, "one", folder), list(history.ITEM_KEYS))
+    with monkeypatch.context() as broken:
+        # The reports are written, but the commit after them fails.
+        broken.setattr(history, "parse_wall_time", lambda value: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            history.add_order_batch(spark, sf001_sources, orders.where("feed = 'GU'"), "two", folder)
+    assert bag(history.read_history(spark, folder), list(history.ITEM_KEYS)) == before
+    log = history.versions(spark, folder)
+    assert [(row.batch_id, bool(row.windows)) for row in log] == [("none", False), ("one", True)]
+
+
+def paired(old, new):
+    """Corrections worked out with plain lists."""
+    sides, rows = defaultdict(lambda: ([], [])), Counter()
+    for side, frame in enumerate((old, new)):
+        for row in frame.collect():
+            sides[tuple(row[k] for k in history.ITEM_KEYS)][side].append(tuple(row[k] for k in history.FIGURES))
+    for key, (was, now) in sides.items():
+        same = Counter(was) & Counter(now)
+        was, now = (sorted((Counter(own) - same).elements(), key=lambda v: [(x is not None, x or 0) for x in v], reverse=True) for own in (was, now))
+        for k in range(max(len(was), len(now))):
+            a, b = (own[k] if k < len(own) else None for own in (was, now))
+            kind = "CHANGED" if a and b else "ADDED" if b else "REMOVED"
+            rows[(*key, kind, *(v for pair in zip(a or (None,) * 3, b or (None,) * 3) for v in pair))] += 1
+    return rows
+
+
+def test_changes_day_by_day_equal_a_full_rebuild(spark, data_root):
+    source_dir = f"{data_root}/sf0.001"
+    folder = history.history_of_changes(spark, source_dir)
+    sources = history.read_sources(spark, source_dir)
+    changes = spark.read.schema(history.CHANGE_SCHEMA).parquet(f"{source_dir}/oms_core_order_change.parquet")
+    rebuilt = {}
+    for until in ("2026-12-01", "2026-12-02", "2026-12-04"):
+        orders = history.changed_orders(sources, changes.where(F.col("received_datetime") < F.lit(until).cast("timestamp_ntz")))
+        of_feed = {ft.feed: orders.where(F.col("feed") == ft.feed).drop("feed") for ft in sources.feeds}
+        rebuilt[until] = history.flash_report_history(sources.with_orders(of_feed)).select(history.HISTORY_SCHEMA.fieldNames())
+        seen = history.read_history(spark, folder, f"{until} 12:00:00")
+        assert bag(seen, seen.columns) == bag(rebuilt[until], seen.columns)
+    assert history.read_history(spark, folder, "2026-11-30 23:59:59").count() == 0
+    log = history.versions(spark, folder)
+    assert [row.published for row in log] == [dt.datetime(2026, 12, day) for day in (1, 2, 3, 4)]
+    # A batch of changes that are all in already is one more version, without a window.
+    history.add_change_batch(spark, sources, changes.where("change_id % 2 = 0"), "again", folder)
+    assert history.versions(spark, folder)[-1].windows == []
+    old, new = rebuilt["2026-12-02"], rebuilt["2026-12-04"]
+    got = history.corrections(old, new)
+    assert Counter(map(tuple, got.collect())) == paired(old, new)
+    assert history.corrections(new, new).count() == 0

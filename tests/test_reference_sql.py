@@ -52,6 +52,9 @@ JOBS = {
     "flash_report_totals": partial(summaries.flash_report_totals, as_of=AS_OF),
     "reconcile_report": summaries.reconcile_report,
     "stock_cover": partial(summaries.stock_cover, as_of=AS_OF),
+    "report_coverage": summaries.report_coverage,
+    "sales_week_on_week": partial(summaries.sales_week_on_week, as_of=AS_OF),
+    "allot_stock": partial(summaries.allot_stock, as_of=AS_OF),
     "sort_report": partial(jobs.sort_report, as_of=AS_OF),
     "flash_report_history": partial(jobs.flash_report_history,
                                     window_dates=jobs.dates_between("2026-11-16", "2026-11-30")),
