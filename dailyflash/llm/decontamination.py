@@ -33,11 +33,11 @@ class Tiling:
     coverage: float = 0.5
 
 
-def seeds(table: DataFrame, key: str, words: int, known: np.ndarray | None = None) -> DataFrame:
+def seeds(table: DataFrame, key: str, words: int, known: np.ndarray | None = None, shorter: tuple[int, ...] = ()) -> DataFrame:
     """Hash and place of every run of ``words`` words, as (key, at, seed, n_words).
 
-    A text with fewer words is one run. Runs that the filter
-    ``known`` rules out are left out.
+    A text with fewer words is one run. Runs of the ``shorter`` lengths are given too.
+    Runs that the filter ``known`` rules out are left out.
     """
     def roll(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -46,18 +46,22 @@ def seeds(table: DataFrame, key: str, words: int, known: np.ndarray | None = Non
                 counts = np.diff(at)
                 owner = np.repeat(np.arange(len(counts)), counts)
                 place = np.arange(len(hashes)) - at[owner]
-                # The rolling hash weighs each word by its place in the run.
-                rolled = np.zeros(len(hashes), np.uint64)
-                for k in range(words):
-                    there = np.flatnonzero(place < counts[owner] - k)
-                    rolled[there] += hashes[there + k] * np.uint64(pow(0x9E3779B97F4A7C15, k, 1 << 64))
-                rolled = mix(rolled)
-                keep = (place <= counts[owner] - words) | (place == 0)
-                if known is not None:
-                    keep &= has_first_bits(rolled, known, FILTER_BITS)
-                keep = np.flatnonzero(keep)
-                columns = [batch.column(0).slice(first, last - first).take(pa.array(owner[keep])), place[keep], rolled[keep].view(np.int64), counts[owner[keep]]]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], [key, "at", "seed", "n_words"])
+                for size in (words, *shorter):
+                    # The rolling hash weighs each word by its place in the run.
+                    rolled = np.zeros(len(hashes), np.uint64)
+                    for k in range(size):
+                        there = np.flatnonzero(place < counts[owner] - k)
+                        rolled[there] += hashes[there + k] * np.uint64(pow(0x9E3779B97F4A7C15, k, 1 << 64))
+                    rolled = mix(rolled)
+                    keep = place <= counts[owner] - size
+                    if size == words:
+                        # A short text is given once, here or as a run of its own length.
+                        keep |= (place == 0) & ~np.isin(counts[owner], shorter)
+                    if known is not None:
+                        keep &= has_first_bits(rolled, known, FILTER_BITS)
+                    keep = np.flatnonzero(keep)
+                    columns = [batch.column(0).slice(first, last - first).take(pa.array(owner[keep])), place[keep], rolled[keep].view(np.int64), counts[owner[keep]]]
+                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], [key, "at", "seed", "n_words"])
 
     return table.select(F.col(key).cast("long"), F.col("text").cast("string")).mapInArrow(roll, f"{key} long, at long, seed long, n_words long")
 
@@ -99,13 +103,14 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, tiling: Tiling = Tiling())
     Columns: ``doc_id``, ``item_id``, ``coverage`` (share of the item's words found),
     ``tiles`` (first word in the document, first word in the item, length). Takes
     ``doc_id`` and ``text``, and ``item_id`` and ``text``; other columns are ignored.
-    An item of fewer words than the shortest match counts only where it is the whole
-    document. Texts that are null or have no words, and rows without an id, match
+    An item of fewer words than the shortest match has to occur whole. Texts that are null or have no words, and rows without an id, match
     nothing. Repeated rows give one row. Without rows the result is empty.
     """
     items = stored(seeds(benchmark.where("item_id is not null"), "item_id", tiling.words).distinct(), "benchmark-seeds")
     known = first_bits(items, "seed", FILTER_BITS)
-    found = seeds(docs.where("doc_id is not null"), "doc_id", tiling.words, known)
+    # At most one row for each length below the shortest match.
+    shorter = tuple(row.n_words for row in items.where(F.col("n_words") < tiling.words).select("n_words").distinct().collect())
+    found = seeds(docs.where("doc_id is not null"), "doc_id", tiling.words, known, shorter)
     pairs = (
         found.join(items.withColumnsRenamed({"at": "item_at", "n_words": "item_words"}), "seed")
         .groupBy("doc_id", "item_id")

@@ -120,8 +120,10 @@ def train(docs: DataFrame, ratings: DataFrame, training: Training = Training())
     # The chosen ids are bounded by the training's limit, so they fit a broadcast.
     sample = docs.select("doc_id", F.col("text").cast("string").alias("text")).join(F.broadcast(chosen), "doc_id").select("grade", "text")
     rows = sample.mapInArrow(featured, "grade int, features binary, values binary").toPandas()
-    if rows["grade"].nunique() < len(grades):
-        return GradeModel(np.zeros(FEATURES, np.float32), tuple(grades), np.zeros(len(grades) - 1))
+    # Grades whose texts are all gone cannot be learned; the others still can.
+    grades = sorted(int(grade) for grade in rows["grade"].unique())
+    if len(grades) < 2:
+        return GradeModel(np.zeros(FEATURES, np.float32), tuple(grades or [0]), np.zeros(0))
     features = np.frombuffer(b"".join(rows["features"]), np.int32)
     values = np.frombuffer(b"".join(rows["values"]), np.float32)
     begins = np.r_[0, np.cumsum(rows["features"].map(len))] // 4

@@ -56,7 +56,7 @@ def test_whole_reordered_and_partial_passages(spark):
     documents = spark.createDataFrame(documents, "doc_id long, text string, at int")
     benchmark = spark.createDataFrame(benchmark, "text string, item_id long, seed int")
     got = {(r.doc_id, r.item_id): r for r in find_leaks(documents, benchmark).collect()}
-    assert set(got) == {(1, 3), (2, 4), (4, 6), (4, 7), (5, 8), (6, 20)}
+    assert set(got) == {(1, 3), (2, 4), (4, 6), (4, 7), (5, 8), (6, 20), (7, 20)}
     assert all(r.coverage == 1 for r in got.values())
     assert sorted(tuple(t) for t in got[2, 4].tiles) == [(10, 0, 20), (120, 20, 20)]
     part = find_leaks(documents, benchmark, Tiling(coverage=0.25)).where("doc_id = 3").collect()

@@ -38,6 +38,15 @@ def test_selection_on_held_out_texts(spark):
     assert sum(r.keep == r.doc_id % 2 for r in judged) > 0.93 * len(judged)
 
 
+def test_a_grade_without_texts_leaves_the_others(spark):
+    rows = rated(600, 2)
+    docs = spark.createDataFrame([(i, t, "clash") for i, t, _ in rows], SCHEMA)
+    ratings = spark.createDataFrame([(i, g) for i, _, g in rows] + [(9999, 2)], "doc_id long, grade int")
+    model = train(docs, ratings, Training(rounds=60))
+    got = {r.doc_id: r.expected_grade for r in grade_texts(docs, model).collect()}
+    assert model.grades == (0, 1) and np.mean([round(got[i]) == g for i, _, g in rows]) > 0.9
+
+
 def test_odd_rows_and_missing_ratings(spark):
     docs = spark.createDataFrame([(1, "a b", None), (1, "a b", None), (None, None, None), (2, "", None), (3, "x" * 10 ** 6, None)], SCHEMA)
     for rows in ([], [(1, 1)], [(1, None), (None, 1)], [(1, 1), (7, 0)], [(1, 1), (3, 0)]):
