@@ -23,6 +23,7 @@ from dataclasses import dataclass
 from functools import lru_cache
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -157,19 +158,17 @@ def pack_documents(docs: DataFrame, capacities: Capacities = Capacities(), token
     order = np.argsort(keys)
     keys, runs = keys[order], runs[order]
 
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            length, rank = (batch.column(name).to_numpy() for name in ("length", "rank"))
-            run = runs[np.searchsorted(keys, length << 44 | rank, "right") - 1]
-            columns = [batch.column(name) for name in kept] + [pa.array(run[:, 2] + rank - run[:, 1]), pa.array(run[:, 3])]
-            yield pa.RecordBatch.from_arrays(columns, [*kept, "sequence_id", "offset"])
+    @F.pandas_udf("sequence_id long, offset long")
+    def place(length: pd.Series, rank: pd.Series) -> pd.DataFrame:
+        run = runs[np.searchsorted(keys, length.to_numpy() << 44 | rank.to_numpy(), "right") - 1]
+        return pd.DataFrame({"sequence_id": run[:, 2] + rank.to_numpy() - run[:, 1], "offset": run[:, 3]})
 
     kept = [c for c in pieces.columns if c not in ("block", "nth")]
     before = Window.partitionBy("length").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    starts = per_block.select("length", "block", F.coalesce(F.sum("many").over(before), F.lit(0)).alias("before"))
-    ranked = pieces.join(starts, ["length", "block"]).select(*kept, (F.col("before") + F.col("nth")).alias("rank"))
-    kinds = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in pieces.schema if f.name in kept)
-    return ranked.mapInArrow(place, f"{kinds}, sequence_id long, offset long")
+    # Once written, its size is known, and the pieces need not be shuffled to meet a small table.
+    starts = stored(per_block.select("length", "block", F.coalesce(F.sum("many").over(before), F.lit(0)).alias("before")), "block-starts")
+    ranked = pieces.join(starts, ["length", "block"]).withColumn("place", place("length", F.col("before") + F.col("nth")))
+    return ranked.select(*kept, "place.*")
 
 
 def packed_documents(spark: SparkSession, source_dir: str) -> DataFrame:
