@@ -102,10 +102,12 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     """
     host, path = host_and_path(F.col("url"))
     parts = pages.select("page_id", F.col("url").cast("string").alias("url")).select("page_id", "url", host.alias("host"), path.alias("path"))
+    by_rule = longest_rule(F.col("host"), F.col("path"), rules, "verdict")
     return parts.select(
         "page_id", "host", "path",
         longest_rule(F.col("host"), F.col("path"), rules, "name").alias("rule"),
-        F.coalesce(longest_rule(F.col("host"), F.col("path"), rules, "verdict"), vocabulary_verdict()("url")).alias("verdict"),
+        # Urls that a rule decides are not searched for terms.
+        F.coalesce(by_rule, vocabulary_verdict()(F.when(by_rule.isNull(), F.col("url")))).alias("verdict"),
     )
 
 

@@ -1,4 +1,6 @@
-from dailyflash.llm.url_filter import judge_urls
+import random
+
+from dailyflash.llm.url_filter import SOFT_LIMIT, SOFT_TERMS, STRICT_TERMS, judge_urls
 
 
 def test_rules_then_vocabulary(spark):
@@ -25,3 +27,22 @@ def test_rules_then_vocabulary(spark):
     for row in got:
         assert tuple(row)[1:] == cases[row.page_id][1:], cases[row.page_id][0][:80]
     assert judge_urls(pages.limit(0)).count() == 0
+
+
+def test_terms_equal_a_plain_search(spark):
+    rng = random.Random(3)
+    terms = [*STRICT_TERMS, *SOFT_TERMS]
+    # Urls made up for the test.
+    urls = ["http://site.test/" + "".join(rng.choice([*rng.sample(terms, 3), "Ab", "9"]) + rng.choice(["", "-", "/", "_"]) for _ in range(rng.randint(1, 6))) for _ in range(500)]
+
+    def plain(url):
+        url, total = url.lower(), 0
+        for term in terms:
+            places = [k for k in range(len(url)) if url.startswith(term, k)]
+            alone = [k for k in places if not (k and url[k - 1].isalnum()) and not url[k + len(term):k + len(term) + 1].isalnum()]
+            total += (SOFT_LIMIT if term in STRICT_TERMS else SOFT_TERMS[term]) if alone else 0
+        return "block" if total >= SOFT_LIMIT else "allow"
+
+    got = {r.page_id: r.verdict for r in judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"), []).collect()}
+    want = [plain(url) for url in urls]
+    assert [got[k] for k in range(len(urls))] == want and len(set(want)) == 2
