@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from dailyflash.llm import language_model
-from dailyflash.llm.language_model import judge_texts, softmax
+from dailyflash.llm.language_model import LanguageModel, choices, judge_texts, softmax
 
 SCHEMA = "doc_id long, text string, word string"
 
@@ -47,6 +47,39 @@ def test_context_predicts_held_out_texts_better_than_counts(spark):
     assert np.mean([r.score / r.n_tokens for r in held]) > np.mean([r.base_score / r.n_tokens for r in held]) + 0.3
 
 
+def test_rare_words_are_predicted_from_their_context(spark):
+    # Made-up pairs of words, each too rare to be among the most frequent: the first of a pair tells the second.
+    def pairs(seed):
+        rng = random.Random(seed)
+        return " ".join(f"a{k} b{k}" for k in (rng.randrange(3000) for _ in range(150)))
+
+    docs = spark.createDataFrame([(i, pairs(i), None) for i in range(1500)], SCHEMA)
+    held = judge_texts(docs).where("held_out").collect()
+    assert np.mean([r.score / r.n_tokens for r in held]) > np.mean([r.base_score / r.n_tokens for r in held]) + 0.4
+
+
+@pytest.mark.parametrize("depth", [0, 1, 2])
+def test_chances_of_all_words_add_up_to_one(depth):
+    # After any context, the trained words and one unseen word in each last part share the whole chance.
+    rng = np.random.default_rng(depth)
+    words, counts = np.unique(rng.integers(0, 1 << 64, 3000, np.uint64)), np.sort(rng.integers(1, 50, 3000))[::-1]
+    own = language_model.digits(words, depth).astype(np.int64)
+    order = rng.permutation(len(words))
+    model = LanguageModel(words[order], counts, int(counts.sum()), len(words), np.bincount(own[order], counts, 16 ** depth), np.bincount(own, minlength=16 ** depth))
+    model.set_weights(rng.normal(size=model.weights().shape).astype(np.float32))
+    # Each word stands first in a text of its own, so that all have the same context.
+    tokens, logs = words[order], np.zeros(len(words))
+    for c in choices(model, tokens, np.arange(len(tokens) + 1)):
+        logs[c.tokens] += np.log(softmax(model.layers[c.layer], c.rows, c.prior)[np.arange(len(c.tokens)), c.chosen])
+    rest = model.place[model.known(tokens)] == (language_model.CLASSES - 1) * language_model.CLASS_WORDS
+    part = language_model.digits(tokens, depth).astype(np.int64)
+    known = np.exp(logs) * np.where(rest, (counts + 0.5) / model.part_mass[part], 1)
+    first = np.unique(part[rest], return_index=True)[1]
+    unseen = (np.exp(logs) * 0.5 / model.part_mass[part])[rest][first]
+    assert rest.sum() > 1000 and len(first) == 16 ** depth
+    assert math.isclose(known.sum() + unseen.sum(), 1, rel_tol=1e-3)
+
+
 def test_chances_add_up_to_one():
     rng = np.random.default_rng(0)
     chances = softmax(rng.normal(size=(50, 8)).astype(np.float32), rng.integers(0, 50, (3, 20)), np.zeros(8, np.float32))
