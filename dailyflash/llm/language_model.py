@@ -5,7 +5,7 @@ feature) and both together, each hashed to a row of weights. The softmax is
 factored: first the class of the word, then the word within its class. The most
 frequent words have classes of their own. All others form one class, which is split
 into 16 parts by the first digit of the word's hash, each of these by the next digit,
-and so on until a part holds some 16 to 256 words, whose shares follow from their counts. The
+and so on until a part holds some 256 to 4096 words, whose shares follow from their counts. The
 larger the vocabulary, the more often it is split. The weights are trained by
 gradient updates: in every round each task improves the shared weights on its part
 of the texts, and the changes of all tasks are averaged.
@@ -28,9 +28,9 @@ from .words import in_fold, mix, segment_sums, slices, stored, word_hashes
 
 CLASSES, CLASS_WORDS = 16, 32
 # Splits of the class of less frequent words: how many ways, how many words a last part has at least on average, and how deep.
-WAYS, PART_WORDS, DEEPEST = 16, 16, 5
+WAYS, PART_WORDS, DEEPEST = 16, 256, 5
 # Feature rows of each layer, as powers of two: an eighth of the vocabulary within these bounds.
-LEAST_ROW_BITS, MOST_ROW_BITS = 12, 16
+LEAST_ROW_BITS, MOST_ROW_BITS = 12, 14
 # Frequent words are kept in this many slots, one each; a word whose slot is taken counts as a rare one.
 SLOT_BITS, FREQUENT = 20, 1 << 17
 END, START = np.uint64(0x1B873593), np.uint64(0xCC9E2D51)
@@ -136,12 +136,12 @@ def context_hashes(tokens: np.ndarray, at: np.ndarray) -> np.ndarray:
 
 def softmax(weights: np.ndarray, rows: np.ndarray, prior: np.ndarray) -> np.ndarray:
     """Chances of each outcome for every token, from its feature rows."""
-    logits = weights[rows[0]] + prior
+    logits = weights.take(rows[0], axis=0)
+    logits += prior
     for own in rows[1:]:
-        logits += weights[own]
-    logits -= logits.max(axis=1, keepdims=True)
-    np.exp(logits, out=logits)
-    logits /= logits.sum(axis=1, keepdims=True)
+        logits += weights.take(own, axis=0)
+    np.exp(np.clip(logits, -60, 60, out=logits), out=logits)
+    logits /= np.einsum("ij->i", logits)[:, None]
     return logits
 
 
@@ -153,12 +153,13 @@ def improve(weights: np.ndarray, seen: np.ndarray, rows: np.ndarray, chances: np
         order = np.argsort(own, kind="stable")
         ranked = own[order]
         starts = np.flatnonzero(np.r_[True, ranked[1:] != ranked[:-1]])
-        pull = np.add.reduceat(chances[order], starts)
+        # Read as complex numbers, two columns are added at once.
+        pull = np.add.reduceat(chances.take(order, axis=0).view(np.complex64), starts).view(np.float32)
         touched = ranked[starts]
         moved = seen[touched] + np.einsum("ij,ij->i", pull, pull) / pull.shape[1]
         seen[touched] = moved
         pull *= (rate / np.sqrt(1 + moved))[:, None]
-        weights[touched] += pull
+        weights[touched] = weights.take(touched, axis=0) + pull
 
 
 @dataclass
