@@ -42,3 +42,20 @@ def test_a_detection_within_a_surer_one_is_dropped(spark):
     docs = spark.createDataFrame([(1, "This is licensed under the GPL version 3 license. The MIT license is another.")], "doc_id long, text string")
     row = scan_licenses(docs).first()
     assert [(d.label, d.first, d.last) for d in sorted(row.detections, key=lambda d: d.first)] == [("gpl-3.0", 2, 8), ("mit", 10, 11)]
+
+
+def test_long_texts_are_scanned_in_overlapping_segments(spark):
+    # A statement before, across and after the border of a segment.
+    notice = "licensed under the terms of the gnu lesser general public license version 3"
+    docs = [(n, " ".join(["word"] * n + [notice] + ["word"] * 700 + ["mit license"])) for n in (0, 480, 488, 495, 499, 500, 501, 999)]
+    for row in scan_licenses(spark.createDataFrame(docs, "doc_id long, text string")).collect():
+        found = {(d.label, d.first - row.doc_id, d.last - row.doc_id) for d in row.detections}
+        assert found == {("lgpl-3.0", 7, 12), ("mit", 713, 714)}, row.doc_id
+
+
+def test_work_grows_with_the_text_not_with_pairs_of_statements(spark):
+    many = 100_000
+    text = "cc by " * many + "MIT license. " * 2000
+    row = scan_licenses(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
+    assert (row.n_words, row.n_base, row.last_word) == (2 * many + 4000, many, 2 * many - 2)
+    assert len([d for d in row.detections if d.label == "mit"]) == 2000
