@@ -39,15 +39,45 @@ RULES = (
 
 # One of these is enough to reject a url.
 STRICT_TERMS = (
-    "porn", "porno", "pornhub", "xxx", "hentai", "camgirl", "camgirls", "sexcam", "sexcams", "milf", "gangbang",
-    "onlinecasino", "casino-bonus", "viagra", "cialis", "warez", "keygen", "payday-loan", "payday-loans",
+    # Pornography, in English, German, French and Spanish.
+    "porn", "porno", "porns", "pornos", "pornhub", "pornstar", "pornstars", "freeporn", "xxx", "hentai", "camgirl", "camgirls", "sexcam", "sexcams",
+    "sexchat", "sextube", "sexshop", "milf", "milfs", "gangbang", "blowjob", "cumshot", "creampie", "upskirt", "escortgirls", "callgirls",
+    "pornofilme", "sexfilme", "gratisporno", "sexkontakte", "hobbyhuren", "fickfilme", "pornographie", "plancul", "filmx", "pornogratis", "videosporno", "peliculasporno",
+    # Gambling.
+    "onlinecasino", "onlinecasinos", "online-casino", "online-casinos", "casino-bonus", "casinobonus", "slot-machines", "freespins", "free-spins", "sportwetten-bonus",
+    "casino-en-ligne", "casino-en-linea", "casinos-online", "spielautomaten-kostenlos", "tragamonedas-gratis",
+    # Medicines and loans as spam offers them.
+    "viagra", "cialis", "levitra", "kamagra", "sildenafil-kaufen", "payday-loan", "payday-loans", "paydayloan", "paydayloans",
+    # Pirated software and media.
+    "warez", "keygen", "keygens", "crackz", "serialz", "nulled", "torrentz", "thepiratebay",
 )
-# These reject a url when the weights of the distinct ones in it reach SOFT_LIMIT.
-SOFT_TERMS = {
-    "sex": 1.5, "sexy": 1.0, "adult": 1.0, "nude": 1.5, "naked": 1.0, "escort": 1.5, "escorts": 1.5, "erotic": 1.5, "fetish": 1.5,
-    "webcam": 0.5, "dating": 1.0, "hot": 0.5, "girls": 0.5, "casino": 1.5, "poker": 1.0, "slots": 1.0, "betting": 1.0, "jackpot": 1.0,
-    "bonus": 0.5, "torrent": 1.0, "crack": 1.0, "serial": 0.5, "pills": 1.0, "pharmacy": 0.5, "replica": 1.0, "cheap": 0.5, "free": 0.5,
+# These reject a url when the weights of the distinct ones in it reach SOFT_LIMIT. By weight: terms that say much, something, or little by themselves.
+WEIGHTED_TERMS = {
+    1.5: """
+        sex nude nudes escort escorts erotic erotica fetish bdsm striptease stripper strippers casino casinos
+        erotik nackt huren bordell spielbank
+        sexe nue nues erotique libertin
+        sexo desnuda desnudas erotico erotica-gratis putas
+    """,
+    1.0: """
+        sexy adult naked dating hookup hookups lingerie swinger swingers topless voyeur webcams
+        poker slots slot betting bet bets jackpot roulette blackjack baccarat bookmaker bookmakers gambling sportsbook lottery
+        torrent torrents crack cracked pills steroids replica replicas counterfeit botox
+        partnersuche seitensprung freizeitkontakte spielautomaten sportwetten wetten lotto potenzmittel raubkopie
+        rencontre rencontres coquine coquines paris-sportifs loterie contrefacon machines-a-sous
+        citas contactos apuestas tragamonedas tragaperras ruleta loteria pastillas replicas-baratas
+    """,
+    0.5: """
+        webcam hot girls girl babes singles single cam live uncensored amateur mature
+        bonus spins win winner deposit odds vip
+        serial patch activator unlocked apk-mod download full-version
+        pharmacy pill weight-loss cheap free discount loan loans credit cash fast-cash prescription
+        kostenlos gratis heiss frauen billig kredit apotheke gewinn rezeptfrei
+        gratuit gratuits chaud chaudes femmes pas-cher pharmacie sans-ordonnance gagner
+        caliente calientes chicas mujeres barato baratos farmacia sin-receta prestamo ganar
+    """,
 }
+SOFT_TERMS = {term: weight for weight, terms in WEIGHTED_TERMS.items() for term in terms.split()}
 SOFT_LIMIT = 2.0
 
 

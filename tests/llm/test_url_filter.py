@@ -16,6 +16,9 @@ def test_rules_then_vocabulary(spark):
         ("https://a.org/sex-education", "a.org", "/sex-education", None, "allow"),
         ("https://a.org/sex/sex/sex", "a.org", "/sex/sex/sex", None, "allow"),
         ("https://a.org/nude-webcam", "a.org", "/nude-webcam", None, "block"),
+        ("https://a.org/spielautomaten/wetten", "a.org", "/spielautomaten/wetten", None, "block"),
+        ("https://a.org/apuestas-gratis", "a.org", "/apuestas-gratis", None, "allow"),
+        ("https://a.org/download/free", "a.org", "/download/free", None, "allow"),
         ("no url", "", "", None, "allow"),
         ("", "", "", None, "allow"),
         (None, "", "", None, "allow"),
