@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .components import components
-from .words import first_bits, has_first_bits, mix, shingle_sets, slices, stored
+from .words import broadcast_if_few, first_bits, has_first_bits, mix, shingle_sets, slices, stored
 
 # Sizes of neighbouring bands grow by this factor.
 BAND = 1.5
@@ -32,7 +32,7 @@ SKETCH_BITS = 1024
 BLOCK_SHINGLES, BLOCK_DOCUMENTS = 2_000_000, 4000
 # Shingles that at least COMMON_TEXTS of about SAMPLE_TEXTS texts share are common. They only decide which parts are listed.
 SAMPLE_TEXTS, COMMON_TEXTS, COMMON_BITS = 8000, 3, 24
-# The filter for parts that several documents share has eight bits for each of them, and at most 32 MB.
+# A filter for parts has 128 bits or more for each of them, and at most 32 MB.
 LEAST_FILTER_BITS, MOST_FILTER_BITS = 16, 28
 
 
@@ -151,22 +151,40 @@ def possible_links(nodes: np.ndarray, sizes: np.ndarray, sketches: np.ndarray, l
     return links
 
 
-def candidate_links(nodes: DataFrame, likeness: Likeness) -> DataFrame:
-    """Possible links (a, b) among ``nodes`` (node, n_shingles, sketch, parts) that share a part."""
-    parts = nodes.select("node", F.explode("parts").alias("part")).groupBy("part").agg(F.count("*").alias("many"))
-    shared = stored(parts.where("many > 1"), "shared-parts")
-    bits = min(MOST_FILTER_BITS, max(LEAST_FILTER_BITS, shared.count().bit_length() + 3))
+def parts_listed(nodes: DataFrame, shared: DataFrame, *columns: str) -> DataFrame:
+    """``columns`` of every node with each of its parts that may be among the stored ``shared`` ones."""
+    bits = min(MOST_FILTER_BITS, max(LEAST_FILTER_BITS, shared.count().bit_length() + 7))
     known = first_bits(shared, "part", bits)
 
     def sift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            lists = batch.column(3)
+            lists = batch.column(len(columns))
             owners, values = np.repeat(np.arange(len(batch)), lists.value_lengths().fill_null(0).to_numpy()), lists.flatten().to_numpy().view(np.uint64)
             keep = np.flatnonzero(has_first_bits(values, known, bits))
             for first in range(0, len(keep), 50_000):
                 own = keep[first:first + 50_000]
-                columns = [batch.column(k).take(pa.array(owners[own])) for k in range(3)]
-                yield pa.RecordBatch.from_arrays([*columns, pa.array(values[own].view(np.int64))], ["node", "n_shingles", "sketch", "part"])
+                taken = [batch.column(k).take(pa.array(owners[own])) for k in range(len(columns))]
+                yield pa.RecordBatch.from_arrays([*taken, pa.array(values[own].view(np.int64))], [*columns, "part"])
+
+    rows = nodes.select(*columns, "parts")
+    return rows.mapInArrow(sift, ", ".join(f"{name} {kind}" for name, kind in rows.dtypes[:-1]) + ", part long")
+
+
+def telling_parts(nodes: DataFrame) -> DataFrame:
+    """Parts that several nodes share, and how ``many`` do: one part for each group of nodes that share any.
+
+    Two texts that are alike share most of their parts, and comparing them once is enough.
+    """
+    parts = nodes.select(F.explode("parts").alias("part")).groupBy("part").agg(F.count("*").alias("many"))
+    listed = parts_listed(nodes, stored(parts.where("many > 1"), "shared-parts"), "node")
+    half = [F.sum(bits).alias(name) for name, bits in (("low", F.xxhash64("node").bitwiseAND(0xFFFFFFFF)), ("high", F.shiftrightunsigned(F.xxhash64("node"), 32)))]
+    shared = listed.groupBy("part").agg(F.count("*").alias("many"), F.min("node").alias("least"), *half).where("many > 1")
+    return stored(shared.groupBy("many", "least", "low", "high").agg(F.min("part").alias("part")).select("part", "many"), "telling-parts")
+
+
+def candidate_links(nodes: DataFrame, likeness: Likeness) -> DataFrame:
+    """Possible links (a, b) among ``nodes`` (node, n_shingles, sketch, parts) that share a part."""
+    shared = telling_parts(nodes)
 
     def link(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by("part")
@@ -183,7 +201,7 @@ def candidate_links(nodes: DataFrame, likeness: Likeness) -> DataFrame:
                 found.update(possible_links(node[a:b], size[a:b], sketches[a:b], likeness))
         return pa.table({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
 
-    sifted = nodes.select("node", "n_shingles", "sketch", "parts").mapInArrow(sift, "node long, n_shingles long, sketch binary, part long")
+    sifted = parts_listed(nodes, shared, "node", "n_shingles", "sketch")
     large = stored(shared.where(F.col("many") > BLOCK_DOCUMENTS).select("part", F.ceil(F.col("many") / BLOCK_DOCUMENTS).cast("int").alias("blocks")), "large-parts")
     tasks = int(shared.agg(F.sum(F.when(F.col("many") <= BLOCK_DOCUMENTS, F.col("many")))).first()[0] or 0) // 20_000 + 1
     sized = sifted.join(large, "part", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
@@ -260,16 +278,18 @@ def jaccard_groups(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFram
     sets = stored(marked_sets(docs, likeness), "shingle-sets")
     key = ["set_a", "set_b"]
     classes = stored(sets.where("n_shingles > 0").groupBy(key).agg(F.min("doc_id").alias("node")), "set-classes")
-    nodes = sets.join(classes.withColumnRenamed("node", "doc_id"), [*key, "doc_id"], "left_semi").withColumnRenamed("doc_id", "node")
+    # Copies are few as a rule, and leaving them out moves no sketches.
+    copies = stored(sets.select(*key, "doc_id").join(classes, key).where("doc_id > node").select(*key, "doc_id").distinct(), "copies")
+    nodes = sets.where("n_shingles > 0 and doc_id is not null").join(broadcast_if_few(copies), [*key, "doc_id"], "left_anti").withColumnRenamed("doc_id", "node")
     clusters = components(candidate_links(nodes, likeness)).withColumnRenamed("component", "cluster")
 
     sizes = clusters.join(nodes.select("node", "n_shingles"), "node").groupBy("cluster").agg(F.sum("n_shingles").alias("shingles"), F.count("*").alias("many"))
     blocks = F.greatest(F.ceil(F.col("shingles") / BLOCK_SHINGLES), F.ceil(F.col("many") / BLOCK_DOCUMENTS)).cast("int")
     sizes = stored(sizes.select("cluster", "shingles", blocks.alias("blocks")), "clusters")
     tasks = int(sizes.where("blocks = 1").agg(F.sum("shingles")).first()[0] or 0) // (BLOCK_SHINGLES // 32) + 1
-    placed = dealt(clusters.join(sizes.drop("shingles"), "cluster"), "cluster", tasks)
     texts = docs.select(F.col("doc_id").cast("long").alias("node"), F.col("text").cast("string").alias("text"))
-    groups = components(linked_nodes(texts.join(placed, "node"), likeness))
+    placed = texts.join(broadcast_if_few(clusters), "node").join(broadcast_if_few(sizes.drop("shingles")), "cluster")
+    groups = components(linked_nodes(dealt(placed, "cluster", tasks), likeness))
     least = groups.join(groups.groupBy("component").agg(F.min("node").alias("component_id")), "component").select("node", "component_id")
     return (
         sets.drop("parts", "sketch").join(classes, key, "left").withColumn("node", F.when(F.col("n_shingles") > 0, F.col("node")).otherwise(F.col("doc_id")))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from dailyflash.operators.sizing import stored
 
-__all__ = ["first_bits", "has_first_bits", "in_fold", "mix", "segment_sums", "shingle_sets", "slices", "stored", "text_bytes", "word_hashes"]
+__all__ = ["broadcast_if_few", "first_bits", "has_first_bits", "in_fold", "mix", "segment_sums", "shingle_sets", "slices", "stored", "text_bytes", "word_hashes"]
 
 _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
@@ -25,6 +25,9 @@ _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
 SLICE_BYTES = 1 << 20
 SLICE_ROWS = 1 << 16
 
+# Sets of ids up to this many rows are sent to all executors, so that the texts they belong to stay where they are.
+FEW_ROWS = 1_000_000
+
 _LOW_48 = np.uint64((1 << 48) - 1)
 
 _BREAK = np.zeros(256, bool)
@@ -142,6 +145,11 @@ def has_first_bits(hashes: np.ndarray, known: np.ndarray, bits: int) -> np.ndarr
     return (known[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
 
 
+def broadcast_if_few(rows: DataFrame) -> DataFrame:
+    """``rows``, a stored set of ids, marked for a broadcast join unless it is large."""
+    return F.broadcast(rows) if rows.count() <= FEW_ROWS else rows
+
+
 def in_fold(key: str, folds: int, fold: int) -> F.Column:
     """Whether a row falls in one of ``folds`` parts by the CRC-32 of its key written as text; null keys are in part 0."""
     return F.coalesce(F.crc32(F.col(key).cast("string").cast("binary")) % folds, F.lit(0)) == fold

@@ -5,7 +5,7 @@ import pytest
 
 from dailyflash.llm import jaccard_join
 from dailyflash.llm.components import components
-from dailyflash.llm.jaccard_join import Likeness, jaccard_groups
+from dailyflash.llm.jaccard_join import Likeness, jaccard_groups, marked_sets, telling_parts
 
 
 def shingles(text, width):
@@ -68,3 +68,12 @@ def test_components_of_paths_stars_and_pairs(spark, monkeypatch, few):
     assert set(got) == {*range(1, 61), *range(100, 160), 200, 201}
     assert len({got[k] for k in range(1, 61)}) == len({got[k] for k in range(100, 160)}) == 1
     assert len(set(got.values())) == 3
+
+
+def test_texts_that_share_many_parts_are_compared_under_one(spark):
+    words = [f"word{k}" for k in range(400)]
+    alike = [" ".join([*words[:cut], "another", *words[cut:]]) for cut in (100, 300)]
+    nodes = marked_sets(spark.createDataFrame(list(enumerate(alike)), "doc_id long, text string"), Likeness()).withColumnRenamed("doc_id", "node")
+    parts = [set(row.parts) for row in nodes.collect()]
+    assert len(parts[0] & parts[1]) > 20
+    assert [row.many for row in telling_parts(nodes).collect()] == [2]
