@@ -11,11 +11,16 @@ been written to the shuffle.
 
 Each call has a folder of its own, so a later build never meets the rows of an
 earlier one, and a lost executor loses none of them.
+
+Where an intermediate is too large to broadcast, a bit for each of its keys still is
+small enough. :func:`possible_matches` uses these bits to leave out most rows of the
+large partner before they are shuffled.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ..session import fresh_folder
 
@@ -25,3 +30,18 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     folder = fresh_folder(df.sparkSession, purpose)
     df.write.parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
+# Below this many rows Spark broadcasts an intermediate itself. The bits of a larger one take 8 MB at most.
+FEW_ROWS, MOST_BITS = 10_000, 26
+
+
+def possible_matches(table: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
+    """Rows of ``table`` whose ``key`` may be in the stored set ``wanted``: all that are, and few others."""
+    many = wanted.count()
+    if many < FEW_ROWS:
+        return table
+    place = F.pmod(F.xxhash64(key), F.lit(1 << min(MOST_BITS, many.bit_length() + 4)))
+    word, bit = F.shiftright(place, 6), F.call_function("shiftleft", F.lit(1).cast("bigint"), place.bitwiseAND(63).cast("int"))
+    known = F.broadcast(wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits")))
+    return table.join(known, (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0), "left_semi")

@@ -206,7 +206,7 @@ def join_eligible_orders(spark: SparkSession, source_dir: str, as_of: dt.datetim
                          rules: ReportRules = DEFAULT_RULES) -> DataFrame:
     """Live, sold booking lines of each feed's eligible orders, one row per eligible order row."""
     build = _build(spark, source_dir, as_of, rules)
-    lines = bk.eligible_booking_lines(build.bookings, build.sources.booking_detail, rules)
+    lines = bk.eligible_booking_lines(build.bookings, build.booking_detail, rules)
     return od.expand_copies(lines).select(
         "feed", "booking_header_id", "order_no", "l3_item_code", "stock_type", "booking_quantity")
 
@@ -222,7 +222,7 @@ def join_order_detail(spark: SparkSession, source_dir: str, as_of: dt.datetime |
                       rules: ReportRules = DEFAULT_RULES) -> DataFrame:
     """Eligible order rows of each feed with their order lines, repeats multiplied."""
     build = _build(spark, source_dir, as_of, rules)
-    pairs = ln.eligible_order_line_pairs(build.order_set, build.sources)
+    pairs = ln.eligible_order_line_pairs(build.order_set, build.order_tables)
     return od.expand_copies(pairs).select("feed", *od.ORDER_COLUMNS, *ln.LINE_COLUMNS)
 
 

@@ -11,13 +11,15 @@ Plan outline, per build (one or many reporting windows)::
 The two stored sets are small (one window of orders), so the joins against
 the large history tables (order detail, allocations, booking header and detail)
 broadcast them and stream the large tables without a shuffle; if they are too
-large to broadcast, Spark plans shuffle joins instead.
+large to broadcast, Spark plans shuffle joins instead, of the rows that a filter
+on the keys lets through.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Iterable
+from dataclasses import replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame, Window
@@ -34,13 +36,16 @@ from ..operators.orders import (
     window_order_set,
 )
 from ..operators.sales import ITEM_KEYS, item_sales, lines_with_booked
-from ..operators.sizing import stored
+from ..operators.sizing import possible_matches, stored
 from ..operators.stock import stock_position
 from ..rules import DEFAULT_RULES, ReportRules
 from ..session import checkpoint_root
 from ..sources.schemas import REPORT_COLUMNS
 from ..sources.tables import SourceTables
 
+# Builds of up to this many windows leave out the rows of other windows' orders before they join the history tables.
+FEW_WINDOWS = 7
+
 
 class ReportBuild:
     """The intermediate sets of one report build over the given windows.
@@ -69,20 +74,37 @@ class ReportBuild:
     def multiplicity(self) -> DataFrame:
         return order_multiplicity(self.order_set)
 
+    def _of(self, wanted: DataFrame, table: DataFrame, key: str) -> DataFrame:
+        """``table`` less most rows that match nothing in ``wanted``; whole where many windows are built, which match most rows."""
+        few = self.windows is not None and len(self.windows) <= FEW_WINDOWS
+        return possible_matches(table, key, wanted) if few else table
+
+    @cached_property
+    def order_tables(self) -> SourceTables:
+        """The sources with only those lines, allocations and booking headers that may belong to the window's orders."""
+        of_orders = lambda table: self._of(self.order_set, table, "order_no")
+        feeds = tuple(replace(ft, details=of_orders(ft.details), inventory=of_orders(ft.inventory)) for ft in self.sources.feeds)
+        return replace(self.sources, feeds=feeds, booking_header=of_orders(self.sources.booking_header))
+
     @cached_property
     def bookings(self) -> DataFrame:
         """Live booking headers of the window's orders, with copies [stored]."""
-        return window_bookings(self.sources.booking_header, self.multiplicity)
+        return window_bookings(self.order_tables.booking_header, self.multiplicity)
+
+    @cached_property
+    def booking_detail(self) -> DataFrame:
+        """Booking lines that may belong to the window's live bookings."""
+        return self._of(self.bookings, self.sources.booking_detail, "booking_header_id")
 
     @cached_property
     def booked(self) -> DataFrame:
         """Booked units per feed, window, order and SKU."""
-        return booked_quantity(self.bookings, self.sources.booking_detail, self.rules)
+        return booked_quantity(self.bookings, self.booking_detail, self.rules)
 
     @cached_property
     def lines(self) -> DataFrame:
         """Lines of the window's orders, one row per line and allocation, with copies."""
-        return order_lines(self.order_set, self.sources, self.rules)
+        return order_lines(self.order_set, self.order_tables, self.rules)
 
     @cached_property
     def lines_booked(self) -> DataFrame:

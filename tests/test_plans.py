@@ -4,6 +4,7 @@ import uuid
 
 import pytest
 
+from dailyflash.operators import sizing
 from dailyflash.plans import jobs
 from dailyflash.plans.report import flash_report_item
 from dailyflash.sources.tables import read_catalog_sources
@@ -134,3 +135,11 @@ def test_without_broadcasts_the_report_falls_back_to_shuffle_joins(spark, sf001_
                 spark.conf.set(k, v)
     assert got == expected
     assert "BroadcastHashJoin" not in plan and "SortMergeJoin" in plan
+
+
+def test_rows_of_other_orders_are_left_out_before_they_are_joined(spark, monkeypatch):
+    monkeypatch.setattr(sizing, "FEW_ROWS", 0)
+    numbers = lambda n: spark.range(n).selectExpr("concat('order-', id) as order_no")
+    left = sizing.possible_matches(numbers(50_000), "order_no", numbers(1000))
+    assert numbers(1000).exceptAll(left).isEmpty()
+    assert left.count() < 10_000
