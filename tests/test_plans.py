@@ -143,3 +143,10 @@ def test_rows_of_other_orders_are_left_out_before_they_are_joined(spark, monkeyp
     left = sizing.possible_matches(numbers(50_000), "order_no", numbers(1000))
     assert numbers(1000).exceptAll(left).isEmpty()
     assert left.count() < 10_000
+
+
+def test_filtered_tables_give_the_same_report(spark, sf001_dir, monkeypatch):
+    report = lambda: sorted(map(tuple, jobs.flash_report_item(spark, sf001_dir, AS_OF).collect()), key=str)
+    whole = report()
+    monkeypatch.setattr(sizing, "FEW_ROWS", 0)
+    assert whole and report() == whole
