@@ -6,7 +6,7 @@ import pytest
 
 from dailyflash.operators import sizing
 from dailyflash.plans import jobs
-from dailyflash.plans.report import flash_report_item
+from dailyflash.plans.report import build_for_run, flash_report_item
 from dailyflash.sources.tables import read_catalog_sources
 
 AS_OF = "2026-11-25 17:30:00"
@@ -150,3 +150,9 @@ def test_filtered_tables_give_the_same_report(spark, sf001_dir, monkeypatch):
     whole = report()
     monkeypatch.setattr(sizing, "FEW_ROWS", 0)
     assert whole and report() == whole
+
+
+def test_booking_lines_of_other_windows_are_left_out(spark, sf001_sources, monkeypatch):
+    monkeypatch.setattr(sizing, "FEW_ROWS", 0)
+    build = build_for_run(sf001_sources, AS_OF)[1]
+    assert build.booking_detail.count() < sf001_sources.booking_detail.count() / 2
