@@ -74,3 +74,10 @@ def booked_quantity(bookings: DataFrame, detail: DataFrame, rules: ReportRules =
     lines = booked_units(eligible_booking_lines(bookings, detail, rules), rules, weight="copies")
     return (lines.groupBy("feed", "window_date", "order_no", "l3_item_code")
             .agg(F.sum("units").alias("item_quantity")))
+
+
+def booked_per_order(header: DataFrame, detail: DataFrame, rules: ReportRules = DEFAULT_RULES) -> DataFrame:
+    """Live, non-gift booked ``units`` per order number and SKU, each booking line once, dealt by order number."""
+    live = live_bookings(header).select("booking_header_id", "order_no")
+    lines = booked_units(eligible_booking_lines(live, detail, rules), rules).select("order_no", "l3_item_code", "units")
+    return lines.repartition("order_no").groupBy("order_no", "l3_item_code").agg(F.sum("units").alias("units"))

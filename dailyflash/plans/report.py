@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from ..functions.clock import ReportWindow, ntz, parse_wall_time, run_time_of_window, window_closing_on, window_for_run
 from ..functions.measures import remaining_stock
-from ..operators.bookings import booked_quantity, window_bookings
+from ..operators.bookings import booked_per_order, booked_quantity, window_bookings
 from ..operators.lines import order_lines
 from ..operators.orders import (
     all_orders,
@@ -39,7 +39,7 @@ from ..operators.sales import ITEM_KEYS, item_sales, lines_with_booked
 from ..operators.sizing import possible_matches, stored
 from ..operators.stock import stock_position
 from ..rules import DEFAULT_RULES, ReportRules
-from ..session import checkpoint_root
+from ..session import checkpoint_root, share_partitions
 from ..sources.schemas import REPORT_COLUMNS
 from ..sources.tables import SourceTables
 
@@ -60,6 +60,9 @@ class ReportBuild:
         self.sources = sources
         self.windows = None if windows is None else tuple(windows)
         self.rules = rules
+        # Most orders belong to some window, so builds of many windows read the tables whole.
+        self.few_windows = self.windows is not None and len(self.windows) <= FEW_WINDOWS
+        share_partitions(sources.booking_header.sparkSession)
         # A stream already holds the counted order set and passes it in; it is built otherwise.
         if order_set is not None:
             self.__dict__["order_set"] = order_set
@@ -72,12 +75,12 @@ class ReportBuild:
 
     @cached_property
     def multiplicity(self) -> DataFrame:
-        return order_multiplicity(self.order_set)
+        """Eligible order rows per feed, window and order number."""
+        return order_multiplicity(self.order_set if self.few_windows else self.order_set.repartition("order_no"))
 
     def _of(self, wanted: DataFrame, table: DataFrame, key: str) -> DataFrame:
-        """``table`` less most rows that match nothing in ``wanted``; whole where many windows are built, which match most rows."""
-        few = self.windows is not None and len(self.windows) <= FEW_WINDOWS
-        return possible_matches(table, key, wanted) if few else table
+        """``table`` less most rows that match nothing in ``wanted``; whole where many windows are built."""
+        return possible_matches(table, key, wanted) if self.few_windows else table
 
     @cached_property
     def order_tables(self) -> SourceTables:
@@ -96,9 +99,16 @@ class ReportBuild:
         """Booking lines that may belong to the window's live bookings."""
         return self._of(self.bookings, self.sources.booking_detail, "booking_header_id")
 
+    @cached_property
+    def booked_once(self) -> DataFrame:
+        """Booked ``units`` per feed, window, order and SKU, however many order rows there are (``copies``)."""
+        return self.multiplicity.join(booked_per_order(self.sources.booking_header, self.sources.booking_detail, self.rules), "order_no")
+
     @cached_property
     def booked(self) -> DataFrame:
         """Booked units per feed, window, order and SKU."""
+        if not self.few_windows:
+            return self.booked_once.select("feed", "window_date", "order_no", "l3_item_code", (F.col("units") * F.col("copies")).alias("item_quantity"))
         return booked_quantity(self.bookings, self.booking_detail, self.rules)
 
     @cached_property

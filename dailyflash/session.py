@@ -8,11 +8,13 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings for report runs: adaptive execution (coalescing and skew handling at
-# runtime), UTC as session zone for readable logs (results never depend on it).
+# runtime), UTC as session zone for readable logs (results never depend on it), and
+# joins that use partitions dealt by some of their keys (see share_partitions).
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.requireAllClusterKeysForCoPartition": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -29,6 +31,15 @@ def build_session(app_name: str = "dailyflash", master: str | None = None, **con
     return builder.getOrCreate()
 
 
+def share_partitions(spark: SparkSession) -> None:
+    """Let the session's joins use partitions that were dealt by only some of their keys.
+
+    The report joins lines, allocations and bookings by order number and one more key.
+    With this setting they are shuffled once, by order number, and not again for each join.
+    """
+    spark.conf.set("spark.sql.requireAllClusterKeysForCoPartition", "false")
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
 

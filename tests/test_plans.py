@@ -1,5 +1,6 @@
 """Shape of the physical plans: built-in expressions only, pushed-down scans, no shuffle of history tables."""
 
+import re
 import uuid
 
 import pytest
@@ -156,3 +157,24 @@ def test_booking_lines_of_other_windows_are_left_out(spark, sf001_sources, monke
     monkeypatch.setattr(sizing, "FEW_ROWS", 0)
     build = build_for_run(sf001_sources, AS_OF)[1]
     assert build.booking_detail.count() < sf001_sources.booking_detail.count() / 2
+
+
+@pytest.fixture
+def no_broadcast(spark):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def shuffle_keys(df):
+    """The columns of every shuffle by hash in the plan."""
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return [re.sub(r"#\d+L?", "", keys).split(", ")[:-1] for keys in re.findall(r"Exchange hashpartitioning\(([^)]*)\)", plan)]
+
+
+def test_lines_of_many_windows_are_not_shuffled_again_for_their_allocations(spark, sf001_dir, no_broadcast):
+    dates = jobs.dates_between("2026-11-16", "2026-11-30")
+    keys = shuffle_keys(jobs.flash_report_history(spark, sf001_dir, dates))
+    assert ["order_no"] in keys
+    assert not [k for k in keys if "order_detail_no" in k]
