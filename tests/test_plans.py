@@ -178,3 +178,9 @@ def test_lines_of_many_windows_are_not_shuffled_again_for_their_allocations(spar
     keys = shuffle_keys(jobs.flash_report_history(spark, sf001_dir, dates))
     assert ["order_no"] in keys
     assert not [k for k in keys if "order_detail_no" in k]
+
+
+def test_lines_of_all_windows_are_not_shuffled_again_for_their_booked_units(spark, sf001_dir, no_broadcast):
+    keys = shuffle_keys(jobs.flash_report_history(spark, sf001_dir))
+    assert ["order_no"] in keys
+    assert not [k for k in keys if "order_no" in k and "l3_item_code" in k]
