@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ..functions.clock import DAY, parse_wall_time, window_closing_on, window_date, window_for_run
 from ..functions.measures import null_to_zero
-from ..operators.bookings import booked_units, eligible_booking_lines, live_bookings, sold_booking_lines
+from ..operators.bookings import live_bookings, sold_booking_lines
 from ..operators.orders import all_order_details, all_orders, eligible_orders
 from ..operators.sizing import stored
 from ..operators.stock import stock_position
@@ -82,8 +82,7 @@ def reconcile_report(spark: SparkSession, source_dir: str, rules: ReportRules =
     orders = build.multiplicity.join(priced, ["feed", "order_no"], "left").groupBy(*window).agg(
         F.count("*").alias("order_count"), F.count_if(F.col("lines").isNull()).alias("orders_without_lines"), F.sum("price").alias("line_sales"))
     reported = build.lines.groupBy(*window).agg(F.sum(F.col("price") * F.col("copies")).alias("report_sales"))
-    booked = booked_units(eligible_booking_lines(build.bookings, sources.booking_detail, rules), rules)
-    booked = booked.groupBy(*window).agg(F.sum("units").alias("booked_units"))
+    booked = build.booked_once.groupBy(*window).agg(F.sum("units").alias("booked_units"))
     units = build.sales.groupBy(*window).agg(F.sum("item_quantity").alias("report_units"))
     joined = orders.join(reported, window, "left").join(booked, window, "left").join(units, window, "left")
     whole = lambda name, kind: F.coalesce(F.col(name), F.lit(0)).cast(kind).alias(name)

@@ -6,7 +6,7 @@ import uuid
 import pytest
 
 from dailyflash.operators import sizing
-from dailyflash.plans import jobs
+from dailyflash.plans import jobs, summaries
 from dailyflash.plans.report import build_for_run, flash_report_item
 from dailyflash.sources.tables import read_catalog_sources
 
@@ -184,3 +184,8 @@ def test_lines_of_all_windows_are_not_shuffled_again_for_their_booked_units(spar
     keys = shuffle_keys(jobs.flash_report_history(spark, sf001_dir))
     assert ["order_no"] in keys
     assert not [k for k in keys if "order_no" in k and "l3_item_code" in k]
+
+
+def test_audit_does_not_shuffle_bookings_for_each_window(spark, sf001_dir, no_broadcast):
+    keys = shuffle_keys(summaries.reconcile_report(spark, sf001_dir))
+    assert not [k for k in keys if "order_no" in k and "l3_item_code" in k]
