@@ -43,7 +43,7 @@ def _allocations_of(inventory: DataFrame, orders: DataFrame) -> DataFrame:
     return inventory.join(orders.select("order_no"), "order_no", "left_semi")
 
 
-def order_lines(order_set: DataFrame, sources: SourceTables, rules: ReportRules = DEFAULT_RULES) -> DataFrame:
+def order_lines(order_set: DataFrame, sources: SourceTables, rules: ReportRules = DEFAULT_RULES, of_most_orders: bool = False) -> DataFrame:
     """Lines of the window's orders per feed, one row per line and allocation, weighted by ``copies``.
 
     ``order_set`` is the window's counted set of distinct order rows (see
@@ -51,14 +51,16 @@ def order_lines(order_set: DataFrame, sources: SourceTables, rules: ReportRules
     upper-cased and the confirmation time becomes the trading day after the
     joins, row by row. Columns: feed, window_date, order_no, order_detail_no,
     region_code, brand_code, g_department_code, business_date, item_code,
-    l3_item_code, item_name, price and copies.
+    l3_item_code, item_name, price and copies, and order_copies where the set has it.
+    With ``of_most_orders``, allocations of other orders are not left out before the join.
     """
-    per_feed = []
+    per_feed, weights = [], [c for c in ("copies", "order_copies") if c in order_set.columns]
     for ft in sources.feeds:
         orders = order_set.where(F.col("feed") == F.lit(ft.feed)).select(
-            "feed", "window_date", "order_no", "order_confirmed_datetime", "region_code", "brand_code", "copies")
+            "feed", "window_date", "order_no", "order_confirmed_datetime", "region_code", "brand_code", *weights)
         lines = window_line_pairs(orders, ft.details.select("order_no", *LINE_COLUMNS))
-        lines = lines.join(_allocations_of(ft.inventory, orders), ["order_no", "order_detail_no"], "left")
+        inventory = ft.inventory if of_most_orders else _allocations_of(ft.inventory, orders)
+        lines = lines.join(inventory, ["order_no", "order_detail_no"], "left")
         per_feed.append(lines.select(
             "feed", "window_date", "order_no", "order_detail_no",
             upper_code(F.col("region_code")).alias("region_code"),
@@ -69,7 +71,7 @@ def order_lines(order_set: DataFrame, sources: SourceTables, rules: ReportRules
                       F.col("display_pattern_length_code")).alias("item_code"),
             "l3_item_code", "item_name",
             F.col("applied_detail_retail_price_tax_excluded").alias("price"),
-            "copies",
+            *weights,
         ))
     return reduce(DataFrame.unionByName, per_feed)
 

@@ -42,6 +42,7 @@ from ..rules import DEFAULT_RULES, ReportRules
 from ..session import checkpoint_root, share_partitions
 from ..sources.schemas import REPORT_COLUMNS
 from ..sources.tables import SourceTables
+from .shares import counted_orders, item_shares, report_rows
 
 # Builds of up to this many windows leave out the rows of other windows' orders before they join the history tables.
 FEW_WINDOWS = 7
@@ -227,6 +228,8 @@ def flash_report_history(sources: SourceTables, window_dates: Iterable[dt.date]
     """
     windows = None if window_dates is None else [window_closing_on(d, rules) for d in window_dates]
     build = ReportBuild(sources, windows, rules)
+    if not build.few_windows:
+        return report_rows(item_shares(counted_orders(all_orders(sources), windows, rules), sources, rules))
     return build.rows.select(
         "window_date",
         *[c for c in REPORT_COLUMNS if c != "updated_datetime"],

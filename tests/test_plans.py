@@ -186,6 +186,12 @@ def test_lines_of_all_windows_are_not_shuffled_again_for_their_booked_units(spar
     assert not [k for k in keys if "order_no" in k and "l3_item_code" in k]
 
 
+def test_items_of_all_windows_are_not_shuffled_again_for_their_stock(spark, sf001_dir, no_broadcast):
+    keys = shuffle_keys(jobs.flash_report_history(spark, sf001_dir))
+    assert ["l3_item_code", "part"] in keys
+    assert not [k for k in keys if "item_name" in k]
+
+
 def test_audit_does_not_shuffle_bookings_for_each_window(spark, sf001_dir, no_broadcast):
     keys = shuffle_keys(summaries.reconcile_report(spark, sf001_dir))
     assert not [k for k in keys if "order_no" in k and "l3_item_code" in k]
