@@ -39,9 +39,17 @@ FEW_ROWS, MOST_BITS = 10_000, 26
 def possible_matches(table: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
     """Rows of ``table`` whose ``key`` may be in the stored set ``wanted``: all that are, and few others."""
     many = wanted.count()
-    if many < FEW_ROWS:
-        return table
+    return table if many < FEW_ROWS else _matched(table, key, wanted, many, "left_semi")
+
+
+def split_by_match(table: DataFrame, key: str, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``table`` in two: rows whose ``key`` may be in the stored set ``wanted``, and rows whose key is not."""
+    many = wanted.count()
+    return _matched(table, key, wanted, many, "left_semi"), _matched(table, key, wanted, many, "left_anti")
+
+
+def _matched(table: DataFrame, key: str, wanted: DataFrame, many: int, how: str) -> DataFrame:
     place = F.pmod(F.xxhash64(key), F.lit(1 << min(MOST_BITS, many.bit_length() + 4)))
     word, bit = F.shiftright(place, 6), F.call_function("shiftleft", F.lit(1).cast("bigint"), place.bitwiseAND(63).cast("int"))
     known = F.broadcast(wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits")))
-    return table.join(known, (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0), "left_semi")
+    return table.join(known, (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0), how)

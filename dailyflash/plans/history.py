@@ -1,10 +1,10 @@
 """A stored history of all daily reports that keeps every version it ever had.
 
-Reports are built anew only for windows whose orders changed, into a folder of their
-own. A version is one row in a log: it names that folder and the windows in it, and
-every other window keeps the rows of an earlier version. Appending the row is the only
-commit, so a refresh that fails leaves the history as it was, and any earlier version
-can be read back whole.
+A version stores, in a folder of its own, what changed orders add to the items of their
+reports and what they no longer add (see :mod:`dailyflash.plans.shares`). Windows without
+such orders are not written. A report is the sum of its shares up to a version, so any
+earlier version can be read back whole. A version is one row in a log. Appending the row
+is the only commit, so a refresh that fails leaves the history as it was.
 """
 
 from __future__ import annotations
@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.clock import parse_wall_time
-from ..operators.orders import ORDER_COLUMNS, all_orders, eligible_orders
-from ..operators.sizing import stored
+from ..operators.orders import ORDER_COLUMNS, all_orders
+from ..operators.sizing import possible_matches, split_by_match, stored
 from ..rules import DEFAULT_RULES, ReportRules
 from ..sources.schemas import REPORT_SCHEMA
 from ..sources.sinks import write_history
@@ -27,10 +27,16 @@ from ..sources.tables import SourceTables, read_sources, table_path
 from ..session import fresh_folder
 from ..streaming.sources import path_exists
 from .report import flash_report_history
+from .shares import SHARE_KEYS, counted_orders, item_shares, order_differences, report_rows, tables_of
 
 ORDER_SCHEMA = "feed string, order_no string, order_status string, order_confirmed_datetime timestamp_ntz, region_code string, brand_code string"
 CHANGE_SCHEMA = "change_id bigint, received_datetime timestamp_ntz, feed string, change_type string, " + ORDER_SCHEMA.removeprefix("feed string, ")
 HISTORY_SCHEMA = T.StructType([T.StructField("window_date", T.DateType()), *REPORT_SCHEMA.fields])
+SHARE_SCHEMA = T.StructType([
+    *(HISTORY_SCHEMA[name] if name in HISTORY_SCHEMA.names else T.StructField(name, T.StringType()) for name in SHARE_KEYS),
+    T.StructField("lines", T.LongType()), T.StructField("amount", T.DecimalType(38, 4)), T.StructField("item_quantity", T.LongType()),
+    T.StructField("stock", T.LongType()), HISTORY_SCHEMA["updated_datetime"], T.StructField("number", T.IntegerType())])
+ORDER = ["feed", "order_no"]
 _LOG_SCHEMA = "number int, batch_id string, published timestamp_ntz, received string, version string, windows array<date>"
 FIGURES = ("item_price", "item_quantity", "stock_quantity")
 ITEM_KEYS = ("window_date", "business_date", "region_code", "brand_code", "g_department_code", "item_code", "l3_item_code", "item_name")
@@ -42,71 +48,103 @@ def versions(spark: SparkSession, folder: str) -> list[Row]:
     return sorted(spark.read.schema(_LOG_SCHEMA).parquet(log).collect(), key=lambda row: row.number) if path_exists(spark, log) else []
 
 
-def read_history(spark: SparkSession, folder: str, asked_at: dt.datetime | str | None = None) -> DataFrame:
-    """All reports as readers saw them at ``asked_at`` (UTC wall time), or now; no rows before the first version."""
-    seen = versions(spark, folder)
-    if asked_at is not None:
-        seen = [row for row in seen if row.published <= parse_wall_time(asked_at)]
-    # The last version that holds a window has its rows: one entry for each reporting day.
-    latest = {window: row.version for row in seen for window in row.windows}
-    if not latest:
-        return spark.createDataFrame([], HISTORY_SCHEMA)
-    paths = [f"{folder}/reports/version={version}" for version in sorted(set(latest.values()))]
-    rows = spark.read.schema(T.StructType([*HISTORY_SCHEMA, T.StructField("version", T.StringType())])).option("basePath", f"{folder}/reports").parquet(*paths)
-    current = spark.createDataFrame(sorted(latest.items()), "window_date date, version string")
-    return rows.join(F.broadcast(current), ["window_date", "version"], "left_semi").select(HISTORY_SCHEMA.fieldNames())
+def stored_shares(spark: SparkSession, folder: str, log: list[Row]) -> DataFrame:
+    """The shares that the given versions stored, with ``item``, a hash of the keys that a report row shows."""
+    paths = [f"{folder}/reports/version={row.version}" for row in log if row.windows]
+    rows = spark.read.schema(SHARE_SCHEMA).option("basePath", f"{folder}/reports").parquet(*paths) if paths else spark.createDataFrame([], SHARE_SCHEMA)
+    return rows.withColumn("item", F.xxhash64(*ITEM_KEYS))
+
 
+def summed(shares: DataFrame) -> DataFrame:
+    """Shares added up per item, without items that have no line left; the stock is that of the last version."""
+    last = lambda name: F.max_by(name, "number").alias(name)
+    total = lambda name: F.sum(name).cast(shares.schema[name].dataType).alias(name)
+    sums = shares.groupBy(*SHARE_KEYS).agg(*map(total, ("lines", "amount", "item_quantity")), last("stock"), last("updated_datetime"))
+    return sums.where("lines != 0")
 
-def take_up(spark: SparkSession, sources: SourceTables, batch: DataFrame, batch_id: str, folder: str,
-            orders: Callable[[list[str]], DataFrame], changed: Callable[[list[str], str], DataFrame],
-            published: dt.datetime | str | None, rules: ReportRules) -> DataFrame:
-    """Store ``batch``, restate the windows whose orders it changes, and return the history.
 
-    ``orders`` gives the orders that result from the batches stored at the given places,
-    and ``changed`` the order rows that the last batch adds or removes. A batch that is
-    in the log already changes nothing.
+def published_by(log: list[Row], asked_at: dt.datetime | str | None) -> list[Row]:
+    """The versions in ``log`` that readers had at ``asked_at`` (UTC wall time), or all."""
+    return log if asked_at is None else [row for row in log if row.published <= parse_wall_time(asked_at)]
+
+
+def read_history(spark: SparkSession, folder: str, asked_at: dt.datetime | str | None = None) -> DataFrame:
+    """All reports as readers saw them at ``asked_at`` (UTC wall time), or now; no rows before the first version."""
+    first, *later = [row for row in published_by(versions(spark, folder), asked_at) if row.windows] or [None]
+    if first is None:
+        return spark.createDataFrame([], HISTORY_SCHEMA)
+    shares = stored_shares(spark, folder, [first])
+    if later:
+        # Only items that later versions may have changed are added up again.
+        changes = stored_shares(spark, folder, later)
+        changed, same = split_by_match(shares, "item", changes)
+        columns = [*SHARE_KEYS, "lines", "amount", "item_quantity", "stock", "updated_datetime"]
+        shares = same.select(columns).union(summed(changed.union(changes)).select(columns))
+    return report_rows(shares).select(HISTORY_SCHEMA.fieldNames())
+
+
+def take_up(spark: SparkSession, batch: DataFrame, batch_id: str, folder: str, shares: Callable[[list[str], str], DataFrame],
+            published: dt.datetime | str | None) -> DataFrame:
+    """Store ``batch`` and what it changes in the reports, and return the history.
+
+    ``shares`` gives these changes from the places of the earlier batches and of this one.
+    A batch that is in the log already changes nothing.
     """
     log = versions(spark, folder)
     if batch_id not in {row.batch_id for row in log}:
         # New folders for each attempt: what a failed one left behind is never listed.
         attempt, earlier = uuid.uuid4().hex, [row.received for row in log]
-        received = f"{folder}/received/{attempt}"
+        received, reports = f"{folder}/received/{attempt}", f"{folder}/reports/version={attempt}"
         batch.write.parquet(received)
-        touched = eligible_orders(changed(earlier, received), None, rules).select("window_date").distinct().collect()
-        windows = sorted(row.window_date for row in touched)
-        if windows:
-            after = orders([*earlier, received])
-            of_feed = {ft.feed: after.where(F.col("feed") == ft.feed).drop("feed") for ft in sources.feeds}
-            write_history(flash_report_history(sources.with_orders(of_feed), windows, rules), f"{folder}/reports/version={attempt}")
+        write_history(shares(earlier, received).withColumn("number", F.lit(len(log))), reports)
+        windows = sorted(row.window_date for row in spark.read.schema(SHARE_SCHEMA).parquet(reports).select("window_date").distinct().collect())
         entry = (len(log), batch_id, parse_wall_time(published), received, attempt, windows)
         spark.createDataFrame([entry], _LOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{folder}/versions")
     return read_history(spark, folder)
 
 
+def changed_shares(sources: SourceTables, before: DataFrame, after: DataFrame, rules: ReportRules) -> DataFrame:
+    """What the reports gain and lose when order rows ``after`` take the place of ``before``."""
+    orders = order_differences(counted_orders(before, None, rules), counted_orders(after, None, rules))
+    return item_shares(orders, tables_of(orders, sources), rules)
+
+
+def rows_of(orders: DataFrame, named: DataFrame) -> DataFrame:
+    """Rows of ``orders`` that belong to the stored set of orders ``named``."""
+    return possible_matches(orders, "order_no", named).join(named, ORDER, "left_semi")
+
+
 def add_order_batch(spark: SparkSession, sources: SourceTables, batch: DataFrame, batch_id: str, folder: str,
                     rules: ReportRules = DEFAULT_RULES, published: dt.datetime | str | None = None) -> DataFrame:
     """Take up a batch of order rows (with their ``feed``) and restate the windows they belong to.
 
     ``folder`` holds the history and the order rows received so far. Only windows with
-    new order rows are written again; they are built from all order rows received. A
-    batch that failed can be run again under its id, and one that is done changes
-    nothing. Returns the whole history, which is empty while no order is eligible.
+    new order rows are written to, and only lines of the orders in the batch are read
+    again; the lines of earlier orders have to stay as they were. A batch that failed
+    can be run again under its id, and one that is done changes nothing. Returns the
+    whole history, which is empty while no order is eligible.
     """
-    orders = lambda places: spark.read.schema(ORDER_SCHEMA).parquet(*places)
-    return take_up(spark, sources, batch.select("feed", *ORDER_COLUMNS), batch_id, folder, orders, lambda _, received: orders([received]), published, rules)
+    def shares(earlier: list[str], received: str) -> DataFrame:
+        new = spark.read.schema(ORDER_SCHEMA).parquet(received)
+        old = rows_of(spark.read.schema(ORDER_SCHEMA).parquet(*earlier), stored(new.select(ORDER).distinct(), "named-orders")) if earlier else new.limit(0)
+        return changed_shares(sources, old, old.union(new), rules)
+
+    return take_up(spark, batch.select("feed", *ORDER_COLUMNS), batch_id, folder, shares, published)
 
 
-def changed_orders(sources: SourceTables, changes: DataFrame) -> DataFrame:
+def changed_orders(sources: SourceTables, changes: DataFrame, named: DataFrame | None = None) -> DataFrame:
     """Orders of all feeds after ``changes``: of an order's changes only the one with the greatest id counts.
 
     It takes the place of all rows of the order, or removes them if its type is ``D``.
-    Orders without a change keep their rows, repeats included.
+    Orders without a change keep their rows, repeats included. With ``named``, a stored
+    set of orders, only these are returned.
     """
-    orders, order = all_orders(sources).select("feed", *ORDER_COLUMNS), ["feed", "order_no"]
-    feeds = [ft.feed for ft in sources.feeds]
-    last = changes.where(F.col("feed").isin(feeds)).groupBy(*order).agg(F.max_by(F.struct("change_type", *ORDER_COLUMNS[1:]), "change_id").alias("last"))
-    last = stored(last.select(*order, "last.*"), "last-changes")
-    kept = orders.join(last.select(order), order, "left_anti")
+    orders, feeds = all_orders(sources).select("feed", *ORDER_COLUMNS), [ft.feed for ft in sources.feeds]
+    if named is not None:
+        orders, changes = rows_of(orders, named), rows_of(changes, named)
+    last = changes.where(F.col("feed").isin(feeds)).groupBy(*ORDER).agg(F.max_by(F.struct("change_type", *ORDER_COLUMNS[1:]), "change_id").alias("last"))
+    last = stored(last.select(*ORDER, "last.*"), "last-changes")
+    kept = orders.join(last.select(ORDER), ORDER, "left_anti")
     return kept.union(last.where("change_type is null or change_type != 'D'").select(kept.columns))
 
 
@@ -115,21 +153,20 @@ def add_change_batch(spark: SparkSession, sources: SourceTables, batch: DataFram
     """Take up a batch of order changes and restate the windows that orders left, joined or changed in.
 
     The first batch, which may be empty, also sets up the history of all orders in
-    ``sources``. Runs again as :func:`add_order_batch` does. Returns the whole history.
+    ``sources``, which have to stay as they are. Runs again as :func:`add_order_batch`
+    does. Returns the whole history.
     """
     names = [part.split()[0] for part in CHANGE_SCHEMA.split(", ")]
     changes = lambda places: spark.read.schema(CHANGE_SCHEMA).parquet(*places)
-    orders = lambda places: stored(changed_orders(sources, changes(places)), "changed-orders")
 
-    def changed(earlier: list[str], received: str) -> DataFrame:
+    def shares(earlier: list[str], received: str) -> DataFrame:
         if not earlier:
-            return changed_orders(sources, changes([received]))
-        named = changes([received]).select("feed", "order_no").distinct()
-        before, after = (changed_orders(sources, changes(places)).join(named, ["feed", "order_no"], "left_semi") for places in (earlier, [*earlier, received]))
-        signed = after.withColumn("copies", F.lit(1)).union(before.withColumn("copies", F.lit(-1)))
-        return signed.groupBy("feed", *ORDER_COLUMNS).agg(F.sum("copies").alias("copies")).where("copies != 0")
+            return item_shares(counted_orders(changed_orders(sources, changes([received])), None, rules), sources, rules)
+        named = stored(changes([received]).select(ORDER).distinct(), "named-orders")
+        before, after = (changed_orders(sources, changes(places), named) for places in (earlier, [*earlier, received]))
+        return changed_shares(sources, before, after, rules)
 
-    return take_up(spark, sources, batch.select(names), batch_id, folder, orders, changed, published, rules)
+    return take_up(spark, batch.select(names), batch_id, folder, shares, published)
 
 
 def history_of_changes(spark: SparkSession, source_dir: str, folder: str | None = None, rules: ReportRules = DEFAULT_RULES) -> str:

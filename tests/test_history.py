@@ -80,6 +80,9 @@ def test_changes_day_by_day_equal_a_full_rebuild(spark, data_root):
     # A batch of changes that are all in already is one more version, without a window.
     history.add_change_batch(spark, sources, changes.where("change_id % 2 = 0"), "again", folder)
     assert history.versions(spark, folder)[-1].windows == []
+    # A refresh stores what changed orders add or take away, not their whole windows.
+    stored = {row.number: history.stored_shares(spark, folder, [row]).count() for row in log}
+    assert 0 < max(stored[1], stored[2], stored[3]) < stored[0] / 2
     old, new = rebuilt["2026-12-02"], rebuilt["2026-12-04"]
     got = history.corrections(old, new)
     assert Counter(map(tuple, got.collect())) == paired(old, new)
