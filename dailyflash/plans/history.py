@@ -217,5 +217,16 @@ def corrections(old: DataFrame, new: DataFrame) -> DataFrame:
 
 def report_corrections(spark: SparkSession, source_dir: str, last_refresh: dt.datetime | str, rules: ReportRules = DEFAULT_RULES) -> DataFrame:
     """What the stored history says now beside what it said at ``last_refresh``, where the two differ."""
-    folder = history_of_changes(spark, source_dir, rules=rules)
-    return corrections(read_history(spark, folder, last_refresh), read_history(spark, folder))
+    return corrections_since(spark, history_of_changes(spark, source_dir, rules=rules), last_refresh)
+
+
+def corrections_since(spark: SparkSession, folder: str, last_refresh: dt.datetime | str) -> DataFrame:
+    """The :func:`corrections` from the version at ``last_refresh`` to the current one.
+
+    Both are read only where versions stored since then may have changed an item.
+    """
+    log = versions(spark, folder)
+    seen = published_by(log, last_refresh)
+    since = stored_shares(spark, folder, log[len(seen):])
+    before, _ = split_by_match(stored_shares(spark, folder, seen), "item", since)
+    return corrections(*(report_rows(summed(shares)) for shares in (before, before.union(since))))

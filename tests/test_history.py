@@ -84,6 +84,8 @@ def test_changes_day_by_day_equal_a_full_rebuild(spark, data_root):
     stored = {row.number: history.stored_shares(spark, folder, [row]).count() for row in log}
     assert 0 < max(stored[1], stored[2], stored[3]) < stored[0] / 2
     old, new = rebuilt["2026-12-02"], rebuilt["2026-12-04"]
+    since = history.corrections_since(spark, folder, "2026-12-02 12:00:00")
+    assert Counter(map(tuple, since.collect())) == paired(old, new)
     got = history.corrections(old, new)
     assert Counter(map(tuple, got.collect())) == paired(old, new)
     assert history.corrections(new, new).count() == 0
