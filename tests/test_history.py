@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from dailyflash.operators.orders import all_orders
+from dailyflash.operators.orders import all_order_details, all_orders
 from dailyflash.plans import history, jobs
 
 
@@ -46,6 +46,17 @@ def test_first_batch_without_an_eligible_order_and_failure_in_the_log(spark, sf0
     assert [(row.batch_id, bool(row.windows)) for row in log] == [("none", False), ("one", True)]
 
 
+def test_late_order_adds_only_its_own_items_to_its_window(spark, golden, tmp_path):
+    folder, orders = str(tmp_path), all_orders(golden)
+    order = history.counted_orders(orders).join(all_order_details(golden), ["feed", "order_no"], "left_semi").first().order_no
+    history.add_order_batch(spark, golden, orders.where(F.col("order_no") != order), "most", folder)
+    whole = history.add_order_batch(spark, golden, orders.where(F.col("order_no") == order), "late", folder)
+    most, late = (history.stored_shares(spark, folder, [row]) for row in history.versions(spark, folder))
+    lines = sum(ft.details.where(F.col("order_no") == order).join(ft.inventory, ["order_no", "order_detail_no"], "left").count() for ft in golden.feeds)
+    assert 0 < late.count() <= lines < most.count()
+    assert bag(whole, whole.columns) == bag(history.flash_report_history(golden), whole.columns)
+
+
 def paired(old, new):
     """Corrections worked out with plain lists."""
     sides, rows = defaultdict(lambda: ([], [])), Counter()
