@@ -20,6 +20,7 @@ from ..operators import orders as od
 from ..operators import stock as st
 from ..operators.sales import ITEM_KEYS
 from ..rules import DEFAULT_RULES, ReportRules
+from ..session import keep_tasks_small
 from ..sources import tables as tb
 from ..sources.schemas import check_source_schema as schema_check
 from ..sources.sinks import refresh_report as publish
@@ -160,6 +161,7 @@ def join_booking_detail(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def agg_conditional_sum(spark: SparkSession, source_dir: str, rules: ReportRules = DEFAULT_RULES) -> DataFrame:
     """Counted booked units per order and SKU over the whole booking tables."""
+    keep_tasks_small(spark)
     header, detail = _pair(spark, source_dir, "booking")
     return bk.booked_per_order_sku(header, detail, rules)
 

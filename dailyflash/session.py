@@ -37,9 +37,25 @@ def share_partitions(spark: SparkSession) -> None:
     The report joins lines, allocations and bookings by order number and one more key.
     With this setting they are shuffled once, by order number, and not again for each join.
     """
+    keep_tasks_small(spark)
     spark.conf.set("spark.sql.requireAllClusterKeysForCoPartition", "false")
 
 
+# Bytes that a task reads, from a shuffle or from files. A task that sorts and adds up such
+# rows needs twenty times as much memory, so Spark's own 64 MB and 128 MB may not fit.
+TASK_SIZES = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m", "spark.sql.files.maxPartitionBytes": "32m"}
+# Shuffles begin with so many times the session's partitions; adaptive execution joins small ones.
+MORE_PARTITIONS = 2
+
+
+def keep_tasks_small(spark: SparkSession) -> None:
+    """Let the session deal large tables to more tasks, not to larger ones; settings made by the user stay."""
+    partitions = MORE_PARTITIONS * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    for key, value in {**TASK_SIZES, "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions)}.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
 

@@ -8,6 +8,7 @@ import pytest
 from dailyflash.operators import sizing
 from dailyflash.plans import jobs, summaries
 from dailyflash.plans.report import build_for_run, flash_report_item
+from dailyflash.session import TASK_SIZES
 from dailyflash.sources.tables import read_catalog_sources
 
 AS_OF = "2026-11-25 17:30:00"
@@ -192,6 +193,23 @@ def test_items_of_all_windows_are_not_shuffled_again_for_their_stock(spark, sf00
     assert not [k for k in keys if "item_name" in k]
 
 
+@pytest.mark.parametrize("job", [jobs.agg_conditional_sum, jobs.flash_report_item])
+def test_jobs_deal_large_tables_to_more_tasks_and_keep_settings_of_the_user(spark, sf001_dir, job):
+    size, files, first = *TASK_SIZES, "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    before = {key: spark.conf.get(key, None) for key in (size, files, first)}
+    try:
+        spark.conf.unset(size)
+        spark.conf.unset(first)
+        spark.conf.set(files, "5m")
+        job(spark, sf001_dir)
+        assert spark.conf.get(size) == TASK_SIZES[size]
+        assert int(spark.conf.get(first)) > int(spark.conf.get("spark.sql.shuffle.partitions"))
+        assert spark.conf.get(files) == "5m"
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
 def test_audit_does_not_shuffle_bookings_for_each_window(spark, sf001_dir, no_broadcast):
     keys = shuffle_keys(summaries.reconcile_report(spark, sf001_dir))
     assert not [k for k in keys if "order_no" in k and "l3_item_code" in k]
