@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from dataclasses import replace
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -27,8 +28,8 @@ from ..sources.schemas import REPORT_COLUMNS
 from ..sources.tables import SourceTables
 
 SHARE_KEYS = ("window_date", "feed", *ITEM_KEYS)
-# Items of one SKU are dealt to so many tasks, each with a copy of the SKU's stock.
-PARTS_OF_SKU = 8
+# Items of each of the most frequent SKUs are dealt to so many tasks, each with a copy of the SKU's stock.
+FREQUENT_SKUS, PARTS_OF_SKU = 50, 64
 
 
 def counted_orders(orders: DataFrame, windows: Iterable[ReportWindow] | None = None, rules: ReportRules = DEFAULT_RULES) -> DataFrame:
@@ -54,17 +55,27 @@ def tables_of(orders: DataFrame, sources: SourceTables) -> SourceTables:
     return replace(sources, feeds=feeds, booking_header=header, booking_detail=possible_matches(sources.booking_detail, "booking_header_id", header))
 
 
+def frequent_skus(sources: SourceTables) -> list[str]:
+    """The SKUs with the most allocated lines, about: they only decide how rows are dealt to tasks."""
+    allocated = reduce(DataFrame.union, (ft.inventory.select("l3_item_code") for ft in sources.feeds)).where("l3_item_code is not null")
+    top = allocated.agg(F.expr(f"approx_top_k(l3_item_code, {FREQUENT_SKUS}, {100 * FREQUENT_SKUS})").alias("top")).first().top
+    return [row.item for row in top or []]
+
+
 def item_shares(orders: DataFrame, sources: SourceTables, rules: ReportRules = DEFAULT_RULES) -> DataFrame:
     """What counted ``orders`` add to each item of each window's report, with the stock of its SKU.
 
     Columns: the keys, ``lines``, ``amount``, ``item_quantity``, ``stock`` (NULL for a SKU
-    without any) and ``updated_datetime``. Rows are dealt by SKU and a part of the item's
-    hash before they are added up, so that the stock joins them without another shuffle.
+    without any) and ``updated_datetime``. Rows are dealt by SKU before they are added up, so
+    that the stock joins them without another shuffle. Rows of frequent SKUs and of none are
+    also dealt by a part of the item's hash.
     """
     share_partitions(sources.booking_header.sparkSession)
     lines = order_lines(orders, sources, rules, of_most_orders=True)
     booked = booked_per_order(sources.booking_header, sources.booking_detail, rules)
-    part = F.pmod(F.xxhash64(*SHARE_KEYS), F.lit(PARTS_OF_SKU)).cast("int")
+    sku = F.col("l3_item_code")
+    frequent = sku.isin(frequent_skus(sources))
+    part = F.when(sku.isNull() | frequent, F.pmod(F.xxhash64(*SHARE_KEYS), F.lit(PARTS_OF_SKU)).cast("int")).otherwise(0)
     dealt = lines.join(booked, ["order_no", "l3_item_code"], "left").select(
         *SHARE_KEYS, "price", "copies", (F.col("units") * F.col("order_copies") * F.col("copies")).alias("units"), part.alias("part"))
     sums = dealt.repartition("l3_item_code", "part").groupBy("part", *SHARE_KEYS).agg(
@@ -72,7 +83,7 @@ def item_shares(orders: DataFrame, sources: SourceTables, rules: ReportRules = D
         null_to_zero(F.sum("units")).cast("bigint").alias("item_quantity"))
     position = stock_position(sources.stock_header, sources.stock_detail, rules).select(
         "l3_item_code", (F.col("real_stock_qty") + F.col("backordered_stock_qty")).alias("stock"),
-        F.explode(F.sequence(F.lit(0), F.lit(PARTS_OF_SKU - 1))).alias("part"))
+        F.explode(F.sequence(F.lit(0), F.when(frequent, PARTS_OF_SKU - 1).otherwise(0))).alias("part"))
     return sums.join(position, ["l3_item_code", "part"], "left").select(
         *SHARE_KEYS, "lines", "amount", "item_quantity", "stock", run_time_of_window(F.col("window_date"), rules).alias("updated_datetime"))
 

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from dailyflash.operators.orders import all_order_details, all_orders
-from dailyflash.plans import history, jobs
+from dailyflash.plans import history, jobs, shares
 
 
 def bag(df, columns):
@@ -57,6 +57,17 @@ def test_late_order_adds_only_its_own_items_to_its_window(spark, golden, tmp_pat
     assert bag(whole, whole.columns) == bag(history.flash_report_history(golden), whole.columns)
 
 
+def test_only_frequent_skus_are_dealt_in_parts_and_reports_stay_the_same(spark, sf001_sources, monkeypatch):
+    rows = lambda: history.flash_report_history(sf001_sources)
+    whole = rows()
+    expected = bag(whole, whole.columns)
+    monkeypatch.setattr(shares, "FREQUENT_SKUS", 1)
+    allocated = sf001_sources.feeds[0].inventory.union(sf001_sources.feeds[1].inventory).where("l3_item_code is not null")
+    most = allocated.groupBy("l3_item_code").count().orderBy(F.desc("count")).first()
+    assert shares.frequent_skus(sf001_sources) == [most.l3_item_code]
+    assert bag(rows(), whole.columns) == expected
+
+
 def paired(old, new):
     """Corrections worked out with plain lists."""
     sides, rows = defaultdict(lambda: ([], [])), Counter()
