@@ -46,14 +46,24 @@ def share_partitions(spark: SparkSession) -> None:
 TASK_SIZES = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m", "spark.sql.files.maxPartitionBytes": "32m"}
 # Shuffles begin with so many times the session's partitions; adaptive execution joins small ones.
 MORE_PARTITIONS = 2
+FIRST_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+# Holds the number that was last set here, to tell it from one that the user set.
+OWN_PARTITIONS = "dailyflash.initialPartitionNum"
 
 
 def keep_tasks_small(spark: SparkSession) -> None:
-    """Let the session deal large tables to more tasks, not to larger ones; settings made by the user stay."""
-    partitions = MORE_PARTITIONS * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    for key, value in {**TASK_SIZES, "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions)}.items():
+    """Let the session deal large tables to more tasks, not to larger ones; settings made by the user stay.
+
+    The number of partitions follows ``spark.sql.shuffle.partitions``, also where the user
+    raises that for larger tables later in the session.
+    """
+    for key, value in TASK_SIZES.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
+    if spark.conf.get(FIRST_PARTITIONS, None) in (None, spark.conf.get(OWN_PARTITIONS, None)):
+        partitions = str(MORE_PARTITIONS * int(spark.conf.get("spark.sql.shuffle.partitions")))
+        for key in (FIRST_PARTITIONS, OWN_PARTITIONS):
+            spark.conf.set(key, partitions)
 
 
 def checkpoint_root(spark: SparkSession) -> str:

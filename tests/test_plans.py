@@ -8,7 +8,7 @@ import pytest
 from dailyflash.operators import sizing
 from dailyflash.plans import jobs, summaries
 from dailyflash.plans.report import build_for_run, flash_report_item
-from dailyflash.session import TASK_SIZES
+from dailyflash.session import FIRST_PARTITIONS, TASK_SIZES, keep_tasks_small
 from dailyflash.sources.tables import read_catalog_sources
 
 AS_OF = "2026-11-25 17:30:00"
@@ -210,6 +210,21 @@ def test_jobs_deal_large_tables_to_more_tasks_and_keep_settings_of_the_user(spar
             spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
+def test_number_of_tasks_follows_the_session_until_the_user_sets_it(spark):
+    keys = "spark.sql.shuffle.partitions", FIRST_PARTITIONS
+    before = {key: spark.conf.get(key, None) for key in keys}
+    started_with = lambda partitions: (spark.conf.set(keys[0], partitions), keep_tasks_small(spark), int(spark.conf.get(FIRST_PARTITIONS)))[-1]
+    try:
+        spark.conf.unset(FIRST_PARTITIONS)
+        few = started_with("12")
+        assert started_with("120") == 10 * few
+        spark.conf.set(FIRST_PARTITIONS, "7")
+        assert started_with("12") == 7
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
 def test_audit_does_not_shuffle_bookings_for_each_window(spark, sf001_dir, no_broadcast):
     keys = shuffle_keys(summaries.reconcile_report(spark, sf001_dir))
     assert not [k for k in keys if "order_no" in k and "l3_item_code" in k]
